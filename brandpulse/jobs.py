@@ -15,14 +15,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from brandpulse.functions.text import all_of, any_of, clean_url as clean_url_expr, contains_text, regex_search
 from brandpulse.functions.timefmt import Period, month_bucket
+from brandpulse.operators import brands as brand_ops
+from brandpulse.operators import channels
+from brandpulse.operators import pages
 from brandpulse.operators import sessions as sess
-from brandpulse.operators.segments import report_sessions
+from brandpulse.operators.segments import (
+    EXCLUDED,
+    all_brand_sessions,
+    brand_chunks,
+    drop_excluded,
+    keep_depth,
+    report_sessions,
+)
 from brandpulse.plans.metrics import monthly_overview
-from brandpulse.sources.tables import Tables
+from brandpulse.plans.reports import REPORTS, Traffic, report_rows, run_report
+from brandpulse.sources import exports
+from brandpulse.sources.schemas import SESSION_COLUMNS
+from brandpulse.sources.tables import Tables, read_brands as read_brand_table, read_campaigns as read_campaign_table
 
 REPORT_PERIOD = Period.of("2026-09-01", "2026-11-30")
+SCAN_PERIOD = Period.of("2026-10-01", "2026-10-31")
 TIMEOUT_MINUTES = sess.DEFAULT_TIMEOUT_MINUTES
+MEDIUM_PATTERN = "display"
+SOURCE_TEXT = "search_partner1"
 
 
 def _overview(spark: SparkSession, root: str, metrics: list[str]) -> DataFrame:
@@ -106,3 +123,213 @@ def metric_ad_delivery(spark: SparkSession, root: str) -> DataFrame:
         F.sum("clicks").cast("long").alias("clicks"),
         F.sum("impressions").cast("long").alias("impressions"),
     )
+
+
+# Session filters and segments ----------------------------------------------
+
+_KEY = sess.SESSION_KEY
+
+
+def filter_regex(spark: SparkSession, root: str) -> DataFrame:
+    """Sessions whose medium contains a match of ``display``, ignoring case."""
+    s = sess.session_attributes(Tables(spark, root).hits(), TIMEOUT_MINUTES)
+    return s.where(regex_search(F.col("medium"), MEDIUM_PATTERN)).select(*_KEY, "medium")
+
+
+def filter_contains(spark: SparkSession, root: str) -> DataFrame:
+    """Sessions whose source contains ``search_partner1`` literally, ignoring case."""
+    s = sess.session_attributes(Tables(spark, root).hits(), TIMEOUT_MINUTES)
+    return s.where(contains_text(F.col("source"), SOURCE_TEXT)).select(*_KEY, "source")
+
+
+def filter_combine(spark: SparkSession, root: str) -> DataFrame:
+    """Both combined report filters evaluated for every session."""
+    s = sess.session_attributes(Tables(spark, root).hits(), TIMEOUT_MINUTES)
+    m = F.col("medium")
+    paid = any_of(regex_search(m, "display"), regex_search(m, "cpm"), regex_search(m, "video"))
+    referral = all_of(regex_search(m, "referral"), regex_search(F.col("landing_page"), "eng=3"))
+    return s.select(*_KEY, paid.alias("paid_match"), referral.alias("referral_landing_match"))
+
+
+def segment_depth(spark: SparkSession, root: str) -> DataFrame:
+    """Sessions with two or more pageviews, flagging three or more."""
+    s = sess.session_attributes(Tables(spark, root).hits(), TIMEOUT_MINUTES)
+    return keep_depth(s, 2).select(*_KEY, "page_depth", (F.col("page_depth") >= 3).alias("depth3"))
+
+
+def segment_exclude_path(spark: SparkSession, root: str) -> DataFrame:
+    """Sessions of registered views that never touched their brand's excluded path."""
+    t = Tables(spark, root)
+    return drop_excluded(all_brand_sessions(t.hits(), t.brands(), TIMEOUT_MINUTES)).select(*_KEY)
+
+
+def attach_brand(spark: SparkSession, root: str) -> DataFrame:
+    """Sessions of registered views labelled with registry and display names."""
+    t = Tables(spark, root)
+    s = sess.session_attributes(t.hits(), TIMEOUT_MINUTES)
+    return brand_ops.attach_brand(s, t.brands()).select(*_KEY, "brand", "display_name")
+
+
+def attach_indication(spark: SparkSession, root: str) -> DataFrame:
+    """Indication of each session campaign of the reporting set, per view."""
+    t = Tables(spark, root)
+    s = report_sessions(t.hits(), t.brands(), REPORT_PERIOD, TIMEOUT_MINUTES)
+    pairs = s.select("view_id", "campaign").distinct()
+    return brand_ops.attach_indication(pairs, t.brands(), t.campaigns()).select(
+        "view_id", "campaign", "indication"
+    )
+
+
+def link_brands(spark: SparkSession, root: str) -> DataFrame:
+    """Each view's output label: brand group if linked, else display name."""
+    t = Tables(spark, root)
+    return brand_ops.link_brands(t.brands(), t.brand_links())
+
+
+# Sources --------------------------------------------------------------------
+
+
+def read_brands(spark: SparkSession, root: str) -> DataFrame:
+    """The brand registry with its explicit schema."""
+    return read_brand_table(Tables(spark, root))
+
+
+def read_campaigns(spark: SparkSession, root: str) -> DataFrame:
+    """Campaign lookup with lower-cased keys."""
+    return read_campaign_table(Tables(spark, root))
+
+
+def read_placements(spark: SparkSession, root: str) -> DataFrame:
+    """Placement names by id, parsed from the ad-server exports."""
+    return exports.read_placements(Tables(spark, root).placement_exports())
+
+
+def read_page_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """Page catalog keyed by view and cleaned URL."""
+    return pages.read_page_catalog(Tables(spark, root).page_catalog())
+
+
+def scan_traffic(spark: SparkSession, root: str) -> DataFrame:
+    """Sessions of linked brands' views that started in October 2026.
+
+    Only the view filter precedes sessionizing (it never splits a session);
+    the date filter applies to finished sessions.
+    """
+    t = Tables(spark, root)
+    linked = t.brands().join(t.brand_links().select("display_name"), "display_name").select("view_id")
+    hits = t.hits().join(linked, "view_id", "left_semi")
+    s = sess.session_attributes(hits, TIMEOUT_MINUTES)
+    cols = [c for c in SESSION_COLUMNS if c != "session_start"]
+    return s.where(SCAN_PERIOD.contains_date(F.col("session_date"))).select(*cols)
+
+
+# Pages ----------------------------------------------------------------------
+
+
+def clean_url(spark: SparkSession, root: str) -> DataFrame:
+    """Catalog key of every distinct raw page path."""
+    paths = Tables(spark, root).hits().select("page_path").where(F.col("page_path").isNotNull()).distinct()
+    return paths.select("page_path", clean_url_expr(F.col("page_path")).alias("clean_url"))
+
+
+def _page_totals(t: Tables) -> DataFrame:
+    chunked = brand_chunks(t.hits(), t.brands(), TIMEOUT_MINUTES)
+    s = report_sessions(t.hits(), t.brands(), REPORT_PERIOD, TIMEOUT_MINUTES, chunked=chunked)
+    return pages.pageviews_by_clean_url(chunked, s.select(*_KEY))
+
+
+def pageviews_by_clean_url(spark: SparkSession, root: str) -> DataFrame:
+    """Pageviews per view and cleaned URL over the reporting period."""
+    return _page_totals(Tables(spark, root))
+
+
+def match_page_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """Catalog pages that had traffic, with title and pageviews."""
+    t = Tables(spark, root)
+    return pages.match_page_catalog(pages.read_page_catalog(t.page_catalog()), _page_totals(t))
+
+
+# Channels -------------------------------------------------------------------
+
+
+def medium_rows(t: Tables, traffic: Traffic | None = None) -> DataFrame:
+    """Medium report rows (engine names) with ``uvs``: input of the channel steps."""
+    traffic = traffic or Traffic(t.hits(), t.brands(), REPORT_PERIOD, timeout_minutes=TIMEOUT_MINUTES)
+    rows = report_rows(traffic, REPORTS["medium"], t.campaigns())
+    return rows.withColumnRenamed("users", "uvs")
+
+
+def cleaned_channels(t: Tables, traffic: Traffic | None = None) -> DataFrame:
+    placements = exports.read_placements(t.placement_exports())
+    return channels.clean_channels(medium_rows(t, traffic), placements, t.channel_rules(), t.placement_rules())
+
+
+def _with_brand(t: Tables, rows: DataFrame, columns: list[str]) -> DataFrame:
+    named = rows.join(t.brands().select("view_id", F.col("brand").alias("Brand")), "view_id")
+    return named.select("Brand", *columns)
+
+
+def recipient_weights(spark: SparkSession, root: str) -> DataFrame:
+    """Sessions and UVs per brand, cleaned medium, cleaned source and device."""
+    t = Tables(spark, root)
+    w = channels.recipient_weights(cleaned_channels(t))
+    w = w.select("view_id", F.col("medium_final").alias("medium"), F.col("source_clean").alias("source"),
+                 "device", "sessions", "uvs")
+    return _with_brand(t, w, ["medium", "source", "device", "sessions", "uvs"])
+
+
+def medium_device_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Sessions and UVs per brand, cleaned medium and device across months."""
+    t = Tables(spark, root)
+    m = channels.medium_device_totals(cleaned_channels(t)).withColumnRenamed("medium_final", "medium")
+    return _with_brand(t, m, ["medium", "device", "sessions", "uvs"])
+
+
+def reattribute(spark: SparkSession, root: str) -> DataFrame:
+    """Sessions and UVs each brand, medium and device receives from donors."""
+    t = Tables(spark, root)
+    r = channels.reattribute(cleaned_channels(t))
+    return _with_brand(t, r, ["medium", "device", "sessions", "uvs"])
+
+
+def _grid(t: Tables, clean: DataFrame) -> DataFrame:
+    return channels.complete_grid(channels.medium_device_totals(clean), t.channel_rules())
+
+
+def complete_grid(spark: SparkSession, root: str) -> DataFrame:
+    """Allowed medium by device grid per brand, zero-filled."""
+    t = Tables(spark, root)
+    return _with_brand(t, _grid(t, cleaned_channels(t)), ["medium", "device", "sessions", "uvs"])
+
+
+def _final_grid(t: Tables, clean: DataFrame) -> DataFrame:
+    return channels.add_attributed(_grid(t, clean), channels.reattribute(clean))
+
+
+def add_attributed(spark: SparkSession, root: str) -> DataFrame:
+    """The grid plus redistributed sessions and UVs."""
+    t = Tables(spark, root)
+    return _with_brand(t, _final_grid(t, cleaned_channels(t)), ["medium", "device", "sessions", "uvs"])
+
+
+def redistribution_loss(spark: SparkSession, root: str) -> DataFrame:
+    """Per brand: traffic lost between the medium report and the feed's medium grid."""
+    t = Tables(spark, root)
+    rows = medium_rows(t)
+    clean = channels.clean_channels(
+        rows, exports.read_placements(t.placement_exports()), t.channel_rules(), t.placement_rules()
+    )
+    loss = channels.redistribution_loss(rows, _final_grid(t, clean))
+    return _with_brand(
+        t, loss, ["sessions_in", "sessions_out", "sessions_lost", "uvs_in", "uvs_out", "uvs_lost"]
+    )
+
+
+# Reports --------------------------------------------------------------------
+
+
+def report_ad_placements(spark: SparkSession, root: str) -> DataFrame:
+    """Ad clicks and impressions by site placement per brand over the period."""
+    t = Tables(spark, root)
+    traffic = Traffic(t.hits(), t.brands(), REPORT_PERIOD, ad_events=t.ad_events())
+    return run_report(traffic, REPORTS["ad_placements"])

@@ -50,14 +50,23 @@ def with_chunk(hits: DataFrame, timeout_minutes: int = DEFAULT_TIMEOUT_MINUTES)
     return hits.withColumn("chunk", F.floor(epoch_micros(F.col("ts")) / F.lit(slot_us)).cast("long"))
 
 
-def distinct_hits(hits: DataFrame, timeout_minutes: int = DEFAULT_TIMEOUT_MINUTES) -> DataFrame:
+# Hit columns that sessions and page reports read.
+HIT_COLUMNS = ["hit_id", "view_id", "user_id", "ts", "hit_type", "goal_id", "page_path", "page_title"] + DIMENSIONS
+
+
+def distinct_hits(
+    hits: DataFrame,
+    timeout_minutes: int = DEFAULT_TIMEOUT_MINUTES,
+    extra: tuple[str, ...] = (),
+) -> DataFrame:
     """One row per ``hit_id``, with its ``chunk``.
 
-    Repeated deliveries are identical rows, so they share view, user and
-    chunk; keying the de-duplication on those too lets rows of a heavy user
-    spread over all tasks by ``hit_id``.
+    Repeated deliveries of a hit are identical rows, so a plain ``distinct``
+    over the needed columns removes them. It is a hash aggregate without
+    buffers (no sort), and hashing whole rows spreads a heavy user's hits
+    over all tasks.
     """
-    return with_chunk(hits, timeout_minutes).dropDuplicates(_CHUNK + ["hit_id"])
+    return with_chunk(hits.select(*HIT_COLUMNS, *extra), timeout_minutes).distinct()
 
 
 @dataclass(frozen=True)
@@ -90,7 +99,7 @@ def chunk_sessions(
     base = hits
     for name, expr in flags.items():
         base = base.withColumn(name, F.coalesce(expr, F.lit(False)))
-    distinct = distinct_hits(base, timeout_minutes)
+    distinct = distinct_hits(base, timeout_minutes, tuple(flags))
 
     first_hit = F.struct("ts", "hit_id", *DIMENSIONS)
     summary = distinct.groupBy(*_CHUNK).agg(
