@@ -333,3 +333,192 @@ def report_ad_placements(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     traffic = Traffic(t.hits(), t.brands(), REPORT_PERIOD, ad_events=t.ad_events())
     return run_report(traffic, REPORTS["ad_placements"])
+
+
+def _named_report(spark: SparkSession, root: str, name: str) -> DataFrame:
+    t = Tables(spark, root)
+    traffic = Traffic(t.hits(), t.brands(), REPORT_PERIOD, ad_events=t.ad_events())
+    return run_report(traffic, REPORTS[name], t.campaigns())
+
+
+def run_report_job(spark: SparkSession, root: str) -> DataFrame:
+    """Any metrics by any dimensions, with a filter and a segment, for all brands.
+
+    The standing example: every session metric by month, device and medium
+    for sessions of at least two pageviews whose medium matches display,
+    cpm or video.
+    """
+    from brandpulse.plans.metrics import OVERVIEW_METRICS
+    from brandpulse.plans.reports import ReportSpec, paid_media_filter
+
+    spec = ReportSpec(
+        name="paid_engaged",
+        grain="session",
+        dimensions=("month", "device", "medium"),
+        metrics=tuple(OVERVIEW_METRICS),
+        columns=("brand", "month", "device", "medium", *OVERVIEW_METRICS),
+        session_filter=paid_media_filter,
+        min_depth=2,
+    )
+    t = Tables(spark, root)
+    traffic = Traffic(t.hits(), t.brands(), REPORT_PERIOD)
+    return run_report(traffic, spec, display=False)
+
+
+def report_paid_media(spark: SparkSession, root: str) -> DataFrame:
+    """Display, cpm and video traffic by month, campaign, source, keyword and ad content."""
+    return _named_report(spark, root, "paid_media")
+
+
+def report_display(spark: SparkSession, root: str) -> DataFrame:
+    """The paid media numbers laid out source first, without period columns."""
+    return _named_report(spark, root, "display")
+
+
+def report_partner_one(spark: SparkSession, root: str) -> DataFrame:
+    """Daily traffic from the first search partner, with supplying brands' referral rows."""
+    from brandpulse.plans.reports import append_supplement
+
+    t = Tables(spark, root)
+    traffic = Traffic(t.hits(), t.brands(), REPORT_PERIOD)
+    return append_supplement(run_report(traffic, REPORTS["partner_one"], t.campaigns()), traffic)
+
+
+def report_partner_two(spark: SparkSession, root: str) -> DataFrame:
+    """Daily traffic from the second search partner."""
+    return _named_report(spark, root, "partner_two")
+
+
+def report_overview(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly overview per brand."""
+    return _named_report(spark, root, "overview")
+
+
+def report_medium(spark: SparkSession, root: str) -> DataFrame:
+    """Sessions, UVs and KPI by month, device, medium, source, campaign and ad content."""
+    return _named_report(spark, root, "medium")
+
+
+def report_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Pageviews by month, page path and page title."""
+    return _named_report(spark, root, "pages")
+
+
+def website_feed(spark: SparkSession, root: str) -> DataFrame:
+    """The 19-column website feed of every brand over the reporting period."""
+    from brandpulse.plans import feed
+
+    t = Tables(spark, root)
+    traffic = Traffic(t.hits(), t.brands(), REPORT_PERIOD, materialize=True)
+    return feed.website_feed(
+        traffic, t.campaigns(), t.placement_exports(), t.channel_rules(), t.placement_rules(), t.page_catalog()
+    ).drop("view_id")
+
+
+# Approximate users ----------------------------------------------------------
+
+
+def _daily_sketches(t: Tables) -> DataFrame:
+    from brandpulse.functions.sketches import user_sketches
+    from brandpulse.functions.timefmt import day_bucket
+
+    s = report_sessions(t.hits(), t.brands(), REPORT_PERIOD, TIMEOUT_MINUTES)
+    rows = s.select("view_id", "user_id", day_bucket(F.col("session_date")).alias("day"), "medium")
+    return user_sketches(rows, ["view_id", "day", "medium"])
+
+
+def approx_users_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct users per view, day and medium (HLL sketches)."""
+    from brandpulse.functions.sketches import estimate
+
+    return estimate(_daily_sketches(Tables(spark, root)), ["view_id", "day", "medium"])
+
+
+def approx_users_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct users per view and month, merged from daily sketches."""
+    from brandpulse.functions.sketches import estimate, merge_sketches
+
+    daily = _daily_sketches(Tables(spark, root)).withColumn("month", F.substring("day", 1, 6))
+    return estimate(merge_sketches(daily, ["view_id", "month"]), ["view_id", "month"])
+
+
+# Stored tables --------------------------------------------------------------
+
+LATE_CUTOFF = "2026-11-15 00:00:00"
+
+
+def ingest_hits(spark: SparkSession, root: str) -> DataFrame:
+    """Store valid hits by date (quarantine beside them) and read the clean hits back."""
+    from brandpulse.sources import ingest, storage
+    from brandpulse.sources.schemas import HITS
+
+    t = Tables(spark, root)
+    target = storage.dataset_dir(spark, root, "hits")
+    ingest.ingest_hits(t.hits(), t.brands(), target)
+    return ingest.read_ingested(spark, target, HITS.fieldNames())
+
+
+def ingest_ad_events(spark: SparkSession, root: str) -> DataFrame:
+    """Store delivery rows of known views by month (quarantine beside them) and read them back."""
+    from brandpulse.sources import ingest, storage
+    from brandpulse.sources.schemas import AD_EVENTS
+
+    t = Tables(spark, root)
+    target = storage.dataset_dir(spark, root, "ad_events")
+    ingest.ingest_ad_events(t.ad_events(), t.brands(), target)
+    return ingest.read_ingested(spark, target, AD_EVENTS.fieldNames())
+
+
+def build_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Sessionize all hits, store the session table by date and read it back."""
+    from brandpulse.plans import store
+    from brandpulse.sources import storage
+
+    target = storage.dataset_dir(spark, root, "sessions")
+    store.build_sessions(Tables(spark, root).hits(), target, TIMEOUT_MINUTES)
+    return store.read_sessions(spark, target)
+
+
+def refresh_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Build sessions from hits received before the cutoff, then merge the late ones."""
+    from brandpulse.plans import store
+    from brandpulse.sources import storage
+
+    hits = Tables(spark, root).hits()
+    cutoff = F.lit(LATE_CUTOFF).cast("timestamp_ntz")
+    target = storage.dataset_dir(spark, root, "refreshed_sessions")
+    store.build_sessions(hits.where(F.col("received_at") < cutoff), target, TIMEOUT_MINUTES)
+    store.merge_late_hits(spark, target, hits, hits.where(F.col("received_at") >= cutoff), TIMEOUT_MINUTES)
+    return store.read_sessions(spark, target)
+
+
+def stream_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Sessionize the hits table as a stream and return the current session table."""
+    from brandpulse.sources import storage
+    from brandpulse.sources.tables import table_path
+    from brandpulse.streaming import sessions as streaming
+
+    t = Tables(spark, root)
+    base = storage.dataset_dir(spark, root, "stream")
+    source = streaming.hits_file_stream(spark, streaming.file_glob(table_path(root, "hits")))
+    query = streaming.start_session_stream(
+        spark,
+        source,
+        t.brands(),
+        hit_store=f"{base}/hits",
+        session_table=f"{base}/sessions",
+        checkpoint=f"{base}/checkpoint",
+        timeout_minutes=TIMEOUT_MINUTES,
+    )
+    query.awaitTermination()
+    return streaming.current_sessions(spark, f"{base}/sessions")
+
+
+def monthly_export(spark: SparkSession, root: str) -> DataFrame:
+    """Write the overview, medium and pages reports as dated CSV; one row per file."""
+    from brandpulse.plans.export import export_reports
+    from brandpulse.sources import storage
+
+    t = Tables(spark, root)
+    traffic = Traffic(t.hits(), t.brands(), REPORT_PERIOD, materialize=True)
+    return export_reports(spark, traffic, t.campaigns(), storage.dataset_dir(spark, root, "exports"))
