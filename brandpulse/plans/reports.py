@@ -232,6 +232,9 @@ class Traffic:
         self.period = period
         self.ad_events = ad_events
         chunked = brand_chunks(hits, brands, timeout_minutes)
+        # Reliable checkpoints need the cluster's shared checkpoint folder;
+        # without one the plan simply stays inlined.
+        materialize = materialize and hits.sparkSession.sparkContext.getCheckpointDir() is not None
         if materialize:
             chunked = Chunked(chunked.hits, chunked.chunks.checkpoint(), chunked.flags)
         self.chunked = chunked

@@ -66,8 +66,13 @@ def start_session_stream(
     checkpoint: str,
     timeout_minutes: int = DEFAULT_TIMEOUT_MINUTES,
     available_now: bool = True,
+    interval: str = "1 minute",
 ):
-    """Start the streaming query; returns the ``StreamingQuery``."""
+    """Start the streaming query; returns the ``StreamingQuery``.
+
+    With ``available_now`` the query processes what has arrived and stops;
+    otherwise it keeps running with a micro-batch every ``interval``.
+    """
     writer = (
         hits_stream.writeStream.foreachBatch(
             session_upsert(spark, brands, hit_store, session_table, timeout_minutes)
@@ -75,7 +80,7 @@ def start_session_stream(
         .option("checkpointLocation", checkpoint)
         .queryName("brandpulse_sessions")
     )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     return writer.start()
 
 

@@ -116,7 +116,8 @@ def test_stream_restarts_from_checkpoint(spark, small_dir, duck_small):
             q.awaitTermination()
             return
         q = streaming.start_session_stream(
-            spark, source, brands, f"{base}/hits", f"{base}/sessions", f"{base}/ck", available_now=False
+            spark, source, brands, f"{base}/hits", f"{base}/sessions", f"{base}/ck",
+            available_now=False, interval="1 second",
         )
         while q.lastProgress is None or q.lastProgress["batchId"] < limit_batches - 1:
             q.awaitTermination(0.5)
