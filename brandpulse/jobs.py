@@ -44,7 +44,7 @@ SOURCE_TEXT = "search_partner1"
 
 def _overview(spark: SparkSession, root: str, metrics: list[str]) -> DataFrame:
     t = Tables(spark, root)
-    s = report_sessions(t.hits(), t.brands(), REPORT_PERIOD, TIMEOUT_MINUTES)
+    s = report_sessions(t.hits(), t.brands(), REPORT_PERIOD, TIMEOUT_MINUTES, dimensions=())
     return monthly_overview(s, metrics)
 
 
@@ -132,19 +132,19 @@ _KEY = sess.SESSION_KEY
 
 def filter_regex(spark: SparkSession, root: str) -> DataFrame:
     """Sessions whose medium contains a match of ``display``, ignoring case."""
-    s = sess.session_attributes(Tables(spark, root).hits(), TIMEOUT_MINUTES)
+    s = sess.session_attributes(Tables(spark, root).hits(), TIMEOUT_MINUTES, dimensions=("medium",))
     return s.where(regex_search(F.col("medium"), MEDIUM_PATTERN)).select(*_KEY, "medium")
 
 
 def filter_contains(spark: SparkSession, root: str) -> DataFrame:
     """Sessions whose source contains ``search_partner1`` literally, ignoring case."""
-    s = sess.session_attributes(Tables(spark, root).hits(), TIMEOUT_MINUTES)
+    s = sess.session_attributes(Tables(spark, root).hits(), TIMEOUT_MINUTES, dimensions=("source",))
     return s.where(contains_text(F.col("source"), SOURCE_TEXT)).select(*_KEY, "source")
 
 
 def filter_combine(spark: SparkSession, root: str) -> DataFrame:
     """Both combined report filters evaluated for every session."""
-    s = sess.session_attributes(Tables(spark, root).hits(), TIMEOUT_MINUTES)
+    s = sess.session_attributes(Tables(spark, root).hits(), TIMEOUT_MINUTES, dimensions=("medium",))
     m = F.col("medium")
     paid = any_of(regex_search(m, "display"), regex_search(m, "cpm"), regex_search(m, "video"))
     referral = all_of(regex_search(m, "referral"), regex_search(F.col("landing_page"), "eng=3"))
@@ -153,27 +153,27 @@ def filter_combine(spark: SparkSession, root: str) -> DataFrame:
 
 def segment_depth(spark: SparkSession, root: str) -> DataFrame:
     """Sessions with two or more pageviews, flagging three or more."""
-    s = sess.session_attributes(Tables(spark, root).hits(), TIMEOUT_MINUTES)
+    s = sess.session_attributes(Tables(spark, root).hits(), TIMEOUT_MINUTES, dimensions=())
     return keep_depth(s, 2).select(*_KEY, "page_depth", (F.col("page_depth") >= 3).alias("depth3"))
 
 
 def segment_exclude_path(spark: SparkSession, root: str) -> DataFrame:
     """Sessions of registered views that never touched their brand's excluded path."""
     t = Tables(spark, root)
-    return drop_excluded(all_brand_sessions(t.hits(), t.brands(), TIMEOUT_MINUTES)).select(*_KEY)
+    return drop_excluded(all_brand_sessions(t.hits(), t.brands(), TIMEOUT_MINUTES, dimensions=())).select(*_KEY)
 
 
 def attach_brand(spark: SparkSession, root: str) -> DataFrame:
     """Sessions of registered views labelled with registry and display names."""
     t = Tables(spark, root)
-    s = sess.session_attributes(t.hits(), TIMEOUT_MINUTES)
+    s = sess.session_attributes(t.hits(), TIMEOUT_MINUTES, dimensions=())
     return brand_ops.attach_brand(s, t.brands()).select(*_KEY, "brand", "display_name")
 
 
 def attach_indication(spark: SparkSession, root: str) -> DataFrame:
     """Indication of each session campaign of the reporting set, per view."""
     t = Tables(spark, root)
-    s = report_sessions(t.hits(), t.brands(), REPORT_PERIOD, TIMEOUT_MINUTES)
+    s = report_sessions(t.hits(), t.brands(), REPORT_PERIOD, TIMEOUT_MINUTES, dimensions=("campaign",))
     pairs = s.select("view_id", "campaign").distinct()
     return brand_ops.attach_indication(pairs, t.brands(), t.campaigns()).select(
         "view_id", "campaign", "indication"
@@ -233,7 +233,7 @@ def clean_url(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _page_totals(t: Tables) -> DataFrame:
-    chunked = brand_chunks(t.hits(), t.brands(), TIMEOUT_MINUTES)
+    chunked = brand_chunks(t.hits(), t.brands(), TIMEOUT_MINUTES, dimensions=())
     s = report_sessions(t.hits(), t.brands(), REPORT_PERIOD, TIMEOUT_MINUTES, chunked=chunked)
     return pages.pageviews_by_clean_url(chunked, s.select(*_KEY))
 
@@ -259,9 +259,17 @@ def medium_rows(t: Tables, traffic: Traffic | None = None) -> DataFrame:
     return rows.withColumnRenamed("users", "uvs")
 
 
-def cleaned_channels(t: Tables, traffic: Traffic | None = None) -> DataFrame:
+def cleaned_channels(t: Tables, traffic: Traffic | None = None, rows: DataFrame | None = None) -> DataFrame:
+    """Cleaned, labelled and split medium report rows, computed once.
+
+    Weights, donors, totals and the grid all read these rows, so they are
+    materialized instead of re-deriving sessions for every branch.
+    """
+    from brandpulse.sources.storage import materialize
+
     placements = exports.read_placements(t.placement_exports())
-    return channels.clean_channels(medium_rows(t, traffic), placements, t.channel_rules(), t.placement_rules())
+    rows = rows if rows is not None else medium_rows(t, traffic)
+    return materialize(channels.clean_channels(rows, placements, t.channel_rules(), t.placement_rules()))
 
 
 def _with_brand(t: Tables, rows: DataFrame, columns: list[str]) -> DataFrame:
@@ -314,11 +322,11 @@ def add_attributed(spark: SparkSession, root: str) -> DataFrame:
 
 def redistribution_loss(spark: SparkSession, root: str) -> DataFrame:
     """Per brand: traffic lost between the medium report and the feed's medium grid."""
+    from brandpulse.sources.storage import materialize
+
     t = Tables(spark, root)
-    rows = medium_rows(t)
-    clean = channels.clean_channels(
-        rows, exports.read_placements(t.placement_exports()), t.channel_rules(), t.placement_rules()
-    )
+    rows = materialize(medium_rows(t))
+    clean = cleaned_channels(t, rows=rows)
     loss = channels.redistribution_loss(rows, _final_grid(t, clean))
     return _with_brand(
         t, loss, ["sessions_in", "sessions_out", "sessions_lost", "uvs_in", "uvs_out", "uvs_lost"]
@@ -422,7 +430,7 @@ def _daily_sketches(t: Tables) -> DataFrame:
     from brandpulse.functions.sketches import user_sketches
     from brandpulse.functions.timefmt import day_bucket
 
-    s = report_sessions(t.hits(), t.brands(), REPORT_PERIOD, TIMEOUT_MINUTES)
+    s = report_sessions(t.hits(), t.brands(), REPORT_PERIOD, TIMEOUT_MINUTES, dimensions=("medium",))
     rows = s.select("view_id", "user_id", day_bucket(F.col("session_date")).alias("day"), "medium")
     return user_sketches(rows, ["view_id", "day", "medium"])
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from brandpulse.functions.timefmt import Period
 from brandpulse.operators.sessions import (
     DEFAULT_TIMEOUT_MINUTES,
+    DIMENSIONS,
     SESSION_KEY,
     Chunked,
     _sessions_from_chunks,
@@ -46,7 +47,11 @@ def brand_hits(hits: DataFrame, brands: DataFrame) -> DataFrame:
 
 
 def brand_chunks(
-    hits: DataFrame, brands: DataFrame, timeout_minutes: int = DEFAULT_TIMEOUT_MINUTES
+    hits: DataFrame,
+    brands: DataFrame,
+    timeout_minutes: int = DEFAULT_TIMEOUT_MINUTES,
+    dimensions: tuple[str, ...] = tuple(DIMENSIONS),
+    hit_columns: tuple[str, ...] = (),
 ) -> Chunked:
     """Chunked sessions of registered views, flagging hits on excluded paths."""
     tagged = brand_hits(hits, brands)
@@ -54,6 +59,8 @@ def brand_chunks(
         tagged,
         timeout_minutes,
         flags={EXCLUDED: excluded_path_hit(F.col("page_path"), F.col("exclude_path"))},
+        dimensions=dimensions,
+        hit_columns=hit_columns,
     )
 
 
@@ -73,6 +80,7 @@ def report_sessions(
     period: Period,
     timeout_minutes: int = DEFAULT_TIMEOUT_MINUTES,
     chunked: Chunked | None = None,
+    dimensions: tuple[str, ...] = tuple(DIMENSIONS),
 ) -> DataFrame:
     """The reporting session set, with brand columns attached.
 
@@ -81,17 +89,20 @@ def report_sessions(
     ``session_seq`` is numbered over all hits before any of this, so
     ``session_seq = 1`` still means the user's first session on the view.
     """
-    chunked = chunked or brand_chunks(hits, brands, timeout_minutes)
+    chunked = chunked or brand_chunks(hits, brands, timeout_minutes, dimensions)
     sessions = _sessions_from_chunks(chunked)
     kept = drop_excluded(sessions.where(period.contains_date(F.col("session_date"))))
     return kept.join(brands.select(*BRAND_COLUMNS), "view_id")
 
 
 def all_brand_sessions(
-    hits: DataFrame, brands: DataFrame, timeout_minutes: int = DEFAULT_TIMEOUT_MINUTES
+    hits: DataFrame,
+    brands: DataFrame,
+    timeout_minutes: int = DEFAULT_TIMEOUT_MINUTES,
+    dimensions: tuple[str, ...] = tuple(DIMENSIONS),
 ) -> DataFrame:
     """Sessions of registered views, any date, with the exclusion flag."""
-    return _sessions_from_chunks(brand_chunks(hits, brands, timeout_minutes))
+    return _sessions_from_chunks(brand_chunks(hits, brands, timeout_minutes, dimensions))
 
 
 def session_keys(sessions: DataFrame) -> DataFrame:

@@ -50,23 +50,28 @@ def with_chunk(hits: DataFrame, timeout_minutes: int = DEFAULT_TIMEOUT_MINUTES)
     return hits.withColumn("chunk", F.floor(epoch_micros(F.col("ts")) / F.lit(slot_us)).cast("long"))
 
 
-# Hit columns that sessions and page reports read.
-HIT_COLUMNS = ["hit_id", "view_id", "user_id", "ts", "hit_type", "goal_id", "page_path", "page_title"] + DIMENSIONS
+# Hit columns every session needs; dimensions and page titles are added
+# only when a caller asks for them, so narrow reports read and shuffle less.
+BASE_COLUMNS = ["hit_id", "view_id", "user_id", "ts", "hit_type", "goal_id", "page_path"]
 
 
 def distinct_hits(
     hits: DataFrame,
     timeout_minutes: int = DEFAULT_TIMEOUT_MINUTES,
-    extra: tuple[str, ...] = (),
+    extra: tuple[str, ...] = tuple(DIMENSIONS),
 ) -> DataFrame:
     """One row per ``hit_id``, with its ``chunk``.
 
     Repeated deliveries of a hit are identical rows, so a plain ``distinct``
-    over the needed columns removes them. It is a hash aggregate without
-    buffers (no sort), and hashing whole rows spreads a heavy user's hits
-    over all tasks.
+    over the needed columns removes them: a hash aggregate without buffers,
+    no sort. The hits are first shuffled by ``(view, user, chunk, hit_id)``,
+    which keeps copies together, spreads a heavy user's hits over all tasks
+    by ``hit_id``, and already satisfies the ``distinct``, so it runs on the
+    reduce side without a second exchange. Copies are rare, so a map-side
+    pre-aggregation would hash every column for almost no reduction.
     """
-    return with_chunk(hits.select(*HIT_COLUMNS, *extra), timeout_minutes).distinct()
+    chunked = with_chunk(hits.select(*BASE_COLUMNS, *extra), timeout_minutes)
+    return chunked.repartition(*_CHUNK, "hit_id").distinct()
 
 
 @dataclass(frozen=True)
@@ -76,32 +81,40 @@ class Chunked:
     ``hits``: distinct hits with ``chunk``. ``chunks``: one row per
     ``(view_id, user_id, chunk)`` with the hit summary of that chunk plus
     ``session_seq`` and ``session_start`` of the session it belongs to.
+    ``dimensions``: the first-hit dimensions the sessions carry.
     """
 
     hits: DataFrame
     chunks: DataFrame
     flags: tuple[str, ...]
+    dimensions: tuple[str, ...] = tuple(DIMENSIONS)
 
 
 def chunk_sessions(
     hits: DataFrame,
     timeout_minutes: int = DEFAULT_TIMEOUT_MINUTES,
     flags: dict[str, Column] | None = None,
+    dimensions: tuple[str, ...] = tuple(DIMENSIONS),
+    hit_columns: tuple[str, ...] = (),
 ) -> Chunked:
     """Number the sessions of every user from per-chunk hit summaries.
 
     ``flags`` maps a name to a per-hit boolean column; each becomes a
     per-chunk (and later per-session) "any hit matched" flag.
+    ``dimensions`` are the first-hit dimensions to keep and ``hit_columns``
+    further hit columns that later page-level steps read.
     """
     flags = flags or {}
+    dimensions = tuple(dimensions)
     timeout_us = timeout_minutes * 60 * 1_000_000
     pv = is_pageview(F.col("hit_type"))
     base = hits
     for name, expr in flags.items():
         base = base.withColumn(name, F.coalesce(expr, F.lit(False)))
-    distinct = distinct_hits(base, timeout_minutes, tuple(flags))
+    extra = tuple(dict.fromkeys((*dimensions, *hit_columns, *flags)))
+    distinct = distinct_hits(base, timeout_minutes, extra)
 
-    first_hit = F.struct("ts", "hit_id", *DIMENSIONS)
+    first_hit = F.struct("ts", "hit_id", *dimensions)
     summary = distinct.groupBy(*_CHUNK).agg(
         F.min(first_hit).alias("first_hit"),
         F.max("ts").alias("last_ts"),
@@ -125,7 +138,7 @@ def chunk_sessions(
             F.max(F.when(F.col("starts"), F.col("first_hit.ts"))).over(running),
         )
     )
-    return Chunked(distinct, chunks, tuple(flags))
+    return Chunked(distinct, chunks, tuple(flags), dimensions)
 
 
 def _sessions_from_chunks(chunked: Chunked) -> DataFrame:
@@ -146,7 +159,7 @@ def _sessions_from_chunks(chunked: Chunked) -> DataFrame:
         "session_seq",
         start.alias("session_start"),
         F.to_date(start).alias("session_date"),
-        *[F.coalesce(F.col(f"first_hit.{d}"), F.lit(NOT_SET)).alias(d) for d in DIMENSIONS],
+        *[F.coalesce(F.col(f"first_hit.{d}"), F.lit(NOT_SET)).alias(d) for d in chunked.dimensions],
         F.col("first_pv.page_path").alias("landing_page"),
         F.col("hit_count").cast("long").alias("hit_count"),
         F.col("page_depth").cast("long").alias("page_depth"),
@@ -161,6 +174,7 @@ def session_attributes(
     hits: DataFrame,
     timeout_minutes: int = DEFAULT_TIMEOUT_MINUTES,
     flags: dict[str, Column] | None = None,
+    dimensions: tuple[str, ...] = tuple(DIMENSIONS),
 ) -> DataFrame:
     """One row per session.
 
@@ -170,9 +184,10 @@ def session_attributes(
     ``hit_count``, ``page_depth`` (pageviews), ``duration_s`` (first to last
     hit, whole seconds), ``page_time_us`` (first to last pageview) and
     ``goal_ids`` (distinct completed goals, ascending), plus one boolean per
-    entry of ``flags``.
+    entry of ``flags``. Only the listed ``dimensions`` are kept, so callers
+    that need none read and shuffle only the columns sessions need.
     """
-    return _sessions_from_chunks(chunk_sessions(hits, timeout_minutes, flags))
+    return _sessions_from_chunks(chunk_sessions(hits, timeout_minutes, flags, dimensions))
 
 
 def sessionize(hits: DataFrame, timeout_minutes: int = DEFAULT_TIMEOUT_MINUTES) -> DataFrame:
@@ -182,7 +197,7 @@ def sessionize(hits: DataFrame, timeout_minutes: int = DEFAULT_TIMEOUT_MINUTES)
     ``(view_id, user_id, chunk)``; the chunk table has one row per key, and
     AQE's skew-join handling splits the hit partitions of a heavy chunk.
     """
-    chunked = chunk_sessions(hits, timeout_minutes)
+    chunked = chunk_sessions(hits, timeout_minutes, dimensions=())
     numbers = chunked.chunks.select(*_CHUNK, "session_seq", "session_start")
     return chunked.hits.join(numbers, _CHUNK).select(
         "hit_id", "view_id", "user_id", "ts", "session_seq", "session_start"

@@ -22,6 +22,7 @@ from brandpulse.functions.timefmt import Period
 from brandpulse.operators import channels, pages
 from brandpulse.plans.reports import REPORTS, Traffic, report_rows
 from brandpulse.sources.exports import read_placements
+from brandpulse.sources.storage import materialize
 
 DATA_TYPE = "Website"
 DEFAULT_SOURCE_ID = "CWTest"
@@ -100,7 +101,9 @@ def medium_grid(
 ) -> DataFrame:
     """The redistributed, zero-filled medium by device grid of every brand."""
     rows = report_rows(traffic, REPORTS["medium"], campaigns).withColumnRenamed("users", "uvs")
-    clean = channels.clean_channels(rows, read_placements(placement_exports), channel_rules, placement_rules)
+    clean = materialize(
+        channels.clean_channels(rows, read_placements(placement_exports), channel_rules, placement_rules)
+    )
     grid = channels.complete_grid(channels.medium_device_totals(clean), channel_rules)
     return channels.add_attributed(grid, channels.reattribute(clean))
 

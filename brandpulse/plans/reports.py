@@ -231,7 +231,7 @@ class Traffic:
         self.brands = brands
         self.period = period
         self.ad_events = ad_events
-        chunked = brand_chunks(hits, brands, timeout_minutes)
+        chunked = brand_chunks(hits, brands, timeout_minutes, hit_columns=("page_title",))
         # Reliable checkpoints need the cluster's shared checkpoint folder;
         # without one the plan simply stays inlined.
         materialize = materialize and hits.sparkSession.sparkContext.getCheckpointDir() is not None

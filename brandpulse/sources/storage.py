@@ -33,3 +33,17 @@ def dataset_dir(spark: SparkSession, source: str, *parts: str) -> str:
 def run_dir(spark: SparkSession, *parts: str) -> str:
     """A fresh folder for one run's intermediate files."""
     return os.path.join(shared_root(spark), "brandpulse", "runs", uuid.uuid4().hex, *parts)
+
+
+def materialize(df):
+    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
+
+    Used for small intermediate results that several branches of a plan
+    read (report rows feeding the channel steps, session tables feeding
+    several reports). A reliable checkpoint survives executor loss. Without
+    a checkpoint folder the DataFrame is returned unchanged and the plan
+    stays inlined.
+    """
+    if df.sparkSession.sparkContext.getCheckpointDir() is None:
+        return df
+    return df.checkpoint(eager=True)
