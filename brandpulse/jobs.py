@@ -233,9 +233,10 @@ def clean_url(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _page_totals(t: Tables) -> DataFrame:
+    from brandpulse.operators.segments import member_chunks
+
     chunked = brand_chunks(t.hits(), t.brands(), TIMEOUT_MINUTES, dimensions=())
-    s = report_sessions(t.hits(), t.brands(), REPORT_PERIOD, TIMEOUT_MINUTES, chunked=chunked)
-    return pages.pageviews_by_clean_url(chunked, s.select(*_KEY))
+    return pages.pageviews_by_clean_url(chunked, member_chunks(chunked, REPORT_PERIOD))
 
 
 def pageviews_by_clean_url(spark: SparkSession, root: str) -> DataFrame:
@@ -345,7 +346,8 @@ def report_ad_placements(spark: SparkSession, root: str) -> DataFrame:
 
 def _named_report(spark: SparkSession, root: str, name: str) -> DataFrame:
     t = Tables(spark, root)
-    traffic = Traffic(t.hits(), t.brands(), REPORT_PERIOD, ad_events=t.ad_events())
+    spec = REPORTS[name]
+    traffic = Traffic(t.hits(), t.brands(), REPORT_PERIOD, ad_events=t.ad_events(), pages=spec.grain == "pageview")
     return run_report(traffic, REPORTS[name], t.campaigns())
 
 
@@ -417,7 +419,7 @@ def website_feed(spark: SparkSession, root: str) -> DataFrame:
     from brandpulse.plans import feed
 
     t = Tables(spark, root)
-    traffic = Traffic(t.hits(), t.brands(), REPORT_PERIOD, materialize=True)
+    traffic = Traffic(t.hits(), t.brands(), REPORT_PERIOD, materialize=True, pages=True)
     return feed.website_feed(
         traffic, t.campaigns(), t.placement_exports(), t.channel_rules(), t.placement_rules(), t.page_catalog()
     ).drop("view_id")
@@ -528,5 +530,5 @@ def monthly_export(spark: SparkSession, root: str) -> DataFrame:
     from brandpulse.sources import storage
 
     t = Tables(spark, root)
-    traffic = Traffic(t.hits(), t.brands(), REPORT_PERIOD, materialize=True)
+    traffic = Traffic(t.hits(), t.brands(), REPORT_PERIOD, materialize=True, pages=True)
     return export_reports(spark, traffic, t.campaigns(), storage.dataset_dir(spark, root, "exports"))

@@ -11,28 +11,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brandpulse.functions.text import clean_url
-from brandpulse.operators.sessions import SESSION_KEY, Chunked, is_pageview
+from brandpulse.operators.sessions import Chunked, is_pageview
 
 _CHUNK = ["view_id", "user_id", "chunk"]
 
 
-def chunks_in(chunked: Chunked, sessions: DataFrame, columns: list[str]) -> DataFrame:
-    """Chunks whose session is in ``sessions``, with ``columns`` of that session."""
-    numbers = chunked.chunks.select(*_CHUNK, "session_seq")
-    return numbers.join(sessions.select(*SESSION_KEY, *columns), SESSION_KEY).drop("session_seq")
-
-
 def session_pageviews(
     chunked: Chunked,
-    sessions: DataFrame,
+    members: DataFrame,
     keys: dict[str, Column],
     session_columns: list[str],
     require_path: bool = False,
 ) -> DataFrame:
-    """Pageview counts per chunk and ``keys``, for chunks of ``sessions``.
+    """Pageview counts per chunk and ``keys``, for chunks in ``members``.
 
-    Output: ``view_id``, ``session_columns``, the ``keys`` and ``pageviews``,
-    still at chunk grain; callers group it to their report grain.
+    ``members`` is a chunk-level table (``view_id, user_id, chunk`` plus
+    session columns such as ``session_date``), as built by
+    :func:`brandpulse.operators.segments.member_chunks`. Output:
+    ``view_id``, ``session_columns``, the ``keys`` and ``pageviews``, still at
+    chunk grain; callers group it to their report grain.
     """
     pv = chunked.hits.where(is_pageview(F.col("hit_type")))
     if require_path:
@@ -40,13 +37,13 @@ def session_pageviews(
     per_chunk = pv.groupBy(*_CHUNK, *[e.alias(k) for k, e in keys.items()]).agg(
         F.count(F.lit(1)).alias("pageviews")
     )
-    return per_chunk.join(chunks_in(chunked, sessions, session_columns), _CHUNK)
+    return per_chunk.join(members.select(*_CHUNK, *session_columns), _CHUNK)
 
 
-def pageviews_by_clean_url(chunked: Chunked, sessions: DataFrame) -> DataFrame:
+def pageviews_by_clean_url(chunked: Chunked, members: DataFrame) -> DataFrame:
     """Pageviews per view and cleaned URL, all months together."""
     rows = session_pageviews(
-        chunked, sessions, {"clean_url": clean_url(F.col("page_path"))}, [], require_path=True
+        chunked, members, {"clean_url": clean_url(F.col("page_path"))}, [], require_path=True
     )
     return rows.groupBy("view_id", "clean_url").agg(F.sum("pageviews").cast("long").alias("pageviews"))
 

@@ -10,7 +10,7 @@ filter is applied before sessionizing, because it never splits a session.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from brandpulse.functions.timefmt import Period
@@ -107,3 +107,22 @@ def all_brand_sessions(
 
 def session_keys(sessions: DataFrame) -> DataFrame:
     return sessions.select(*SESSION_KEY)
+
+
+def member_chunks(chunked: Chunked, period: Period) -> DataFrame:
+    """Chunks whose session is in the reporting set, with ``session_date``.
+
+    Decided on the chunk table alone: a window over each session's chunks
+    spreads the session's exclusion flag, and the session start gives its
+    date. Page-level reports join hits to this table instead of to session
+    rows, so the chunk pipeline is used once per plan.
+    """
+    by_session = Window.partitionBy("view_id", "user_id", "session_seq")
+    chunks = chunked.chunks.withColumns(
+        {
+            "session_excluded": F.max(EXCLUDED).over(by_session),
+            "session_date": F.to_date("session_start"),
+        }
+    )
+    kept = chunks.where(period.contains_date(F.col("session_date")) & ~F.col("session_excluded"))
+    return kept.select("view_id", "user_id", "chunk", "session_seq", "session_date")

@@ -23,7 +23,7 @@ from brandpulse.functions.text import all_of, any_of, contains_text, regex_searc
 from brandpulse.functions.timefmt import Period, month_bucket
 from brandpulse.operators.brands import NO_LOOKUP, attach_indication
 from brandpulse.operators.pages import session_pageviews
-from brandpulse.operators.segments import brand_chunks, drop_excluded, keep_depth
+from brandpulse.operators.segments import brand_chunks, drop_excluded, keep_depth, member_chunks
 from brandpulse.operators.sessions import DEFAULT_TIMEOUT_MINUTES, NOT_SET, Chunked, _sessions_from_chunks
 from brandpulse.plans.metrics import aggregate
 
@@ -214,9 +214,11 @@ REPORTS: dict[str, ReportSpec] = {
 class Traffic:
     """Sessionized traffic of registered brands, computed once per plan.
 
-    Holds the chunk summaries (for page reports) and the reporting session
-    set of ``period``. Pass ``materialize=True`` to cut the lineage with a
-    reliable checkpoint when several reports read the same sessions.
+    Holds the chunk summaries, the chunks of reporting sessions (for page
+    reports) and the reporting session set of ``period``. Pass
+    ``pages=True`` when page reports will read titles, and
+    ``materialize=True`` to cut the lineage with a reliable checkpoint when
+    several reports read the same sessions.
     """
 
     def __init__(
@@ -227,11 +229,13 @@ class Traffic:
         ad_events: DataFrame | None = None,
         timeout_minutes: int = DEFAULT_TIMEOUT_MINUTES,
         materialize: bool = False,
+        pages: bool = False,
     ):
         self.brands = brands
         self.period = period
         self.ad_events = ad_events
-        chunked = brand_chunks(hits, brands, timeout_minutes, hit_columns=("page_title",))
+        titles = ("page_title",) if pages else ()
+        chunked = brand_chunks(hits, brands, timeout_minutes, hit_columns=titles)
         # Reliable checkpoints need the cluster's shared checkpoint folder;
         # without one the plan simply stays inlined.
         materialize = materialize and hits.sparkSession.sparkContext.getCheckpointDir() is not None
@@ -244,6 +248,7 @@ class Traffic:
             brands.select("view_id", "brand", "display_name", "kpi_goal", "use_indication"), "view_id"
         )
         self.sessions = labelled.checkpoint() if materialize else labelled
+        self.members = member_chunks(chunked, period)
 
 
 def _session_rows(traffic: Traffic, spec: ReportSpec) -> DataFrame:
@@ -261,7 +266,7 @@ def _pageview_rows(traffic: Traffic, spec: ReportSpec) -> DataFrame:
         "page_title": F.coalesce(F.col("page_title"), F.lit(NOT_SET)),
     }
     wanted = {k: v for k, v in keys.items() if k in spec.dimensions}
-    rows = session_pageviews(traffic.chunked, traffic.sessions, wanted, ["session_date"])
+    rows = session_pageviews(traffic.chunked, traffic.members, wanted, ["session_date"])
     dims = [F.col("view_id")] + [
         month_bucket(F.col("session_date")).alias("month") if d == "month" else F.col(d)
         for d in spec.dimensions
