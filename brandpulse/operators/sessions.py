@@ -114,45 +114,50 @@ def chunk_sessions(
     extra = tuple(dict.fromkeys((*dimensions, *hit_columns, *flags)))
     distinct = distinct_hits(base, timeout_minutes, extra)
 
-    first_hit = F.struct("ts", "hit_id", *dimensions)
+    # Timestamps and counts use plain min/max/count, so a query that prunes
+    # the struct-valued columns (first-hit dimensions, landing page, goals)
+    # gets a buffer-only hash aggregate instead of a sort-based one.
     summary = distinct.groupBy(*_CHUNK).agg(
-        F.min(first_hit).alias("first_hit"),
+        F.min("ts").alias("first_ts"),
         F.max("ts").alias("last_ts"),
         F.count(F.lit(1)).alias("hit_count"),
         F.count_if(pv).alias("page_depth"),
-        F.min(F.when(pv, F.struct("ts", "hit_id", "page_path"))).alias("first_pv"),
+        F.min(F.when(pv, F.col("ts"))).alias("first_pv_ts"),
         F.max(F.when(pv, F.col("ts"))).alias("last_pv_ts"),
+        *([F.min(F.struct("ts", "hit_id", *dimensions)).alias("first_hit")] if dimensions else []),
+        F.min(F.when(pv, F.struct("ts", "hit_id", "page_path"))).alias("first_pv"),
         F.collect_set("goal_id").alias("goal_set"),
         *[F.bool_or(name).alias(name) for name in flags],
     )
 
     by_user = Window.partitionBy(*_USER).orderBy("chunk")
     running = by_user.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    gap = micros_between(F.lag("last_ts").over(by_user), F.col("first_hit.ts"))
+    gap = micros_between(F.lag("last_ts").over(by_user), F.col("first_ts"))
     starts = gap.isNull() | (gap > F.lit(timeout_us))
-    chunks = (
-        summary.withColumn("starts", starts)
-        .withColumn("session_seq", F.count_if("starts").over(running))
-        .withColumn(
-            "session_start",
-            F.max(F.when(F.col("starts"), F.col("first_hit.ts"))).over(running),
-        )
+    chunks = summary.withColumn("starts", starts).withColumns(
+        {
+            "session_seq": F.count_if("starts").over(running),
+            "session_start": F.max(F.when(F.col("starts"), F.col("first_ts"))).over(running),
+        }
     )
     return Chunked(distinct, chunks, tuple(flags), dimensions)
 
 
 def _sessions_from_chunks(chunked: Chunked) -> DataFrame:
+    dims = chunked.dimensions
     merged = chunked.chunks.groupBy(*SESSION_KEY).agg(
-        F.min("first_hit").alias("first_hit"),
+        F.min("first_ts").alias("first_ts"),
         F.max("last_ts").alias("last_ts"),
         F.sum("hit_count").alias("hit_count"),
         F.sum("page_depth").alias("page_depth"),
-        F.min("first_pv").alias("first_pv"),
+        F.min("first_pv_ts").alias("first_pv_ts"),
         F.max("last_pv_ts").alias("last_pv_ts"),
+        *([F.min("first_hit").alias("first_hit")] if dims else []),
+        F.min("first_pv").alias("first_pv"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("goal_set")))).alias("goal_ids"),
         *[F.bool_or(name).alias(name) for name in chunked.flags],
     )
-    start = F.col("first_hit.ts")
+    start = F.col("first_ts")
     return merged.select(
         "view_id",
         "user_id",
@@ -164,7 +169,7 @@ def _sessions_from_chunks(chunked: Chunked) -> DataFrame:
         F.col("hit_count").cast("long").alias("hit_count"),
         F.col("page_depth").cast("long").alias("page_depth"),
         F.floor(micros_between(start, F.col("last_ts")) / F.lit(1_000_000)).cast("long").alias("duration_s"),
-        F.coalesce(micros_between(F.col("first_pv.ts"), F.col("last_pv_ts")), F.lit(0)).cast("long").alias("page_time_us"),
+        F.coalesce(micros_between(F.col("first_pv_ts"), F.col("last_pv_ts")), F.lit(0)).cast("long").alias("page_time_us"),
         F.col("goal_ids").cast("array<int>").alias("goal_ids"),
         *list(chunked.flags),
     )

@@ -41,24 +41,43 @@ def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFr
     return df
 
 
+# Fixed lookup tables that joins broadcast when they are proven small.
+LOOKUP_TABLES = ["brands", "brand_links", "campaigns", "channel_rules", "placement_rules", "page_catalog"]
+
+
 class Tables:
     """The input tables of one data folder, read lazily with fixed schemas.
 
-    Small lookup tables are size-checked once and then reused, so a job that
-    joins the brand registry several times pays for one bounded count.
+    The fixed lookup tables are size-checked together in one bounded job on
+    first use (at most ``limit + 1`` rows read from each), then reused, so a
+    job that joins the brand registry several times pays for one check.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, limit: int = BROADCAST_ROW_LIMIT):
         self.spark = spark
         self.root = root
-        self._small: dict[str, DataFrame] = {}
+        self.limit = limit
+        self._small: dict[str, DataFrame] | None = None
 
     def read(self, name: str) -> DataFrame:
         return read_table(self.spark, self.root, name)
 
+    def _check_lookups(self) -> dict[str, DataFrame]:
+        counts = None
+        for name in LOOKUP_TABLES:
+            part = self.read(name).limit(self.limit + 1).groupBy().count().select(
+                F.lit(name).alias("name"), "count"
+            )
+            counts = part if counts is None else counts.unionByName(part)
+        sizes = {r["name"]: r["count"] for r in counts.collect()}
+        return {
+            name: F.broadcast(self.read(name)) if sizes[name] <= self.limit else self.read(name)
+            for name in LOOKUP_TABLES
+        }
+
     def small(self, name: str) -> DataFrame:
-        if name not in self._small:
-            self._small[name] = bounded_broadcast(self.read(name))
+        if self._small is None:
+            self._small = self._check_lookups()
         return self._small[name]
 
     def hits(self) -> DataFrame:
