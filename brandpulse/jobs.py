@@ -274,7 +274,7 @@ def cleaned_channels(t: Tables, traffic: Traffic | None = None, rows: DataFrame
 
 
 def _with_brand(t: Tables, rows: DataFrame, columns: list[str]) -> DataFrame:
-    named = rows.join(t.brands().select("view_id", F.col("brand").alias("Brand")), "view_id")
+    named = rows.drop("brand").join(t.brands().select("view_id", F.col("brand").alias("Brand")), "view_id")
     return named.select("Brand", *columns)
 
 
@@ -532,3 +532,128 @@ def monthly_export(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     traffic = Traffic(t.hits(), t.brands(), REPORT_PERIOD, materialize=True, pages=True)
     return export_reports(spark, traffic, t.campaigns(), storage.dataset_dir(spark, root, "exports"))
+
+
+# Channel steps, one query each -----------------------------------------------
+
+_REPORT_KEY = ["view_id", "month", "device", "medium", "source", "campaign", "ad_content"]
+
+
+def _channel_rows(t: Tables) -> DataFrame:
+    return materialize_rows(medium_rows(t))
+
+
+def materialize_rows(df: DataFrame) -> DataFrame:
+    from brandpulse.sources.storage import materialize
+
+    return materialize(df)
+
+
+def attach_placement(spark: SparkSession, root: str) -> DataFrame:
+    """Medium report rows with the placement name of their ad content."""
+    t = Tables(spark, root)
+    rows = channels.attach_placement(_channel_rows(t), exports.read_placements(t.placement_exports()))
+    return _with_brand(t, rows, [c for c in _REPORT_KEY if c != "view_id"] + ["placement", "sessions", "uvs"])
+
+
+def normalize_medium(spark: SparkSession, root: str) -> DataFrame:
+    """Medium report rows with lower-cased source and the medium after the medium map."""
+    t = Tables(spark, root)
+    rows = channels.normalize_medium(_channel_rows(t), t.channel_rules())
+    return _with_brand(
+        t, rows, [c for c in _REPORT_KEY if c != "view_id"] + ["source_clean", "medium_clean", "sessions", "uvs"]
+    )
+
+
+def override_by_source(spark: SparkSession, root: str) -> DataFrame:
+    """Medium report rows after the medium map and the source rules."""
+    t = Tables(spark, root)
+    rows = channels.override_by_source(channels.normalize_medium(_channel_rows(t), t.channel_rules()), t.channel_rules())
+    return _with_brand(
+        t, rows, [c for c in _REPORT_KEY if c != "view_id"] + ["source_clean", "medium_clean", "sessions", "uvs"]
+    )
+
+
+_CLEAN_COLUMNS = [c for c in _REPORT_KEY if c != "view_id"] + [
+    "placement", "source_clean", "medium_final", "allowed", "sessions", "uvs",
+]
+
+
+def classify_placement(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned medium report rows with the final medium after placement keywords."""
+    t = Tables(spark, root)
+    clean = cleaned_channels(t, rows=_channel_rows(t))
+    return _with_brand(t, clean, [c for c in _CLEAN_COLUMNS if c != "allowed"])
+
+
+def split_mediums(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned medium report rows flagged allowed (kept) or donor."""
+    t = Tables(spark, root)
+    return _with_brand(t, cleaned_channels(t, rows=_channel_rows(t)), _CLEAN_COLUMNS)
+
+
+def round_share(spark: SparkSession, root: str) -> DataFrame:
+    """Every donor row's rounded session and UV share for each other medium."""
+    t = Tables(spark, root)
+    clean = cleaned_channels(t, rows=_channel_rows(t))
+    shares = channels.donor_row_shares(clean, _REPORT_KEY)
+    return _with_brand(
+        t,
+        shares,
+        [c for c in _REPORT_KEY if c != "view_id"]
+        + ["source_clean", "donor_medium", "recipient_medium", "session_share", "uv_share"],
+    )
+
+
+# Report and feed sections ----------------------------------------------------
+
+
+def report_referral_landing(spark: SparkSession, root: str) -> DataFrame:
+    """Referral sessions landing on an ``eng=3`` page, in the partner report layout."""
+    return _named_report(spark, root, "referral_landing")
+
+
+def _feed_parts(spark: SparkSession, root: str):
+    t = Tables(spark, root)
+    traffic = Traffic(t.hits(), t.brands(), REPORT_PERIOD, materialize=True, pages=True)
+    return t, traffic
+
+
+def feed_overview(spark: SparkSession, root: str) -> DataFrame:
+    """Overview rows of the website feed."""
+    from brandpulse.plans import feed
+
+    t, traffic = _feed_parts(spark, root)
+    return feed.feed_overview(traffic).drop("view_id")
+
+
+def feed_medium(spark: SparkSession, root: str) -> DataFrame:
+    """Medium rows of the website feed: the redistributed, zero-filled grid."""
+    from brandpulse.plans import feed
+
+    t, traffic = _feed_parts(spark, root)
+    grid = feed.medium_grid(traffic, t.campaigns(), t.placement_exports(), t.channel_rules(), t.placement_rules())
+    return feed.feed_medium(grid, traffic).drop("view_id")
+
+
+def feed_top_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Top-pages rows of the website feed: catalog pages that had traffic."""
+    from brandpulse.plans import feed
+
+    t, traffic = _feed_parts(spark, root)
+    return feed.feed_top_pages(feed.top_pages(traffic, t.page_catalog()), traffic).drop("view_id")
+
+
+def write_feed(spark: SparkSession, root: str) -> DataFrame:
+    """Write the website feed as headed CSV split by brand; rows written per brand."""
+    from brandpulse.plans import feed
+    from brandpulse.sources import storage
+
+    t, traffic = _feed_parts(spark, root)
+    target = storage.dataset_dir(spark, root, "feed")
+    whole = feed.website_feed(
+        traffic, t.campaigns(), t.placement_exports(), t.channel_rules(), t.placement_rules(), t.page_catalog()
+    )
+    feed.write_feed(whole, target)
+    written = spark.read.option("header", True).csv(target)
+    return written.groupBy(F.col("brand_part").alias("Brand")).agg(F.count(F.lit(1)).alias("rows"))

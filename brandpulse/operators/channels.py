@@ -191,6 +191,44 @@ def shares(clean: DataFrame) -> DataFrame:
     )
 
 
+def donor_row_shares(clean: DataFrame, report_key: list[str]) -> DataFrame:
+    """One row per donor report row and recipient medium with both rounded shares.
+
+    The per-row statement of :func:`shares`, keyed by the report row
+    (``report_key``) instead of collapsing equal donor rows.
+    """
+    weights = recipient_weights(clean)
+    group = ["view_id", "source_clean", "device"]
+    w_group = Window.partitionBy(*group)
+    weights = weights.withColumns({f"{m}_group": F.sum(m).over(w_group) for m in MEASURES})
+    donors = clean.where(~F.col("allowed")).select(
+        *report_key, "source_clean", F.col("medium_final").alias("donor_medium"), *MEASURES
+    )
+    donor_weight = weights.select(
+        *group,
+        F.col("medium_final").alias("donor_medium"),
+        *[F.col(m).alias(f"{m}_donor") for m in MEASURES],
+    )
+    recipients = weights.select(
+        *group, F.col("medium_final").alias("recipient_medium"),
+        *[F.col(m).alias(f"{m}_w") for m in MEASURES], *[f"{m}_group" for m in MEASURES],
+    )
+    pairs = donors.join(donor_weight, group + ["donor_medium"]).join(recipients, group)
+    pairs = pairs.where(F.col("recipient_medium") != F.col("donor_medium"))
+    return pairs.select(
+        *report_key,
+        "source_clean",
+        "donor_medium",
+        "recipient_medium",
+        *[
+            round_share(F.col(f"{m}_w"), F.col(f"{m}_group") - F.col(f"{m}_donor"), F.col(m)).alias(
+                "session_share" if m == "sessions" else "uv_share"
+            )
+            for m in MEASURES
+        ],
+    )
+
+
 def reattribute(clean: DataFrame) -> DataFrame:
     """Redistributed sessions and UVs each brand, medium and device receives."""
     return shares(clean).groupBy("view_id", "medium", "device").agg(

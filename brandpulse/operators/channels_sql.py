@@ -85,7 +85,8 @@ wg as (
   from w
 ),
 sh as (
-  select d.view_id, r.medium_final as medium, d.device,
+  select d.view_id, d.month, d.device, d.medium as donor_raw_medium, d.source, d.campaign, d.ad_content,
+    d.source_clean, d.medium_final as donor_medium, r.medium_final as medium,
     coalesce(round_even((r.sessions::double / nullif((r.sg - dw.sessions)::double, 0)) * d.sessions, 0), 0)
       as session_share,
     coalesce(round_even((r.uvs::double / nullif((r.ug - dw.uvs)::double, 0)) * d.uvs, 0), 0) as uv_share
@@ -98,7 +99,7 @@ sh as (
 ),
 ra as (
   select view_id, medium, device, sum(session_share)::bigint as sessions, sum(uv_share)::bigint as uvs
-  from sh group by all
+  from sh group by view_id, medium, device
 ),
 mdt as (
   select view_id, medium_final as medium, device, sum(sessions)::bigint as sessions,
@@ -144,3 +145,13 @@ REDISTRIBUTION_LOSS_SQL = _branded(
                from fin group by view_id) o using (view_id)
     """
 )
+
+SPLIT_MEDIUMS_SQL = _branded(
+    "select view_id, month, device, medium, source, campaign, ad_content, placement, source_clean,"
+    " medium_final, allowed, sessions, uvs from c"
+)
+ROUND_SHARE_SQL = _branded(
+    "select view_id, month, device, donor_raw_medium as medium, source, campaign, ad_content, source_clean,"
+    " donor_medium, medium as recipient_medium, session_share::bigint as session_share,"
+    " uv_share::bigint as uv_share from sh"
+)

@@ -19,6 +19,8 @@ CASES = [
     (jobs.complete_grid, c.COMPLETE_GRID_SQL),
     (jobs.add_attributed, c.ADD_ATTRIBUTED_SQL),
     (jobs.redistribution_loss, c.REDISTRIBUTION_LOSS_SQL),
+    (jobs.split_mediums, c.SPLIT_MEDIUMS_SQL),
+    (jobs.round_share, c.ROUND_SHARE_SQL),
 ]
 
 
