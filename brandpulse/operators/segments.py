@@ -24,6 +24,7 @@ from brandpulse.operators.sessions import (
 )
 
 EXCLUDED = "excluded_path_hit"
+KPI_HIT = "kpi_goal_hit"
 
 # Brand columns that reports need next to each session.
 BRAND_COLUMNS = ["view_id", "brand", "display_name", "kpi_goal", "exclude_path", "use_indication"]
@@ -39,11 +40,11 @@ def excluded_path_hit(page_path: Column, exclude_path: Column) -> Column:
 
 
 def brand_hits(hits: DataFrame, brands: DataFrame) -> DataFrame:
-    """Hits of registered views with the brand's ``exclude_path`` attached.
+    """Hits of registered views with the brand's ``exclude_path`` and ``kpi_goal``.
 
     ``brands`` is a small broadcast table, so this is a map-side join.
     """
-    return hits.join(brands.select("view_id", "exclude_path"), "view_id")
+    return hits.join(brands.select("view_id", "exclude_path", "kpi_goal"), "view_id")
 
 
 def brand_chunks(
@@ -53,12 +54,20 @@ def brand_chunks(
     dimensions: tuple[str, ...] = tuple(DIMENSIONS),
     hit_columns: tuple[str, ...] = (),
 ) -> Chunked:
-    """Chunked sessions of registered views, flagging hits on excluded paths."""
+    """Chunked sessions of registered views.
+
+    Two per-hit flags become per-session flags: a hit on the brand's
+    excluded path, and a completion of the brand's KPI goal. Both are plain
+    booleans, so metrics need not carry each session's goal set.
+    """
     tagged = brand_hits(hits, brands)
     return chunk_sessions(
         tagged,
         timeout_minutes,
-        flags={EXCLUDED: excluded_path_hit(F.col("page_path"), F.col("exclude_path"))},
+        flags={
+            EXCLUDED: excluded_path_hit(F.col("page_path"), F.col("exclude_path")),
+            KPI_HIT: F.col("goal_id") == F.col("kpi_goal"),
+        },
         dimensions=dimensions,
         hit_columns=hit_columns,
     )

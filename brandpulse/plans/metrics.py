@@ -61,9 +61,22 @@ METRIC_TYPES = {
 }
 
 
-def metric(name: str) -> Column:
-    """The aggregate expression of metric ``name``, aliased and typed."""
-    return METRICS[name]().cast(METRIC_TYPES.get(name, "long")).alias(name)
+# Sessions of registered brands carry this flag: some hit completed the
+# brand's KPI goal.
+KPI_FLAG = "kpi_goal_hit"
+
+
+def metric(name: str, columns: list[str] | None = None) -> Column:
+    """The aggregate expression of metric ``name``, aliased and typed.
+
+    With session rows that carry the per-session KPI flag, ``kpi`` counts
+    the flag instead of searching each session's goal list.
+    """
+    if name == "kpi" and columns is not None and KPI_FLAG in columns:
+        expr = F.count_if(F.col(KPI_FLAG))
+    else:
+        expr = METRICS[name]()
+    return expr.cast(METRIC_TYPES.get(name, "long")).alias(name)
 
 
 # Session-grain dimensions derived from session columns.
@@ -82,7 +95,7 @@ def dimension(name: str) -> Column:
 def aggregate(sessions: DataFrame, dimensions: list[str], metrics: list[str]) -> DataFrame:
     """``metrics`` per ``view_id`` and ``dimensions`` over session rows."""
     dims = [F.col("view_id")] + [dimension(d) for d in dimensions]
-    return sessions.groupBy(*dims).agg(*[metric(m) for m in metrics])
+    return sessions.groupBy(*dims).agg(*[metric(m, sessions.columns) for m in metrics])
 
 
 OVERVIEW_METRICS = [
