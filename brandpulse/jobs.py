@@ -236,7 +236,7 @@ def _page_totals(t: Tables) -> DataFrame:
     from brandpulse.operators.segments import member_chunks
 
     chunked = brand_chunks(t.hits(), t.brands(), TIMEOUT_MINUTES, dimensions=())
-    return pages.pageviews_by_clean_url(chunked, member_chunks(chunked, REPORT_PERIOD))
+    return pages.pageviews_by_clean_url(t.hits(), member_chunks(chunked, REPORT_PERIOD))
 
 
 def pageviews_by_clean_url(spark: SparkSession, root: str) -> DataFrame:
@@ -346,8 +346,7 @@ def report_ad_placements(spark: SparkSession, root: str) -> DataFrame:
 
 def _named_report(spark: SparkSession, root: str, name: str) -> DataFrame:
     t = Tables(spark, root)
-    spec = REPORTS[name]
-    traffic = Traffic(t.hits(), t.brands(), REPORT_PERIOD, ad_events=t.ad_events(), pages=spec.grain == "pageview")
+    traffic = Traffic(t.hits(), t.brands(), REPORT_PERIOD, ad_events=t.ad_events())
     return run_report(traffic, REPORTS[name], t.campaigns())
 
 
@@ -419,7 +418,7 @@ def website_feed(spark: SparkSession, root: str) -> DataFrame:
     from brandpulse.plans import feed
 
     t = Tables(spark, root)
-    traffic = Traffic(t.hits(), t.brands(), REPORT_PERIOD, materialize=True, pages=True)
+    traffic = Traffic(t.hits(), t.brands(), REPORT_PERIOD, materialize=True)
     return feed.website_feed(
         traffic, t.campaigns(), t.placement_exports(), t.channel_rules(), t.placement_rules(), t.page_catalog()
     ).drop("view_id")
@@ -530,7 +529,7 @@ def monthly_export(spark: SparkSession, root: str) -> DataFrame:
     from brandpulse.sources import storage
 
     t = Tables(spark, root)
-    traffic = Traffic(t.hits(), t.brands(), REPORT_PERIOD, materialize=True, pages=True)
+    traffic = Traffic(t.hits(), t.brands(), REPORT_PERIOD, materialize=True)
     return export_reports(spark, traffic, t.campaigns(), storage.dataset_dir(spark, root, "exports"))
 
 
@@ -615,7 +614,7 @@ def report_referral_landing(spark: SparkSession, root: str) -> DataFrame:
 
 def _feed_parts(spark: SparkSession, root: str):
     t = Tables(spark, root)
-    traffic = Traffic(t.hits(), t.brands(), REPORT_PERIOD, materialize=True, pages=True)
+    traffic = Traffic(t.hits(), t.brands(), REPORT_PERIOD, materialize=True)
     return t, traffic
 
 

@@ -11,39 +11,58 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brandpulse.functions.text import clean_url
-from brandpulse.operators.sessions import Chunked, is_pageview
+from brandpulse.operators.sessions import DEFAULT_TIMEOUT_MINUTES, is_pageview, with_chunk
 
 _CHUNK = ["view_id", "user_id", "chunk"]
 
 
+def pageview_hits(
+    hits: DataFrame,
+    columns: tuple[str, ...] = (),
+    timeout_minutes: int = DEFAULT_TIMEOUT_MINUTES,
+    require_path: bool = False,
+) -> DataFrame:
+    """Distinct pageview hits with their chunk, carrying only ``columns``.
+
+    The pageview filter and the narrow projection reach the scan, so page
+    reports shuffle only pageviews and the columns they group by. The chunk
+    is the same pure function of ``ts`` as in sessionizing, so these hits
+    meet their session's chunk rows by equality.
+    """
+    pv = hits.where(is_pageview(F.col("hit_type")))
+    if require_path:
+        pv = pv.where(F.col("page_path").isNotNull())
+    narrow = with_chunk(pv.select("hit_id", "view_id", "user_id", "ts", *columns), timeout_minutes)
+    return narrow.repartition(*_CHUNK, "hit_id").distinct()
+
+
 def session_pageviews(
-    chunked: Chunked,
+    hits: DataFrame,
     members: DataFrame,
     keys: dict[str, Column],
     session_columns: list[str],
     require_path: bool = False,
+    timeout_minutes: int = DEFAULT_TIMEOUT_MINUTES,
 ) -> DataFrame:
     """Pageview counts per chunk and ``keys``, for chunks in ``members``.
 
-    ``members`` is a chunk-level table (``view_id, user_id, chunk`` plus
-    session columns such as ``session_date``), as built by
-    :func:`brandpulse.operators.segments.member_chunks`. Output:
+    ``hits`` are raw hits; ``members`` is a chunk-level table (``view_id,
+    user_id, chunk`` plus session columns such as ``session_date``), as
+    built by :func:`brandpulse.operators.segments.member_chunks`. Output:
     ``view_id``, ``session_columns``, the ``keys`` and ``pageviews``, still at
     chunk grain; callers group it to their report grain.
     """
-    pv = chunked.hits.where(is_pageview(F.col("hit_type")))
-    if require_path:
-        pv = pv.where(F.col("page_path").isNotNull())
+    pv = pageview_hits(hits, ("page_path", "page_title"), timeout_minutes, require_path)
     per_chunk = pv.groupBy(*_CHUNK, *[e.alias(k) for k, e in keys.items()]).agg(
         F.count(F.lit(1)).alias("pageviews")
     )
     return per_chunk.join(members.select(*_CHUNK, *session_columns), _CHUNK)
 
 
-def pageviews_by_clean_url(chunked: Chunked, members: DataFrame) -> DataFrame:
+def pageviews_by_clean_url(hits: DataFrame, members: DataFrame) -> DataFrame:
     """Pageviews per view and cleaned URL, all months together."""
     rows = session_pageviews(
-        chunked, members, {"clean_url": clean_url(F.col("page_path"))}, [], require_path=True
+        hits, members, {"clean_url": clean_url(F.col("page_path"))}, [], require_path=True
     )
     return rows.groupBy("view_id", "clean_url").agg(F.sum("pageviews").cast("long").alias("pageviews"))
 

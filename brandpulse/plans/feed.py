@@ -128,7 +128,7 @@ def feed_medium(grid: DataFrame, traffic: Traffic, source_id: str = DEFAULT_SOUR
 
 def top_pages(traffic: Traffic, catalog: DataFrame) -> DataFrame:
     """Catalog pages with traffic in the period and their pageviews."""
-    totals = pages.pageviews_by_clean_url(traffic.chunked, traffic.members)
+    totals = pages.pageviews_by_clean_url(traffic.hits, traffic.members)
     return pages.match_page_catalog(pages.read_page_catalog(catalog), totals)
 
 

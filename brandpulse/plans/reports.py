@@ -26,6 +26,7 @@ from brandpulse.operators.pages import session_pageviews
 from brandpulse.operators.segments import brand_chunks, drop_excluded, keep_depth, member_chunks
 from brandpulse.operators.sessions import DEFAULT_TIMEOUT_MINUTES, NOT_SET, Chunked, _sessions_from_chunks
 from brandpulse.plans.metrics import aggregate
+from brandpulse.sources.storage import materialize as write_back
 
 SESSION, PAGEVIEW, AD = "session", "pageview", "ad"
 
@@ -216,8 +217,7 @@ class Traffic:
 
     Holds the chunk summaries, the chunks of reporting sessions (for page
     reports) and the reporting session set of ``period``. Pass
-    ``pages=True`` when page reports will read titles, and
-    ``materialize=True`` to cut the lineage with a reliable checkpoint when
+    ``materialize=True`` to cut the lineage with a written table when
     several reports read the same sessions.
     """
 
@@ -231,23 +231,20 @@ class Traffic:
         materialize: bool = False,
         pages: bool = False,
     ):
+        self.hits = hits
         self.brands = brands
         self.period = period
         self.ad_events = ad_events
-        titles = ("page_title",) if pages else ()
-        chunked = brand_chunks(hits, brands, timeout_minutes, hit_columns=titles)
-        # Reliable checkpoints need the cluster's shared checkpoint folder;
-        # without one the plan simply stays inlined.
-        materialize = materialize and hits.sparkSession.sparkContext.getCheckpointDir() is not None
+        chunked = brand_chunks(hits, brands, timeout_minutes)
         if materialize:
-            chunked = Chunked(chunked.hits, chunked.chunks.checkpoint(), chunked.flags)
+            chunked = Chunked(chunked.hits, write_back(chunked.chunks), chunked.flags, chunked.dimensions)
         self.chunked = chunked
         sessions = _sessions_from_chunks(chunked)
         in_period = drop_excluded(sessions.where(period.contains_date(F.col("session_date"))))
         labelled = in_period.join(
             brands.select("view_id", "brand", "display_name", "kpi_goal", "use_indication"), "view_id"
         )
-        self.sessions = labelled.checkpoint() if materialize else labelled
+        self.sessions = write_back(labelled) if materialize else labelled
         self.members = member_chunks(chunked, period)
 
 
@@ -266,7 +263,7 @@ def _pageview_rows(traffic: Traffic, spec: ReportSpec) -> DataFrame:
         "page_title": F.coalesce(F.col("page_title"), F.lit(NOT_SET)),
     }
     wanted = {k: v for k, v in keys.items() if k in spec.dimensions}
-    rows = session_pageviews(traffic.chunked, traffic.members, wanted, ["session_date"])
+    rows = session_pageviews(traffic.hits, traffic.members, wanted, ["session_date"])
     dims = [F.col("view_id")] + [
         month_bucket(F.col("session_date")).alias("month") if d == "month" else F.col(d)
         for d in spec.dimensions

@@ -40,10 +40,16 @@ def materialize(df):
 
     Used for small intermediate results that several branches of a plan
     read (report rows feeding the channel steps, session tables feeding
-    several reports). A reliable checkpoint survives executor loss. Without
-    a checkpoint folder the DataFrame is returned unchanged and the plan
-    stays inlined.
+    several reports). The rows are written as a parquet table in a fresh
+    folder under ``spark.checkpoint.dir`` and read back: one computation
+    (an eager ``checkpoint()`` of an unpersisted plan computes it twice),
+    columnar storage with statistics, and it survives executor loss.
+    Without a checkpoint folder the DataFrame is returned unchanged and
+    the plan stays inlined.
     """
-    if df.sparkSession.sparkContext.getCheckpointDir() is None:
+    spark = df.sparkSession
+    if not (spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()):
         return df
-    return df.checkpoint(eager=True)
+    folder = run_dir(spark, "materialized")
+    df.write.parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder)
