@@ -74,3 +74,31 @@ def test_monthly_export_writes_three_dated_reports(spark, mid_dir):
     assert sorted(os.listdir(folder)) == sorted(v[0] for v in out.values())
     header = spark.read.option("header", True).csv(os.path.join(folder, out["Medium"][0])).columns
     assert header[:3] == ["Month of Year", "Brand", "Device"]
+
+
+def test_write_feed_round_trip(spark, small_dir):
+    feed = jobs.website_feed(spark, small_dir)
+    per_brand = {r.Brand: r["count"] for r in feed.groupBy("Brand").count().collect()}
+    written = {r.Brand: r.rows for r in jobs.write_feed(spark, small_dir).collect()}
+    assert written == per_brand
+
+
+def test_feed_sections_stack_into_the_feed(spark, small_dir):
+    feed = jobs.website_feed(spark, small_dir)
+    parts = (
+        jobs.feed_overview(spark, small_dir)
+        .unionByName(jobs.feed_medium(spark, small_dir))
+        .unionByName(jobs.feed_top_pages(spark, small_dir))
+    )
+    from tests.compare import spark_rows
+
+    assert spark_rows(parts) == spark_rows(feed)
+
+
+def test_referral_landing_rows_follow_the_partner_layout(spark, mid_dir):
+    df = jobs.report_referral_landing(spark, mid_dir)
+    partner = jobs.report_partner_two(spark, mid_dir)
+    assert df.columns == partner.columns
+    assert df.where(F.col("Indication") != "N/A").count() == 0
+    assert df.where(F.col("Keyword").isNotNull() | F.col("KPI").isNotNull()).count() == 0
+    assert df.where(F.col("2+PV") > F.col("Sessions")).count() == 0
