@@ -5,14 +5,17 @@ The table holds one row per session (the columns of
 ``session_date``, so reports over a period read only its partitions.
 
 Late hits can extend, join or split a user's sessions and renumber the
-user's later sessions, but they never touch other users. A merge therefore
-recomputes only the users that late hits name, from all of their hits, and
-rewrites only the ``session_date`` partitions where those users' sessions
-were or now are. The replacement partitions are first written to a fresh
+user's later sessions, but they never touch other users, nor a user's
+sessions that ended more than a timeout before the user's earliest late
+hit. A merge therefore recomputes only the users that late hits name, only
+from that point on (keeping the earlier sessions and their count as the
+numbering offset), and rewrites only the ``session_date`` partitions where
+those sessions were or now are. The replacement partitions are first written to a fresh
 staging folder and then swapped in with dynamic partition overwrite, so:
 
 * merging the same late hits again gives the same table (hits are
-  de-duplicated by ``hit_id`` and the affected users are rebuilt whole);
+  de-duplicated by ``hit_id``, and the recomputed region is rebuilt from
+  all of its hits);
 * a merge stopped part-way can simply be run again: partitions already
   swapped hold the affected users' new sessions, which the rerun drops and
   rebuilds, and partitions not yet swapped still hold their old sessions.
@@ -44,6 +47,35 @@ def build_sessions(hits: DataFrame, target: str, timeout_minutes: int = DEFAULT_
     write_sessions(session_attributes(hits, timeout_minutes), target)
 
 
+def _affected_region(
+    current: DataFrame, late_hits: DataFrame, timeout_minutes: int
+) -> DataFrame:
+    """Per user named by late hits: where recomputation starts and the seq offset.
+
+    A stored session that ended more than a timeout before the user's
+    earliest late hit cannot be joined or split by any late hit, and neither
+    can the sessions before it, so those keep their rows and numbers. Only
+    the stored ``duration_s`` (whole seconds) is known, so a session's end is
+    bounded above by ``session_start + duration_s + 1s``; a session that
+    might reach the boundary is recomputed, which is always safe.
+    """
+    first_late = late_hits.groupBy(*USER).agg(F.min("ts").alias("first_late"))
+    boundary = F.col("first_late") - F.expr(f"INTERVAL {timeout_minutes} MINUTES")
+    end_bound = F.col("session_start") + F.make_dt_interval(secs=F.col("duration_s") + 1)
+    stored = current.select(*USER, "session_start", "duration_s").join(first_late, USER)
+    per_user = stored.groupBy(*USER).agg(
+        F.count_if(end_bound <= boundary).alias("kept_sessions"),
+        F.min(F.when(end_bound > boundary, F.col("session_start"))).alias("first_open_start"),
+    )
+    region = first_late.join(per_user, USER, "left")
+    return region.select(
+        *USER,
+        "first_late",
+        F.least(F.coalesce("first_open_start", "first_late"), F.col("first_late")).alias("recompute_from"),
+        F.coalesce("kept_sessions", F.lit(0)).cast("long").alias("seq_offset"),
+    )
+
+
 def merge_late_hits(
     spark: SparkSession,
     target: str,
@@ -54,17 +86,31 @@ def merge_late_hits(
     """Upsert into the table at ``target`` the sessions that ``late_hits`` change.
 
     ``all_hits`` must contain every hit of the table's users, the late ones
-    included (repeated deliveries are fine).
+    included (repeated deliveries are fine). Only hits from each affected
+    user's recompute point on are read and sessionized; earlier sessions and
+    their numbers stay as stored. Hits are accepted at most 30 days late, so
+    the work is bounded by the lateness window, not by the history.
     """
-    affected = late_hits.select(*USER).distinct()
-    rebuilt = session_attributes(all_hits.join(affected, USER, "left_semi"), timeout_minutes)
     current = read_sessions(spark, target)
-    old_of_affected = current.join(affected, USER, "left_semi")
-    touched = (
-        old_of_affected.select("session_date").union(rebuilt.select("session_date")).distinct()
+    region = _affected_region(current, late_hits, timeout_minutes)
+    in_region = all_hits.join(region.select(*USER, "recompute_from"), USER).where(
+        F.col("ts") >= F.col("recompute_from")
+    )
+    rebuilt = session_attributes(in_region.select(*all_hits.columns), timeout_minutes)
+    rebuilt = rebuilt.join(region.select(*USER, "seq_offset"), USER).withColumn(
+        "session_seq", F.col("session_seq") + F.col("seq_offset")
+    ).select(*SESSION_COLUMNS)
+    replaced = (
+        current.join(region.select(*USER, "recompute_from"), USER)
+        .where(F.col("session_start") >= F.col("recompute_from"))
+        .select(*USER, "session_seq", "session_date")
+    )
+    touched = replaced.select("session_date").union(rebuilt.select("session_date")).distinct()
+    kept = (
+        current.join(replaced.select(*USER, "session_seq"), [*USER, "session_seq"], "left_anti")
+        .join(touched, "session_date", "left_semi")
     )
-    kept = current.join(affected, USER, "left_anti").join(touched, "session_date", "left_semi")
-    replacement = kept.select(*SESSION_COLUMNS).unionByName(rebuilt.select(*SESSION_COLUMNS))
+    replacement = kept.select(*SESSION_COLUMNS).unionByName(rebuilt)
 
     staging = run_dir(spark, "session-merge")
     replacement.write.mode("overwrite").partitionBy("session_date").parquet(staging)
@@ -76,8 +122,8 @@ def merge_late_hits(
         # A date would lose all its sessions, which a partition swap cannot
         # express: rewrite the whole table from a staged full copy instead.
         full = run_dir(spark, "session-merge-full")
-        everything = current.join(affected, USER, "left_anti").select(*SESSION_COLUMNS)
-        everything.unionByName(rebuilt.select(*SESSION_COLUMNS)).write.mode("overwrite").partitionBy(
+        everything = current.join(replaced.select(*USER, "session_seq"), [*USER, "session_seq"], "left_anti")
+        everything.select(*SESSION_COLUMNS).unionByName(rebuilt).write.mode("overwrite").partitionBy(
             "session_date"
         ).parquet(full)
         write_sessions(read_sessions(spark, full), target)

@@ -126,3 +126,21 @@ def test_stream_restarts_from_checkpoint(spark, small_dir, duck_small):
     run(limit_batches=2)
     run(limit_batches=None)
     assert_same(streaming.current_sessions(spark, f"{base}/sessions"), duck_small, STREAM_SESSIONS_SQL)
+
+
+def test_late_hit_before_stored_sessions_renumbers_them(spark):
+    early = _session(spark, [(1, "2026-10-01 08:00:00", "2026-10-01 08:00:01"),
+                             (2, "2026-10-03 09:00:00", "2026-10-03 09:00:01"),
+                             (3, "2026-10-05 10:00:00", "2026-10-05 10:00:01")])
+    # Arrives late, lands between the first and second stored session.
+    late = _session(spark, [(4, "2026-10-02 12:00:00", "2026-10-20 00:00:00")])
+    target = os.path.join(tempfile.mkdtemp(prefix="merge-"), "sessions")
+    store.build_sessions(early, target)
+    store.merge_late_hits(spark, target, early.unionByName(late), late)
+    rows = sorted((r.session_seq, r.session_date) for r in store.read_sessions(spark, target).collect())
+    assert rows == [
+        (1, dt.date(2026, 10, 1)),
+        (2, dt.date(2026, 10, 2)),
+        (3, dt.date(2026, 10, 3)),
+        (4, dt.date(2026, 10, 5)),
+    ]
