@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from brandpulse.operators.sessions import DEFAULT_TIMEOUT_MINUTES, session_attributes
 from brandpulse.sources.schemas import SESSION_COLUMNS, SESSIONS
-from brandpulse.sources.storage import run_dir
+from brandpulse.sources.storage import materialize, run_dir
 
 USER = ["view_id", "user_id"]
 
@@ -92,9 +92,16 @@ def merge_late_hits(
     the work is bounded by the lateness window, not by the history.
     """
     current = read_sessions(spark, target)
-    region = _affected_region(current, late_hits, timeout_minutes)
-    in_region = all_hits.join(region.select(*USER, "recompute_from"), USER).where(
-        F.col("ts") >= F.col("recompute_from")
+    region = materialize(_affected_region(current, late_hits, timeout_minutes))
+    # One scalar: the earliest point any user is recomputed from. The filter
+    # reaches the scan, so older row groups of the hit store are skipped.
+    earliest = region.agg(F.min("recompute_from")).first()[0]
+    if earliest is None:
+        return
+    in_region = (
+        all_hits.where(F.col("ts") >= F.lit(earliest))
+        .join(region.select(*USER, "recompute_from"), USER)
+        .where(F.col("ts") >= F.col("recompute_from"))
     )
     rebuilt = session_attributes(in_region.select(*all_hits.columns), timeout_minutes)
     rebuilt = rebuilt.join(region.select(*USER, "seq_offset"), USER).withColumn(

@@ -7,9 +7,10 @@ Hits arrive as files (in the order they were received). Every micro-batch:
 2. stores them in the hit store under a folder named by the batch id,
    written with ``overwrite`` so a replayed batch replaces its own files;
 3. upserts the sessions of the users it names into the session table
-   (see :func:`brandpulse.plans.store.merge_late_hits`), rebuilding those
-   users from all their stored hits, so a hit up to 30 days late still
-   extends, joins or splits the right sessions.
+   (see :func:`brandpulse.plans.store.merge_late_hits`), rebuilding each
+   such user from its earliest session a new hit can reach, so a hit up to
+   30 days late still extends, joins or splits the right sessions while
+   older sessions keep their rows and numbers.
 
 The query's checkpoint records which files each batch read; after a stop it
 restarts with the first unfinished batch, and because every step of a batch
