@@ -34,3 +34,50 @@ where page_depth >= 2
        or regexp_matches(medium, 'video', 'i'))
 group by all
 """
+
+REPORT_OVERVIEW_SQL = f"""
+select brand as "Brand", strftime(session_date, '%Y%m') as "Month of Year",
+       count(*)::bigint as "Sessions", count(distinct user_id)::bigint as "UVs",
+       (count(*) filter (where hit_count = 1))::bigint as "Bounces",
+       (count(*) filter (where session_seq = 1))::bigint as "New Users",
+       sum(page_depth)::bigint as "Pageviews", sum(duration_s)::bigint as "Session Duration",
+       (count(*) filter (where list_contains(goal_ids, kpi_goal)))::bigint as "KPI",
+       (count(*) filter (where page_depth >= 2))::bigint as "2+PV",
+       (count(*) filter (where page_depth >= 3))::bigint as "3+PV"
+from ({REPORT_SESSIONS_SQL}) group by all
+"""
+
+REPORT_MEDIUM_SQL = f"""
+with lookup as (select lower(campaign_name) as k, min(indication) as indication
+                from campaigns group by k)
+select strftime(r.session_date, '%Y%m') as "Month of Year", r.brand as "Brand", r.device as "Device",
+       r.medium as "Medium", r.source as "Source", r.campaign as "Campaign", r.ad_content as "Ad Content",
+       case when r.use_indication then l.indication else 'N/A' end as "Indication",
+       count(*)::bigint as "Sessions", count(distinct r.user_id)::bigint as "UVs",
+       (count(*) filter (where list_contains(r.goal_ids, r.kpi_goal)))::bigint as "KPI"
+from ({REPORT_SESSIONS_SQL}) r left join lookup l on l.k = lower(r.campaign)
+group by all
+"""
+
+REPORT_PAGES_SQL = """
+with h as (
+  select distinct on (hit_id) * from hits
+), o as (
+  select *, lag(ts) over (partition by view_id, user_id order by ts, hit_id) as prev_ts from h
+), n as (
+  select *, sum(case when prev_ts is null
+                      or epoch_us(ts) - epoch_us(prev_ts) > 30 * 60 * 1000000 then 1 else 0 end)
+            over (partition by view_id, user_id order by ts, hit_id
+                  rows between unbounded preceding and current row) as session_seq
+  from o
+), k as (
+  select r.view_id, r.user_id, r.session_seq, r.session_date, r.brand
+  from ({REPORT}) r
+)
+select k.brand as "Brand", strftime(k.session_date, '%Y%m') as "Month of Year",
+       coalesce(n.page_path, '(not set)') as "Page", coalesce(n.page_title, '(not set)') as "Page Title",
+       count(*)::bigint as "Pageviews"
+from n join k using (view_id, user_id, session_seq)
+where n.hit_type = 'pageview'
+group by all
+""".replace("{REPORT}", REPORT_SESSIONS_SQL)

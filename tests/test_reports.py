@@ -2,6 +2,7 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from brandpulse import jobs
@@ -13,6 +14,19 @@ def test_run_report_example_spec(spark, mid_dir, duck_mid):
     assert_same(jobs.run_report_job(spark, mid_dir), duck_mid, q.PAID_ENGAGED_SQL)
 
 
+@pytest.mark.parametrize(
+    "job,sql",
+    [
+        (jobs.report_overview, q.REPORT_OVERVIEW_SQL),
+        (jobs.report_medium, q.REPORT_MEDIUM_SQL),
+        (jobs.report_pages, q.REPORT_PAGES_SQL),
+    ],
+    ids=["report_overview", "report_medium", "report_pages"],
+)
+def test_report_matches_sql(spark, mid_dir, duck_mid, job, sql):
+    assert_same(job(spark, mid_dir), duck_mid, sql)
+
+
 def _within(approx, exact, keys, tolerance=0.05):
     assert set(approx) == set(exact), "approximate and exact groups differ"
     for k in keys:
