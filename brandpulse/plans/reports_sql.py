@@ -81,3 +81,61 @@ from n join k using (view_id, user_id, session_seq)
 where n.hit_type = 'pageview'
 group by all
 """.replace("{REPORT}", REPORT_SESSIONS_SQL)
+
+_PAID = (
+    "(regexp_matches(medium, 'display', 'i') or regexp_matches(medium, 'cpm', 'i')"
+    " or regexp_matches(medium, 'video', 'i'))"
+)
+_CORE = """count(*)::bigint as "Sessions", count(distinct user_id)::bigint as "UVs",
+       (count(*) filter (where hit_count = 1))::bigint as "Bounces", sum(page_depth)::bigint as "Pageviews",
+       (count(*) filter (where list_contains(goal_ids, kpi_goal)))::bigint as "KPI",
+       (count(*) filter (where page_depth >= 2))::bigint as "2+PV",
+       (count(*) filter (where page_depth >= 3))::bigint as "3+PV\""""
+
+REPORT_PAID_MEDIA_SQL = f"""
+select brand as "Brand", strftime(session_date, '%Y%m') as "Month of Year",
+       date '2026-09-01' as "Start Date", date '2026-11-30' as "End Date",
+       campaign as "Campaign", source as "Source", keyword as "Keyword", ad_content as "Ad Content",
+       {_CORE}
+from ({REPORT_SESSIONS_SQL}) where {_PAID} group by all
+"""
+
+REPORT_DISPLAY_SQL = f"""
+select brand as "Brand", strftime(session_date, '%Y%m') as "Month of Year",
+       source as "Source", campaign as "Campaign", keyword as "Keyword", ad_content as "Ad Content",
+       {_CORE}
+from ({REPORT_SESSIONS_SQL}) where {_PAID} group by all
+"""
+
+REPORT_PARTNER_TWO_SQL = f"""
+with lookup as (select lower(campaign_name) as k, min(indication) as indication
+                from campaigns group by k)
+select r.brand as "Brand", strftime(r.session_date, '%Y%m%d') as "Date",
+       date '2026-09-01' as "Start Date", date '2026-11-30' as "End Date",
+       r.campaign as "Campaign", r.ad_content as "Ad Content", r.device as "Device", r.keyword as "Keyword",
+       case when r.use_indication then l.indication else 'N/A' end as "Indication",
+       count(*)::bigint as "Sessions", (count(*) filter (where r.session_seq = 1))::bigint as "New Users",
+       count(distinct r.user_id)::bigint as "UVs", sum(r.page_depth)::bigint as "Pageviews",
+       (count(*) filter (where r.hit_count = 1))::bigint as "Bounces",
+       sum(r.page_depth)::double / count(*) as "Page/Sessions",
+       coalesce(sum(r.page_time_us) / 1e6 / nullif(sum(greatest(r.page_depth - 1, 0)), 0), 0)::double
+         as "Avg Session Durations",
+       (count(*) filter (where list_contains(r.goal_ids, r.kpi_goal)))::bigint as "KPI",
+       (count(*) filter (where r.page_depth >= 2))::bigint as "2+PV"
+from ({REPORT_SESSIONS_SQL}) r left join lookup l on l.k = lower(r.campaign)
+where contains(lower(r.source), 'search_partner2')
+group by all
+"""
+
+REPORT_REFERRAL_LANDING_SQL = f"""
+select brand as "Brand", strftime(session_date, '%Y%m%d') as "Date",
+       date '2026-09-01' as "Start Date", date '2026-11-30' as "End Date",
+       campaign as "Campaign", ad_content as "Ad Content", device as "Device", null::varchar as "Keyword",
+       'N/A' as "Indication", count(*)::bigint as "Sessions", null::bigint as "New Users",
+       count(distinct user_id)::bigint as "UVs", null::bigint as "Pageviews", null::bigint as "Bounces",
+       null::double as "Page/Sessions", null::double as "Avg Session Durations", null::bigint as "KPI",
+       (count(*) filter (where page_depth >= 2))::bigint as "2+PV"
+from ({REPORT_SESSIONS_SQL})
+where regexp_matches(medium, 'referral', 'i') and coalesce(regexp_matches(landing_page, 'eng=3', 'i'), false)
+group by brand, source, landing_page, medium, session_date, campaign, ad_content, device
+"""
