@@ -60,3 +60,16 @@ def test_a_crawler_burst_spreads_over_chunks(spark):
     assert chunked.chunks.count() == 12
     out = sess.session_attributes(hits).collect()
     assert len(out) == 1 and out[0].hit_count == 6 * 360 and out[0].page_depth == 6 * 360
+
+
+def test_lookups_over_the_broadcast_bound_use_shuffle_joins(spark, small_dir):
+    from brandpulse.operators.segments import report_sessions
+    from brandpulse.plans.metrics import monthly_overview
+
+    small = Tables(spark, small_dir)
+    capped = Tables(spark, small_dir, limit=5)
+    plan = capped.brands().join(capped.hits(), "view_id")._jdf.queryExecution().logical().toString()
+    assert "broadcast" not in plan.lower()
+    a = monthly_overview(report_sessions(small.hits(), small.brands(), jobs.REPORT_PERIOD))
+    b = monthly_overview(report_sessions(capped.hits(), capped.brands(), jobs.REPORT_PERIOD))
+    assert spark_rows(a) == spark_rows(b)
