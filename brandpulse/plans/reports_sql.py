@@ -139,3 +139,14 @@ from ({REPORT_SESSIONS_SQL})
 where regexp_matches(medium, 'referral', 'i') and coalesce(regexp_matches(landing_page, 'eng=3', 'i'), false)
 group by brand, source, landing_page, medium, session_date, campaign, ad_content, device
 """
+
+# First partner's rows, with the referral landing rows of supplying brands
+# appended unchanged.
+REPORT_PARTNER_ONE_SQL = (
+    REPORT_PARTNER_TWO_SQL.replace("search_partner2", "search_partner1")
+    + " union all "
+    + REPORT_REFERRAL_LANDING_SQL.replace(
+        "group by brand,",
+        "and view_id in (select view_id from brands where referral_supplement) group by brand,",
+    )
+)

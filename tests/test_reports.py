@@ -22,11 +22,12 @@ def test_run_report_example_spec(spark, mid_dir, duck_mid):
         (jobs.report_pages, q.REPORT_PAGES_SQL),
         (jobs.report_paid_media, q.REPORT_PAID_MEDIA_SQL),
         (jobs.report_display, q.REPORT_DISPLAY_SQL),
+        (jobs.report_partner_one, q.REPORT_PARTNER_ONE_SQL),
         (jobs.report_partner_two, q.REPORT_PARTNER_TWO_SQL),
         (jobs.report_referral_landing, q.REPORT_REFERRAL_LANDING_SQL),
     ],
     ids=["report_overview", "report_medium", "report_pages", "report_paid_media", "report_display",
-         "report_partner_two", "report_referral_landing"],
+         "report_partner_one", "report_partner_two", "report_referral_landing"],
 )
 def test_report_matches_sql(spark, mid_dir, duck_mid, job, sql):
     assert_same(job(spark, mid_dir), duck_mid, sql)
