@@ -62,9 +62,17 @@ class Tables:
     def read(self, name: str) -> DataFrame:
         return read_table(self.spark, self.root, name)
 
+    def _exists(self, name: str) -> bool:
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(table_path(self.root, name))
+        return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+
     def _check_lookups(self) -> dict[str, DataFrame]:
+        present = [name for name in LOOKUP_TABLES if self._exists(name)]
+        if not present:
+            return {}
         counts = None
-        for name in LOOKUP_TABLES:
+        for name in present:
             part = self.read(name).limit(self.limit + 1).groupBy().count().select(
                 F.lit(name).alias("name"), "count"
             )
@@ -72,12 +80,14 @@ class Tables:
         sizes = {r["name"]: r["count"] for r in counts.collect()}
         return {
             name: F.broadcast(self.read(name)) if sizes[name] <= self.limit else self.read(name)
-            for name in LOOKUP_TABLES
+            for name in present
         }
 
     def small(self, name: str) -> DataFrame:
         if self._small is None:
             self._small = self._check_lookups()
+        if name not in self._small:
+            raise FileNotFoundError(f"lookup table {name!r} not found under {self.root}")
         return self._small[name]
 
     def hits(self) -> DataFrame:

@@ -73,3 +73,14 @@ def test_lookups_over_the_broadcast_bound_use_shuffle_joins(spark, small_dir):
     a = monthly_overview(report_sessions(small.hits(), small.brands(), jobs.REPORT_PERIOD))
     b = monthly_overview(report_sessions(capped.hits(), capped.brands(), jobs.REPORT_PERIOD))
     assert spark_rows(a) == spark_rows(b)
+
+
+def test_jobs_run_when_an_unused_lookup_table_is_absent(spark, small_dir, tmp_path):
+    import os
+
+    for name in ("hits", "brands", "campaigns", "channel_rules"):
+        os.symlink(os.path.join(small_dir, f"{name}.parquet"), tmp_path / f"{name}.parquet")
+    partial = str(tmp_path)
+    assert spark_rows(jobs.metric_sessions(spark, partial)) == spark_rows(jobs.metric_sessions(spark, small_dir))
+    with pytest.raises(FileNotFoundError):
+        Tables(spark, partial).page_catalog()
