@@ -10,18 +10,26 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
-    folder = spark.conf.get("spark.checkpoint.dir", None)
-    if not folder:
-        folder = spark.sparkContext.getCheckpointDir()
-    if not folder:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder for stored tables")
-    return folder
+    """The shared folder for stored tables.
+
+    A local session that names none gets a fresh temporary folder, since its
+    driver and executors are one process. On a cluster the setting is required.
+    """
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if folder:
+        return folder
+    if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that driver and executors share")
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="brandpulse-"))
+    return spark.sparkContext.getCheckpointDir()
 
 
 def dataset_dir(spark: SparkSession, source: str, *parts: str) -> str:
@@ -44,12 +52,8 @@ def materialize(df):
     folder under ``spark.checkpoint.dir`` and read back: one computation
     (an eager ``checkpoint()`` of an unpersisted plan computes it twice),
     columnar storage with statistics, and it survives executor loss.
-    Without a checkpoint folder the DataFrame is returned unchanged and
-    the plan stays inlined.
     """
     spark = df.sparkSession
-    if not (spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()):
-        return df
     folder = run_dir(spark, "materialized")
     df.write.parquet(folder)
     return spark.read.schema(df.schema).parquet(folder)
