@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,6 +28,11 @@ def words_of(text: Column) -> Column:
     return F.filter(F.split(F.coalesce(text, F.lit("")), SPACE), lambda w: w != "")
 
 
+def once(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once."""
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
 def slices(texts: Sequence[str | None], limit: int = SLICE_CHARS) -> Iterator[tuple[int, int]]:
     """Ranges of ``texts`` that hold at most ``limit`` characters, or one text."""
     start, size = 0, 0
@@ -61,3 +66,43 @@ def spread_join(left: DataFrame, right: DataFrame, keys: list[str], by: Column,
     for k in keys:
         on = on & dealt[k].eqNullSafe(copies[f"_right_{k}"])
     return dealt.join(copies, on, "left").drop(copies["_salt"]).drop("_salt", *[f"_right_{k}" for k in keys])
+
+
+BUCKETS = 64
+
+
+def bucket_of(id_: Column) -> Column:
+    return F.pmod(F.xxhash64(id_), F.lit(BUCKETS)).cast("int")
+
+
+def grouped(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """``rows`` with ``keep_id``, the largest ``id`` of their group, and ``group_size``.
+
+    ``rows`` have columns ``id`` and ``bucket`` (see :func:`bucket_of`). A group may
+    hold a large share of them, so counts are added up by bucket first, and each
+    bucket of a group is joined on its own. ``buckets`` lists those of the group.
+    """
+    parts = rows.groupBy(*keys, "bucket").agg(F.count("*").alias("n"), F.max("id").alias("top"))
+    groups = parts.groupBy(*keys).agg(
+        F.max("top").alias("keep_id"), F.sum("n").alias("group_size"), F.collect_set("bucket").alias("buckets")
+    )
+    return rows.join(groups.withColumn("bucket", F.explode("buckets")), [*keys, "bucket"])
+
+
+def without(docs: DataFrame, dropped: DataFrame, key: str) -> DataFrame:
+    """``docs`` less the rows whose ``key`` is in ``dropped``, and less that column."""
+    return docs.join(dropped.select(key), key, "left_anti").drop(key)
+
+
+def held_out(id_column: str = "doc_id") -> Column:
+    """True for the fifth of all ids that no model learns from."""
+    return F.coalesce(F.crc32(F.col(id_column).cast("string")) % 5 == 0, F.lit(False))
+
+
+def labelled_sample(labels: DataFrame, label: str, most: int) -> DataFrame:
+    """At most ``most`` ids with their 0/1 label, none held out, drawn by hash.
+
+    An id labelled more than once counts as 1 if any of its labels is.
+    """
+    known = labels.where(F.col("doc_id").isNotNull() & F.col(label).isNotNull() & ~held_out())
+    return known.groupBy("doc_id").agg(F.max(label).alias("label")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)

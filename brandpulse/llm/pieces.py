@@ -121,7 +121,10 @@ class PieceVocabulary:
             keep[at + 1] = False
             moved = at - np.arange(len(at))  # where the merged symbols are once the gaps are closed
             symbol, chunk, pair = symbol[keep], chunk[keep], pair[keep]
-            changed = np.union1d(moved, moved[moved > 0] - 1)
+            stale = np.zeros(len(symbol), bool)
+            stale[moved] = True
+            stale[moved[moved > 0] - 1] = True
+            changed = np.flatnonzero(stale)
             pair[changed] = self._pairs_at(changed, symbol, chunk)
         symbols = np.concatenate(done_symbols) if done_symbols else np.zeros(0, np.int64)
         chunk_of = np.concatenate(done_chunks) if done_chunks else np.zeros(0, np.int64)
