@@ -212,7 +212,7 @@ def near_groups(docs: DataFrame) -> DataFrame:
     hashed = materialize(_bands(docs).withColumn("bucket", bucket_of(F.col("id"))))
     worded = hashed.where("bands is not null")
     order = ["words_1", "words_2"]
-    members = materialize(grouped(worded.select("id", "bucket", *order), order).select("id", "keep_id", "group_size"))
+    members = materialize(grouped(worded.select("id", "bucket", *order), order).drop(*order))
     texts = members.where("id = keep_id").select("id", "group_size")
     bands = worded.join(texts, "id").select("id", "bucket", F.explode("bands").alias("band"))
     near = grouped(bands, ["band"]).where("id <> keep_id").select(F.col("id").alias("node"), F.col("keep_id").alias("id"))
@@ -221,7 +221,8 @@ def near_groups(docs: DataFrame) -> DataFrame:
 
     weighed = materialize(hashed.select("id", "weight").join(blocks, "id").join(texts, "id"))
     tiles = weighed.groupBy("block").agg(F.ceil(F.sum("weight") / TILE_WEIGHT).cast("int").alias("tiles"))
-    placed = spread_join(weighed, tiles, ["block"], F.col("id")).withColumn("tile", F.pmod(F.hash("id"), F.col("tiles")))
+    placed = spread_join(weighed, tiles.where("tiles > 1"), ["block"], F.col("id"))  # few blocks are that large
+    placed = placed.withColumn("tiles", F.coalesce("tiles", F.lit(1))).withColumn("tile", F.pmod(F.hash("id"), F.col("tiles")))
     placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
     placed = placed.select("id", "block", "tile", F.col("group_size").alias("size"), F.least("tile", "other").alias("tile_a"), F.greatest("tile", "other").alias("tile_b"))
     compared = materialize(_compared(placed.join(docs.select(F.col("row").alias("id"), "text"), "id")))
@@ -229,7 +230,8 @@ def near_groups(docs: DataFrame) -> DataFrame:
     links = compared.groupBy("node").agg(F.sum("links").alias("links"))
     roots = components(compared.select("node", "id")).withColumnRenamed("node", "of")
     found = links.join(roots, F.col("node") == F.col("of"), "left").select(F.col("node").alias("keep_id"), "links", F.coalesce("root", "node").alias("root"))
-    known = spread_join(members, found, ["keep_id"], F.col("id")).select(
+    held = members.where("id = keep_id").select("keep_id", F.explode("buckets").alias("bucket"))
+    known = members.join(found.join(held, "keep_id"), ["keep_id", "bucket"], "left").select(
         "id", F.coalesce("root", "keep_id").alias("group"), (F.coalesce("links", F.lit(0)) + F.col("group_size") - 1).alias("links")
     )
     alone = hashed.where("bands is null").select("id", F.col("id").alias("group"), F.lit(0).cast("long").alias("links"))
