@@ -8,12 +8,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_EPOCH = dt.datetime(1970, 1, 1)
+
+def local_time(value: dt.datetime | str) -> Column:
+    """A timezone-free literal. It goes through text, which no session zone shifts."""
+    return F.lit(str(value)).cast("timestamp_ntz")
 
 
 def epoch_micros(ts: Column) -> Column:
     """Microseconds since 1970 of a timezone-free timestamp."""
-    return F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), ts)
+    return F.timestamp_diff("MICROSECOND", local_time("1970-01-01 00:00:00"), ts)
 
 
 def micros_between(start: Column, end: Column) -> Column:
@@ -49,7 +52,7 @@ class Period:
         """True for timestamps from the first day's midnight up to the last day's end."""
         lo = dt.datetime.combine(self.start, dt.time())
         hi = dt.datetime.combine(self.end + dt.timedelta(days=1), dt.time())
-        return (ts >= F.lit(lo).cast("timestamp_ntz")) & (ts < F.lit(hi).cast("timestamp_ntz"))
+        return (ts >= local_time(lo)) & (ts < local_time(hi))
 
     def compact(self) -> tuple[str, str]:
         """Start and end as ``yyyyMMdd`` strings, as used in report file names."""

@@ -30,7 +30,8 @@ from brandpulse.operators.segments import (
     report_sessions,
 )
 from brandpulse.plans.metrics import monthly_overview
-from brandpulse.plans.reports import REPORTS, Traffic, report_rows, run_report
+from brandpulse.plans.reports import REPORTS, Traffic, ad_rows, report_rows, run_report
+from brandpulse.sources.sinks import read_csv
 from brandpulse.sources import exports
 from brandpulse.sources.schemas import SESSION_COLUMNS
 from brandpulse.sources.tables import Tables, read_brands as read_brand_table, read_campaigns as read_campaign_table
@@ -117,8 +118,7 @@ def attach_depth_counts(spark: SparkSession, root: str) -> DataFrame:
 def metric_ad_delivery(spark: SparkSession, root: str) -> DataFrame:
     """Ad clicks and impressions per view and month of delivery."""
     t = Tables(spark, root)
-    ads = t.ad_events().dropDuplicates(["ad_event_id"])
-    ads = ads.where(REPORT_PERIOD.contains_ts(F.col("ts"))).join(t.brands().select("view_id"), "view_id")
+    ads = ad_rows(t.ad_events(), t.brands(), REPORT_PERIOD)
     return ads.groupBy("view_id", month_bucket(F.col("ts")).alias("month")).agg(
         F.sum("clicks").cast("long").alias("clicks"),
         F.sum("impressions").cast("long").alias("impressions"),
@@ -508,7 +508,7 @@ def stream_sessions(spark: SparkSession, root: str) -> DataFrame:
     from brandpulse.streaming import sessions as streaming
 
     t = Tables(spark, root)
-    base = storage.dataset_dir(spark, root, "stream")
+    base = storage.run_dir(spark, "stream")  # fresh, as the input may have changed since the last run
     source = streaming.hits_file_stream(spark, streaming.file_glob(table_path(root, "hits")))
     query = streaming.start_session_stream(
         spark,
@@ -654,5 +654,5 @@ def write_feed(spark: SparkSession, root: str) -> DataFrame:
         traffic, t.campaigns(), t.placement_exports(), t.channel_rules(), t.placement_rules(), t.page_catalog()
     )
     feed.write_feed(whole, target)
-    written = spark.read.option("header", True).csv(target)
+    written = read_csv(spark, target)
     return written.groupBy(F.col("brand_part").alias("Brand")).agg(F.count(F.lit(1)).alias("rows"))

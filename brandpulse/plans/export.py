@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from brandpulse.plans.reports import REPORTS, Traffic, run_report
-from brandpulse.sources.sinks import report_file_name, write_report
+from brandpulse.sources.sinks import read_csv, report_file_name, write_report
 
 EXPORTED = [("Overview", "overview"), ("Medium", "medium"), ("Pages", "pages")]
 
@@ -19,6 +19,6 @@ def export_reports(spark: SparkSession, traffic: Traffic, campaigns: DataFrame,
     written = []
     for label, name in EXPORTED:
         target = write_report(run_report(traffic, REPORTS[name], campaigns), folder, label, traffic.period)
-        rows = spark.read.option("header", True).csv(target).count()
+        rows = read_csv(spark, target).count()
         written.append((label, report_file_name(label, traffic.period), rows))
     return spark.createDataFrame(written, "report string, file_name string, row_count bigint")

@@ -23,9 +23,10 @@ from brandpulse.operators import channels, pages
 from brandpulse.plans.reports import REPORTS, Traffic, report_rows
 from brandpulse.sources.exports import read_placements
 from brandpulse.sources.storage import materialize
+from brandpulse.sources.sinks import CSV_OPTIONS
 
 DATA_TYPE = "Website"
-DEFAULT_SOURCE_ID = "CWTest"
+DEFAULT_SOURCE_ID = "website"
 
 FEED_COLUMNS = [
     ("MediaDate", "date"),
@@ -168,13 +169,16 @@ def website_feed(
 
 
 def write_feed(feed: DataFrame, target: str) -> None:
-    """Write the feed as headed CSV, one folder per brand; ``Brand`` stays in the files."""
+    """Write the feed as headed CSV, one folder per brand and view.
+
+    Two views may share a brand's name, so the view tells their rows apart.
+    """
     (
         feed.withColumn("brand_part", F.col("Brand"))
-        .drop("view_id")
-        .repartition("brand_part")
+        .withColumnRenamed("view_id", "view_part")
+        .repartition("brand_part", "view_part")
         .write.mode("overwrite")
-        .partitionBy("brand_part")
-        .option("header", True)
+        .partitionBy("brand_part", "view_part")
+        .options(**CSV_OPTIONS)
         .csv(target)
     )

@@ -82,8 +82,9 @@ class ReportSpec:
     ``columns`` lists engine column names in output order; they are renamed
     with :data:`DISPLAY`. ``session_filter`` is a callable returning a
     boolean Column over session rows (dimension nulls already read as
-    ``'(not set)'``); ``min_depth`` keeps sessions with at least that many
-    pageviews. ``null_columns`` are layout columns the report does not
+    ``'(not set)'``), or over delivery rows for an ad report; ``min_depth``
+    keeps sessions with at least that many pageviews. A pageview report
+    counts the pages of the sessions that pass. ``null_columns`` are layout columns the report does not
     compute; they are emitted as typed nulls.
     """
 
@@ -248,13 +249,18 @@ class Traffic:
         self.members = member_chunks(chunked, period)
 
 
-def _session_rows(traffic: Traffic, spec: ReportSpec) -> DataFrame:
+def _kept_sessions(traffic: Traffic, spec: ReportSpec) -> DataFrame:
+    """Sessions that pass the spec's filter and segment."""
     rows = traffic.sessions
     if spec.session_filter is not None:
         rows = rows.where(spec.session_filter())
     if spec.min_depth is not None:
         rows = keep_depth(rows, spec.min_depth)
-    return aggregate(rows, list(spec.dimensions), list(spec.metrics))
+    return rows
+
+
+def _session_rows(traffic: Traffic, spec: ReportSpec) -> DataFrame:
+    return aggregate(_kept_sessions(traffic, spec), list(spec.dimensions), list(spec.metrics))
 
 
 def _pageview_rows(traffic: Traffic, spec: ReportSpec) -> DataFrame:
@@ -263,7 +269,11 @@ def _pageview_rows(traffic: Traffic, spec: ReportSpec) -> DataFrame:
         "page_title": F.coalesce(F.col("page_title"), F.lit(NOT_SET)),
     }
     wanted = {k: v for k, v in keys.items() if k in spec.dimensions}
-    rows = session_pageviews(traffic.hits, traffic.members, wanted, ["session_date"])
+    members = traffic.members
+    if spec.session_filter is not None or spec.min_depth is not None:
+        key = ["view_id", "user_id", "session_seq"]
+        members = members.join(_kept_sessions(traffic, spec).select(*key), key, "left_semi")
+    rows = session_pageviews(traffic.hits, members, wanted, ["session_date"])
     dims = [F.col("view_id")] + [
         month_bucket(F.col("session_date")).alias("month") if d == "month" else F.col(d)
         for d in spec.dimensions
@@ -273,14 +283,19 @@ def _pageview_rows(traffic: Traffic, spec: ReportSpec) -> DataFrame:
 
 def ad_rows(ad_events: DataFrame, brands: DataFrame, period: Period) -> DataFrame:
     """Ad delivery rows of registered views in the period, one per ``ad_event_id``."""
-    ads = ad_events.dropDuplicates(["ad_event_id"]).where(period.contains_ts(F.col("ts")))
-    return ads.join(brands.select("view_id"), "view_id")
+    ads = ad_events.where(period.contains_ts(F.col("ts"))).join(brands.select("view_id"), "view_id")
+    return ads.dropDuplicates(["ad_event_id"])
 
 
 def _ad_rows(traffic: Traffic, spec: ReportSpec) -> DataFrame:
-    ads = ad_rows(traffic.ad_events, traffic.brands, traffic.period).withColumn(
-        "site_placement", F.coalesce(F.col("site_placement"), F.lit(NOT_SET))
+    if spec.min_depth is not None:
+        raise ValueError(f"report {spec.name!r}: ad deliveries have no page depth")
+    names = ["site_placement", "medium"]
+    ads = ad_rows(traffic.ad_events, traffic.brands, traffic.period).withColumns(
+        {c: F.coalesce(F.col(c), F.lit(NOT_SET)) for c in names}
     )
+    if spec.session_filter is not None:
+        ads = ads.where(spec.session_filter())
     dims = [F.col("view_id")] + [
         month_bucket(F.col("ts")).alias("month") if d == "month" else F.col(d) for d in spec.dimensions
     ]

@@ -4,47 +4,76 @@ The table holds one row per session (the columns of
 :func:`brandpulse.operators.sessions.session_attributes`), partitioned by
 ``session_date``, so reports over a period read only its partitions.
 
+Each write puts the dates it changes into a new version folder. A small
+numbered list then names the live version of every date, and readers follow
+the newest list. A list appears in one atomic rename, so a write that stops
+anywhere leaves the table as it was, and can simply be run again. Versions
+that no list names may be removed by whoever keeps the storage.
+
 Late hits can extend, join or split a user's sessions and renumber the
 user's later sessions, but they never touch other users, nor a user's
 sessions that ended more than a timeout before the user's earliest late
 hit. A merge therefore recomputes only the users that late hits name, only
 from that point on (keeping the earlier sessions and their count as the
-numbering offset), and rewrites only the ``session_date`` partitions where
-those sessions were or now are. The replacement partitions are first written to a fresh
-staging folder and then swapped in with dynamic partition overwrite, so:
-
-* merging the same late hits again gives the same table (hits are
-  de-duplicated by ``hit_id``, and the recomputed region is rebuilt from
-  all of its hits);
-* a merge stopped part-way can simply be run again: partitions already
-  swapped hold the affected users' new sessions, which the rerun drops and
-  rebuilds, and partitions not yet swapped still hold their old sessions.
+numbering offset), and writes only the dates where those sessions were or
+now are. Merging the same late hits again gives the same table.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from brandpulse.functions.timefmt import local_time
 from brandpulse.operators.sessions import DEFAULT_TIMEOUT_MINUTES, session_attributes
 from brandpulse.sources.schemas import SESSION_COLUMNS, SESSIONS
-from brandpulse.sources.storage import materialize, run_dir
+from brandpulse.sources.storage import list_names, materialize, write_once
 
 USER = ["view_id", "user_id"]
 
 
-def write_sessions(sessions: DataFrame, target: str) -> None:
-    """Replace the whole session table at ``target``."""
-    sessions.select(*SESSION_COLUMNS).write.mode("overwrite").partitionBy("session_date").parquet(target)
+def _live_versions(spark: SparkSession, target: str) -> dict[str, str]:
+    """The live version of every date that has sessions."""
+    lists = list_names(spark, f"{target}/_live")
+    if not lists:
+        return {}
+    rows = spark.read.text(f"{target}/_live/{max(lists)}").collect()  # a line for each date
+    return dict(r.value.split(" ") for r in rows if r.value)
+
+
+def table_exists(spark: SparkSession, target: str) -> bool:
+    return bool(list_names(spark, f"{target}/_live"))
+
+
+def _write_version(spark: SparkSession, sessions: DataFrame, target: str) -> dict[str, str]:
+    """Write ``sessions`` as a new version; return it for each of their dates."""
+    version = f"v{uuid.uuid4().hex}"
+    rows = sessions.select(*SESSION_COLUMNS).repartitionByRange("session_date", *USER)
+    rows.write.partitionBy("session_date").parquet(f"{target}/version={version}")
+    names = list_names(spark, f"{target}/version={version}")
+    return {n.removeprefix("session_date="): version for n in names if n.startswith("session_date=")}
+
+
+def _publish(spark: SparkSession, target: str, versions: dict[str, str]) -> None:
+    """Switch readers over to ``versions``."""
+    number = int(max(list_names(spark, f"{target}/_live"), default="0")) + 1
+    lines = "\n".join(f"{date} {version}" for date, version in sorted(versions.items()))
+    write_once(spark, f"{target}/_live/{number:012d}", lines)
 
 
 def read_sessions(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.schema(SESSIONS).parquet(target).select(*SESSION_COLUMNS)
+    paths = [f"{target}/version={v}/session_date={d}" for d, v in _live_versions(spark, target).items()]
+    if not paths:
+        return spark.createDataFrame([], SESSIONS).select(*SESSION_COLUMNS)
+    return spark.read.schema(SESSIONS).option("basePath", target).parquet(*paths).select(*SESSION_COLUMNS)
 
 
 def build_sessions(hits: DataFrame, target: str, timeout_minutes: int = DEFAULT_TIMEOUT_MINUTES) -> None:
     """Sessionize all ``hits`` once and store the session table."""
-    write_sessions(session_attributes(hits, timeout_minutes), target)
+    spark = hits.sparkSession
+    _publish(spark, target, _write_version(spark, session_attributes(hits, timeout_minutes), target))
 
 
 def _affected_region(
@@ -99,7 +128,7 @@ def merge_late_hits(
     if earliest is None:
         return
     in_region = (
-        all_hits.where(F.col("ts") >= F.lit(earliest))
+        all_hits.where(F.col("ts") >= local_time(earliest))
         .join(region.select(*USER, "recompute_from"), USER)
         .where(F.col("ts") >= F.col("recompute_from"))
     )
@@ -107,6 +136,7 @@ def merge_late_hits(
     rebuilt = rebuilt.join(region.select(*USER, "seq_offset"), USER).withColumn(
         "session_seq", F.col("session_seq") + F.col("seq_offset")
     ).select(*SESSION_COLUMNS)
+    rebuilt = materialize(rebuilt)
     replaced = (
         current.join(region.select(*USER, "recompute_from"), USER)
         .where(F.col("session_start") >= F.col("recompute_from"))
@@ -119,35 +149,8 @@ def merge_late_hits(
     )
     replacement = kept.select(*SESSION_COLUMNS).unionByName(rebuilt)
 
-    staging = run_dir(spark, "session-merge")
-    replacement.write.mode("overwrite").partitionBy("session_date").parquet(staging)
-    staged = spark.read.schema(SESSIONS).parquet(staging).select(*SESSION_COLUMNS)
-    # Dates are bounded by the calendar, so these lists are small.
-    touched_dates = {r[0] for r in touched.collect()}
-    staged_dates = {r[0] for r in staged.select("session_date").distinct().collect()}
-    if touched_dates - staged_dates:
-        # A date would lose all its sessions, which a partition swap cannot
-        # express: rewrite the whole table from a staged full copy instead.
-        full = run_dir(spark, "session-merge-full")
-        everything = current.join(replaced.select(*USER, "session_seq"), [*USER, "session_seq"], "left_anti")
-        everything.select(*SESSION_COLUMNS).unionByName(rebuilt).write.mode("overwrite").partitionBy(
-            "session_date"
-        ).parquet(full)
-        write_sessions(read_sessions(spark, full), target)
-        _remove_own_folder(spark, full)
-    else:
-        previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        try:
-            staged.write.mode("overwrite").partitionBy("session_date").parquet(target)
-        finally:
-            spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-    _remove_own_folder(spark, staging)
-
-
-def _remove_own_folder(spark: SparkSession, folder: str) -> None:
-    """Delete a staging folder this process created in the current run."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    fs.delete(path, True)
+    versions = _write_version(spark, replacement, target)
+    # Dates are bounded by the calendar. One that has no session left drops out.
+    changed = {str(r[0]) for r in touched.collect()}
+    live = {d: v for d, v in _live_versions(spark, target).items() if d not in changed}
+    _publish(spark, target, live | versions)

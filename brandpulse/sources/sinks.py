@@ -4,11 +4,28 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from brandpulse.functions.timefmt import Period
 
 
+# Values are written as they are: outer blanks stay, quotes are doubled, and a
+# value may hold line breaks.
+CSV_OPTIONS = {
+    "header": True,
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
+
+def read_csv(spark: SparkSession, folder: str, schema: str | None = None) -> DataFrame:
+    """Read back a file written with :data:`CSV_OPTIONS`."""
+    # An empty field is null; an empty string is quoted.
+    reader = spark.read.options(**CSV_OPTIONS, multiLine=True, emptyValue="", nullValue="\0")
+    return (reader.schema(schema) if schema else reader).csv(folder)
+
+
 def report_file_name(report: str, period: Period) -> str:
     """``<Report>-<yyyyMMdd>-<yyyyMMdd>.csv``."""
     start, end = period.compact()
@@ -22,5 +39,5 @@ def write_report(df: DataFrame, folder: str, report: str, period: Period) -> str
     single-file coalesce is forced. Reruns overwrite.
     """
     target = os.path.join(folder, report_file_name(report, period))
-    df.write.mode("overwrite").option("header", True).csv(target)
+    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(target)
     return target

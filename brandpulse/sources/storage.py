@@ -57,3 +57,27 @@ def materialize(df):
     folder = run_dir(spark, "materialized")
     df.write.parquet(folder)
     return spark.read.schema(df.schema).parquet(folder)
+
+
+def _file_system(spark: SparkSession, path: str):
+    """Hadoop's path object for ``path`` and its file system."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found, found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names in ``folder``, hidden ones left out; empty if there is no such folder."""
+    path, files = _file_system(spark, folder)
+    names = [s.getPath().getName() for s in files.listStatus(path)] if files.exists(path) else []
+    return [n for n in names if not n.startswith((".", "_"))]
+
+
+def write_once(spark: SparkSession, path: str, text: str) -> None:
+    """Make a small file that readers see whole or not at all; it must not exist yet."""
+    final, files = _file_system(spark, path)
+    draft = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(final.getParent(), f".{uuid.uuid4().hex}")
+    stream = files.create(draft, False)
+    stream.write(bytearray(text.encode()))
+    stream.close()
+    if files.exists(final) or not files.rename(draft, final):
+        raise FileExistsError(f"{path} was written by another run")

@@ -26,17 +26,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from brandpulse.operators.sessions import DEFAULT_TIMEOUT_MINUTES
-from brandpulse.plans.store import build_sessions, merge_late_hits, read_sessions
+from brandpulse.plans.store import build_sessions, merge_late_hits, read_sessions, table_exists
 from brandpulse.sources.ingest import valid_hits
 from brandpulse.sources.schemas import HITS
 
 
-def _table_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def session_upsert(
     spark: SparkSession,
     brands: DataFrame,
@@ -50,7 +44,7 @@ def session_upsert(
         fresh = valid_hits(batch, brands)
         fresh.write.mode("overwrite").parquet(os.path.join(hit_store, f"batch={batch_id}"))
         stored = spark.read.schema(HITS).parquet(hit_store).select(*HITS.fieldNames())
-        if not _table_exists(spark, os.path.join(session_table, "_SUCCESS")):
+        if not table_exists(spark, session_table):
             build_sessions(stored, session_table, timeout_minutes)
             return
         merge_late_hits(spark, session_table, stored, fresh, timeout_minutes)

@@ -1,5 +1,6 @@
 """Reports, approximate users, the feed and the monthly export."""
 
+import dataclasses
 import os
 
 import pytest
@@ -7,6 +8,9 @@ from pyspark.sql import functions as F
 
 from brandpulse import jobs
 from brandpulse.plans import reports_sql as q
+from brandpulse.plans.reports import REPORTS, Traffic, paid_media_filter, run_report
+from brandpulse.sources.sinks import read_csv, write_report
+from brandpulse.sources.tables import Tables
 from tests.compare import assert_same, duck_rows
 
 
@@ -122,3 +126,54 @@ def test_referral_landing_rows_follow_the_partner_layout(spark, mid_dir):
     assert df.where(F.col("Indication") != "N/A").count() == 0
     assert df.where(F.col("Keyword").isNotNull() | F.col("KPI").isNotNull()).count() == 0
     assert df.where(F.col("2+PV") > F.col("Sessions")).count() == 0
+
+
+def test_written_report_equals_the_report(spark, tmp_path):
+    # Made-up values that a careless CSV writer changes.
+    rows = [("email ", 1), (" x", 2), ('say "hi", twice', 3), ("two\nlines", 4), ("back\\slash\\", 5), ("a,b", 6), (None, 7), ("", 8)]
+    report = spark.createDataFrame(rows, "medium string, n int")
+    target = write_report(report, str(tmp_path), "Odd", jobs.REPORT_PERIOD)
+    assert sorted(map(str, read_csv(spark, target, report.schema).collect())) == sorted(map(str, report.collect()))
+
+
+def _traffic(spark, folder):
+    t = Tables(spark, folder)
+    return Traffic(t.hits(), t.brands(), jobs.REPORT_PERIOD, t.ad_events())
+
+
+def test_pages_report_counts_only_filtered_sessions(spark, small_dir):
+    traffic = _traffic(spark, small_dir)
+    spec = dataclasses.replace(REPORTS["pages"], session_filter=paid_media_filter, min_depth=3)
+    got = run_report(traffic, spec).agg(F.sum("Pageviews")).first()[0]
+    kept = traffic.sessions.where(paid_media_filter() & (F.col("pageviews") >= 3))
+    assert got == kept.agg(F.sum("pageviews")).first()[0]
+    assert 0 < got < run_report(traffic, REPORTS["pages"]).agg(F.sum("Pageviews")).first()[0]
+
+
+def test_ad_report_filters_deliveries(spark, small_dir):
+    traffic = _traffic(spark, small_dir)
+    spec = dataclasses.replace(REPORTS["ad_placements"], session_filter=lambda: F.lower("medium").contains("social"))
+    got = run_report(traffic, spec, display=False).agg(F.sum("clicks")).first()[0]
+    ads = traffic.ad_events.where(jobs.REPORT_PERIOD.contains_ts(F.col("ts"))).dropDuplicates(["ad_event_id"])
+    ads = ads.join(traffic.brands.select("view_id"), "view_id").where(F.lower("medium").contains("social"))
+    assert got == ads.agg(F.sum("clicks")).first()[0]
+    with pytest.raises(ValueError):
+        run_report(traffic, dataclasses.replace(spec, min_depth=3))
+
+
+@pytest.mark.parametrize("zone", ["Asia/Tokyo", "America/Los_Angeles"])
+def test_results_do_not_depend_on_the_session_zone(spark, small_dir, zone):
+    found = []
+    for name in ("UTC", zone):
+        spark.conf.set("spark.sql.session.timeZone", name)
+        try:
+            jobs_run = (jobs.metric_ad_delivery, jobs.report_ad_placements, jobs.refresh_sessions)
+            found.append([sorted(map(str, job(spark, small_dir).collect())) for job in jobs_run])
+        finally:
+            spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert found[0] == found[1]
+
+
+def test_ad_scan_is_cut_to_the_period(spark, small_dir):
+    plan = jobs.metric_ad_delivery(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(ts" in plan

@@ -4,6 +4,7 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from brandpulse import jobs
@@ -144,3 +145,37 @@ def test_late_hit_before_stored_sessions_renumbers_them(spark):
         (3, dt.date(2026, 10, 3)),
         (4, dt.date(2026, 10, 5)),
     ]
+
+
+@pytest.mark.parametrize("step", ["_write_version", "_publish"])
+@pytest.mark.parametrize("after", [False, True])
+def test_stopped_merge_loses_nothing(spark, small_dir, duck_small, monkeypatch, step, after):
+    hits = Tables(spark, small_dir).hits()
+    target = os.path.join(tempfile.mkdtemp(prefix="merge-"), "sessions")
+    cutoff = F.lit("2026-11-01 00:00:00").cast("timestamp_ntz")
+    store.build_sessions(hits.where(F.col("received_at") < cutoff), target)
+    before = store.read_sessions(spark, target).count()
+    late = hits.where(F.col("received_at") >= cutoff)
+    real = getattr(store, step)
+
+    def stop(*args):
+        if after:
+            real(*args)
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patched:
+        patched.setattr(store, step, stop)
+        with pytest.raises(KeyboardInterrupt):
+            store.merge_late_hits(spark, target, hits, late)
+    if (step, after) != ("_publish", True):
+        assert store.read_sessions(spark, target).count() == before
+    store.merge_late_hits(spark, target, hits, late)
+    assert_same(store.read_sessions(spark, target), duck_small, SESSION_ATTRIBUTES_SQL)
+
+
+def test_each_date_is_written_to_few_files(spark, small_dir):
+    target = os.path.join(tempfile.mkdtemp(prefix="files-"), "sessions")
+    store.build_sessions(Tables(spark, small_dir).hits(), target)
+    folders = [fs for _, _, fs in os.walk(target) if any(f.startswith("part-") for f in fs)]
+    files = sum(f.endswith(".parquet") for fs in folders for f in fs)
+    assert files < len(folders) + 8  # a date is split only where a range ends
