@@ -1,7 +1,6 @@
 """Brand-level joins: labels, output groups and campaign indications.
 
-All right-hand sides are small registry or lookup tables, joined by
-broadcast; one plan labels every brand's rows at once.
+All right-hand sides are small registry or lookup tables; one plan labels every brand's rows at once.
 """
 
 from __future__ import annotations
@@ -9,8 +8,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brandpulse.sources.tables import bounded_broadcast
-
 NO_LOOKUP = "N/A"
 
 
@@ -50,7 +47,7 @@ def attach_indication(rows: DataFrame, brands: DataFrame, campaigns: DataFrame)
     Brands that use indications look the lower-cased campaign up (null on a
     miss); all others get ``'N/A'``. The campaign keeps its original case.
     """
-    lookup = bounded_broadcast(indication_lookup(campaigns))
+    lookup = indication_lookup(campaigns)
     flagged = rows.join(brands.select("view_id", "use_indication"), "view_id")
     looked = flagged.join(lookup, F.lower(flagged["campaign"]) == lookup["campaign_key"], "left")
     return looked.withColumn(

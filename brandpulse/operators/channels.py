@@ -22,8 +22,8 @@ source, campaign and ad content, with ``sessions`` and ``uvs``). The steps:
 Totals are not conserved: donors without recipients, shares given to other
 disallowed mediums and rounding all lose traffic, by design.
 
-Rules are data (``channel_rules``, ``placement_rules``), joined by
-broadcast, so one plan serves every brand. Donors meet the per-medium
+Rules are data (``channel_rules``, ``placement_rules``) that
+joins bring in, so one plan serves every brand. Donors meet the per-medium
 weight totals, never raw rows, so a huge ``(direct)`` group costs one
 weight row per medium.
 """
@@ -33,14 +33,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from brandpulse.sources.tables import bounded_broadcast
 
 MEASURES = ["sessions", "uvs"]
 
 
 def attach_placement(rows: DataFrame, placements: DataFrame) -> DataFrame:
     """Add ``placement``: the name of the placement whose id is the ad content."""
-    names = bounded_broadcast(placements.select("placement_id", "placement"))
+    names = placements.select("placement_id", "placement")
     return rows.join(names, rows["ad_content"] == names["placement_id"], "left").drop("placement_id")
 
 
@@ -62,25 +61,25 @@ def normalize_medium(rows: DataFrame, rules: DataFrame) -> DataFrame:
     lowered = rows.withColumns(
         {"medium_lower": F.lower("medium"), "source_clean": F.lower("source")}
     )
-    mapped = lowered.join(F.broadcast(mapping), lowered["medium_lower"] == F.col("medium_key"), "left")
+    mapped = lowered.join(mapping, lowered["medium_lower"] == F.col("medium_key"), "left")
     return mapped.withColumn("medium_clean", F.coalesce("medium_target", "medium_lower")).drop(
         "medium_key", "medium_target", "medium_lower"
     )
 
 
 def source_overrides(sources: DataFrame, rules: DataFrame) -> DataFrame:
-    """Per distinct ``source_clean``: the medium set by the last matching source rule."""
-    src_rules = F.broadcast(
-        rules.where(F.col("rule_kind").isin("source_exact", "source_contains")).select(
-            "rule_id", "rule_kind", "match_value", "target"
-        )
-    )
-    matches = sources.join(
-        src_rules,
-        ((F.col("rule_kind") == "source_exact") & (F.col("source_clean") == F.col("match_value")))
-        | ((F.col("rule_kind") == "source_contains") & F.contains(F.col("source_clean"), F.col("match_value"))),
-    )
-    return matches.groupBy("source_clean").agg(F.max_by("target", "rule_id").alias("source_medium"))
+    """Per distinct ``source_clean``: the medium set by the last matching source rule.
+
+    Exact rules join by equality. The few "contains" rules are one array that
+    each source is held against.
+    """
+    rule = F.struct("rule_id", "match_value", "target")
+    exact = rules.where(F.col("rule_kind") == "source_exact").groupBy(F.col("match_value").alias("source_clean"))
+    exact = exact.agg(F.max(rule).alias("exact"))
+    contained = rules.where(F.col("rule_kind") == "source_contains").agg(F.collect_list(rule)).scalar()
+    held = F.array_max(F.filter("contained", lambda r: F.contains(F.col("source_clean"), r["match_value"])))
+    matches = sources.join(exact, "source_clean", "left").withColumn("contained", contained).withColumn("last", F.greatest("exact", held))
+    return matches.where(F.col("last").isNotNull()).select("source_clean", F.col("last.target").alias("source_medium"))
 
 
 def override_by_source(rows: DataFrame, rules: DataFrame) -> DataFrame:
@@ -94,7 +93,7 @@ def override_by_source(rows: DataFrame, rules: DataFrame) -> DataFrame:
 def classify_placement(rows: DataFrame, placement_rules: DataFrame) -> DataFrame:
     """Add ``medium_final``: ``video`` / ``banner`` by the brand's placement keywords."""
     keywords = placement_rules.select("view_id", "video_keywords", "banner_keywords")
-    joined = rows.join(F.broadcast(keywords), "view_id", "left")
+    joined = rows.join(keywords, "view_id", "left")
     name = F.col("placement")
 
     def found(column: str):
@@ -111,7 +110,7 @@ def classify_placement(rows: DataFrame, placement_rules: DataFrame) -> DataFrame
 
 def split_mediums(rows: DataFrame, rules: DataFrame) -> DataFrame:
     """Add ``allowed``: whether the final medium is an allowed feed label."""
-    allowed = F.broadcast(allowed_mediums(rules).select(F.col("medium").alias("allowed_medium")))
+    allowed = allowed_mediums(rules).select(F.col("medium").alias("allowed_medium"))
     joined = rows.join(allowed, rows["medium_final"] == F.col("allowed_medium"), "left")
     return joined.withColumn("allowed", F.col("allowed_medium").isNotNull()).drop("allowed_medium")
 
@@ -243,7 +242,7 @@ def complete_grid(totals: DataFrame, rules: DataFrame) -> DataFrame:
     on its allowed rows. Both sets are small, so the per-brand product is
     a handful of rows.
     """
-    allowed = F.broadcast(allowed_mediums(rules).select(F.col("medium").alias("medium_final")))
+    allowed = allowed_mediums(rules).select(F.col("medium").alias("medium_final"))
     kept = totals.join(allowed, "medium_final")
     mediums = kept.select("view_id", F.col("medium_final").alias("medium")).distinct()
     devices = kept.select("view_id", "device").distinct()

@@ -1,9 +1,7 @@
 """Readers for the input tables.
 
-Every read passes an explicit schema. Lookup tables that joins broadcast are
-counted first: a table is only hinted for broadcast when its row count is
-proven to be under a bound, otherwise the join is left to the planner
-(sort-merge or AQE's own runtime broadcast).
+Every read passes an explicit schema. Whether a join broadcasts a lookup table is
+left to Spark, which goes by its size in bytes.
 """
 
 from __future__ import annotations
@@ -15,9 +13,6 @@ from pyspark.sql import functions as F
 
 from brandpulse.sources import schemas
 
-# Lookup tables above this many rows are not force-broadcast.
-BROADCAST_ROW_LIMIT = 200_000
-
 
 def table_path(root: str, name: str) -> str:
     """Location of table ``name`` under a data folder (one parquet per table)."""
@@ -29,67 +24,16 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.BY_NAME[name]).parquet(table_path(root, name))
 
 
-def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Hint ``df`` for broadcast only if it has at most ``limit`` rows.
-
-    The check reads at most ``limit + 1`` rows, so it stays cheap even when the
-    table turns out to be large; beyond the bound the plain DataFrame is
-    returned and the planner picks a shuffle join.
-    """
-    if df.limit(limit + 1).count() <= limit:
-        return F.broadcast(df)
-    return df
-
-
-# Fixed lookup tables that joins broadcast when they are proven small.
-LOOKUP_TABLES = ["brands", "brand_links", "campaigns", "channel_rules", "placement_rules", "page_catalog"]
-
-
 class Tables:
-    """The input tables of one data folder, read lazily with fixed schemas.
+    """The input tables of one data folder, read lazily with fixed schemas."""
 
-    The fixed lookup tables are size-checked together in one bounded job on
-    first use (at most ``limit + 1`` rows read from each), then reused, so a
-    job that joins the brand registry several times pays for one check.
-    """
-
-    def __init__(self, spark: SparkSession, root: str, limit: int = BROADCAST_ROW_LIMIT):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
-        self.limit = limit
-        self._small: dict[str, DataFrame] | None = None
 
     def read(self, name: str) -> DataFrame:
         return read_table(self.spark, self.root, name)
 
-    def _exists(self, name: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(table_path(self.root, name))
-        return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
-
-    def _check_lookups(self) -> dict[str, DataFrame]:
-        present = [name for name in LOOKUP_TABLES if self._exists(name)]
-        if not present:
-            return {}
-        counts = None
-        for name in present:
-            part = self.read(name).limit(self.limit + 1).groupBy().count().select(
-                F.lit(name).alias("name"), "count"
-            )
-            counts = part if counts is None else counts.unionByName(part)
-        sizes = {r["name"]: r["count"] for r in counts.collect()}
-        return {
-            name: F.broadcast(self.read(name)) if sizes[name] <= self.limit else self.read(name)
-            for name in present
-        }
-
-    def small(self, name: str) -> DataFrame:
-        if self._small is None:
-            self._small = self._check_lookups()
-        if name not in self._small:
-            raise FileNotFoundError(f"lookup table {name!r} not found under {self.root}")
-        return self._small[name]
-
     def hits(self) -> DataFrame:
         return self.read("hits")
 
@@ -97,29 +41,29 @@ class Tables:
         return self.read("ad_events")
 
     def brands(self) -> DataFrame:
-        return self.small("brands")
+        return self.read("brands")
 
     def brand_links(self) -> DataFrame:
-        return self.small("brand_links")
+        return self.read("brand_links")
 
     def campaigns(self) -> DataFrame:
-        return self.small("campaigns")
+        return self.read("campaigns")
 
     def channel_rules(self) -> DataFrame:
-        return self.small("channel_rules")
+        return self.read("channel_rules")
 
     def placement_rules(self) -> DataFrame:
-        return self.small("placement_rules")
+        return self.read("placement_rules")
 
     def page_catalog(self) -> DataFrame:
-        return self.small("page_catalog")
+        return self.read("page_catalog")
 
     def placement_exports(self) -> DataFrame:
         return self.read("placement_exports")
 
 
 def read_brands(tables: Tables) -> DataFrame:
-    """The brand registry, all seven columns, as a size-checked broadcast table."""
+    """The brand registry, all seven columns, as a table."""
     return tables.brands().select(*schemas.BRANDS.fieldNames())
 
 

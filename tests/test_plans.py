@@ -2,6 +2,7 @@
 depend on how the input is partitioned, and page totals that reconcile."""
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from brandpulse import jobs
@@ -26,7 +27,7 @@ PLANNED = [
 @pytest.mark.parametrize("job", PLANNED, ids=[j.__name__ for j in PLANNED])
 def test_plan_stays_in_the_jvm_without_cartesian_products(spark, small_dir, job):
     plan = job(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
-    for forbidden in ("CartesianProduct", "BatchEvalPython", "ArrowEvalPython", "EvalPython"):
+    for forbidden in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython", "EvalPython"):
         assert forbidden not in plan
 
 
@@ -62,17 +63,18 @@ def test_a_crawler_burst_spreads_over_chunks(spark):
     assert len(out) == 1 and out[0].hit_count == 6 * 360 and out[0].page_depth == 6 * 360
 
 
-def test_lookups_over_the_broadcast_bound_use_shuffle_joins(spark, small_dir):
-    from brandpulse.operators.segments import report_sessions
-    from brandpulse.plans.metrics import monthly_overview
-
-    small = Tables(spark, small_dir)
-    capped = Tables(spark, small_dir, limit=5)
-    plan = capped.brands().join(capped.hits(), "view_id")._jdf.queryExecution().logical().toString()
-    assert "broadcast" not in plan.lower()
-    a = monthly_overview(report_sessions(small.hits(), small.brands(), jobs.REPORT_PERIOD))
-    b = monthly_overview(report_sessions(capped.hits(), capped.brands(), jobs.REPORT_PERIOD))
-    assert spark_rows(a) == spark_rows(b)
+def test_results_are_the_same_without_any_broadcast(spark, small_dir):
+    jobs_run = (jobs.metric_sessions, jobs.medium_device_totals, jobs.attach_indication)
+    usual = [spark_rows(job(spark, small_dir)) for job in jobs_run]
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for job, rows in zip(jobs_run, usual):
+            found = job(spark, small_dir)
+            assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+            assert spark_rows(found) == rows
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
 
 
 def test_jobs_run_when_an_unused_lookup_table_is_absent(spark, small_dir, tmp_path):
@@ -82,5 +84,5 @@ def test_jobs_run_when_an_unused_lookup_table_is_absent(spark, small_dir, tmp_pa
         os.symlink(os.path.join(small_dir, f"{name}.parquet"), tmp_path / f"{name}.parquet")
     partial = str(tmp_path)
     assert spark_rows(jobs.metric_sessions(spark, partial)) == spark_rows(jobs.metric_sessions(spark, small_dir))
-    with pytest.raises(FileNotFoundError):
+    with pytest.raises(AnalysisException, match="page_catalog"):
         Tables(spark, partial).page_catalog()
