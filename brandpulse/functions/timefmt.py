@@ -48,11 +48,14 @@ class Period:
     def contains_date(self, d: Column) -> Column:
         return d.between(F.lit(self.start), F.lit(self.end))
 
+    def starts_at(self) -> Column:
+        """Midnight at the start of the first day."""
+        return local_time(dt.datetime.combine(self.start, dt.time()))
+
     def contains_ts(self, ts: Column) -> Column:
         """True for timestamps from the first day's midnight up to the last day's end."""
-        lo = dt.datetime.combine(self.start, dt.time())
         hi = dt.datetime.combine(self.end + dt.timedelta(days=1), dt.time())
-        return (ts >= local_time(lo)) & (ts < local_time(hi))
+        return (ts >= self.starts_at()) & (ts < local_time(hi))
 
     def compact(self) -> tuple[str, str]:
         """Start and end as ``yyyyMMdd`` strings, as used in report file names."""

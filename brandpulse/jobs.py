@@ -12,6 +12,8 @@ timeout and the September to November 2026 reporting period.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +28,7 @@ from brandpulse.operators.segments import (
     all_brand_sessions,
     brand_chunks,
     drop_excluded,
+    hits_for_period,
     keep_depth,
     report_sessions,
 )
@@ -43,9 +46,14 @@ MEDIUM_PATTERN = "display"
 SOURCE_TEXT = "search_partner1"
 
 
+def _period_hits(t: Tables, metrics: Sequence[str] = ()) -> DataFrame:
+    """Hits for reports over the standing period: all only where users' first sessions count."""
+    return t.hits() if "new_users" in metrics else hits_for_period(t.hits(), REPORT_PERIOD, TIMEOUT_MINUTES)
+
+
 def _overview(spark: SparkSession, root: str, metrics: list[str]) -> DataFrame:
     t = Tables(spark, root)
-    s = report_sessions(t.hits(), t.brands(), REPORT_PERIOD, TIMEOUT_MINUTES, dimensions=())
+    s = report_sessions(_period_hits(t, metrics), t.brands(), REPORT_PERIOD, TIMEOUT_MINUTES, dimensions=())
     return monthly_overview(s, metrics)
 
 
@@ -173,7 +181,7 @@ def attach_brand(spark: SparkSession, root: str) -> DataFrame:
 def attach_indication(spark: SparkSession, root: str) -> DataFrame:
     """Indication of each session campaign of the reporting set, per view."""
     t = Tables(spark, root)
-    s = report_sessions(t.hits(), t.brands(), REPORT_PERIOD, TIMEOUT_MINUTES, dimensions=("campaign",))
+    s = report_sessions(_period_hits(t), t.brands(), REPORT_PERIOD, TIMEOUT_MINUTES, dimensions=("campaign",))
     pairs = s.select("view_id", "campaign").distinct()
     return brand_ops.attach_indication(pairs, t.brands(), t.campaigns()).select(
         "view_id", "campaign", "indication"
@@ -235,8 +243,9 @@ def clean_url(spark: SparkSession, root: str) -> DataFrame:
 def _page_totals(t: Tables) -> DataFrame:
     from brandpulse.operators.segments import member_chunks
 
-    chunked = brand_chunks(t.hits(), t.brands(), TIMEOUT_MINUTES, dimensions=())
-    return pages.pageviews_by_clean_url(t.hits(), member_chunks(chunked, REPORT_PERIOD))
+    hits = _period_hits(t)
+    chunked = brand_chunks(hits, t.brands(), TIMEOUT_MINUTES, dimensions=())
+    return pages.pageviews_by_clean_url(hits, member_chunks(chunked, REPORT_PERIOD))
 
 
 def pageviews_by_clean_url(spark: SparkSession, root: str) -> DataFrame:
@@ -255,7 +264,7 @@ def match_page_catalog(spark: SparkSession, root: str) -> DataFrame:
 
 def medium_rows(t: Tables, traffic: Traffic | None = None) -> DataFrame:
     """Medium report rows (engine names) with ``uvs``: input of the channel steps."""
-    traffic = traffic or Traffic(t.hits(), t.brands(), REPORT_PERIOD, timeout_minutes=TIMEOUT_MINUTES)
+    traffic = traffic or Traffic(_period_hits(t), t.brands(), REPORT_PERIOD, timeout_minutes=TIMEOUT_MINUTES)
     rows = report_rows(traffic, REPORTS["medium"], t.campaigns())
     return rows.withColumnRenamed("users", "uvs")
 
@@ -340,13 +349,13 @@ def redistribution_loss(spark: SparkSession, root: str) -> DataFrame:
 def report_ad_placements(spark: SparkSession, root: str) -> DataFrame:
     """Ad clicks and impressions by site placement per brand over the period."""
     t = Tables(spark, root)
-    traffic = Traffic(t.hits(), t.brands(), REPORT_PERIOD, ad_events=t.ad_events())
+    traffic = Traffic(_period_hits(t), t.brands(), REPORT_PERIOD, ad_events=t.ad_events())
     return run_report(traffic, REPORTS["ad_placements"])
 
 
 def _named_report(spark: SparkSession, root: str, name: str) -> DataFrame:
     t = Tables(spark, root)
-    traffic = Traffic(t.hits(), t.brands(), REPORT_PERIOD, ad_events=t.ad_events())
+    traffic = Traffic(_period_hits(t, REPORTS[name].metrics), t.brands(), REPORT_PERIOD, ad_events=t.ad_events())
     return run_report(traffic, REPORTS[name], t.campaigns())
 
 
@@ -389,7 +398,8 @@ def report_partner_one(spark: SparkSession, root: str) -> DataFrame:
     from brandpulse.plans.reports import append_supplement
 
     t = Tables(spark, root)
-    traffic = Traffic(t.hits(), t.brands(), REPORT_PERIOD)
+    metrics = (*REPORTS["partner_one"].metrics, *REPORTS["referral_landing"].metrics)
+    traffic = Traffic(_period_hits(t, metrics), t.brands(), REPORT_PERIOD)
     return append_supplement(run_report(traffic, REPORTS["partner_one"], t.campaigns()), traffic)
 
 
@@ -424,6 +434,18 @@ def website_feed(spark: SparkSession, root: str) -> DataFrame:
     ).drop("view_id")
 
 
+def feed_by_label(spark: SparkSession, root: str) -> DataFrame:
+    """The website feed with linked brands gathered under their group's label; rows are not summed."""
+    from brandpulse.plans import feed
+
+    t, traffic = _feed_parts(spark, root)
+    whole = feed.website_feed(
+        traffic, t.campaigns(), t.placement_exports(), t.channel_rules(), t.placement_rules(), t.page_catalog()
+    )
+    labels = brand_ops.link_brands(t.brands(), t.brand_links()).select("view_id", "label")
+    return whole.join(labels, "view_id").withColumn("Brand", F.col("label")).drop("view_id", "label")
+
+
 # Approximate users ----------------------------------------------------------
 
 
@@ -431,7 +453,7 @@ def _daily_sketches(t: Tables) -> DataFrame:
     from brandpulse.functions.sketches import user_sketches
     from brandpulse.functions.timefmt import day_bucket
 
-    s = report_sessions(t.hits(), t.brands(), REPORT_PERIOD, TIMEOUT_MINUTES, dimensions=("medium",))
+    s = report_sessions(_period_hits(t), t.brands(), REPORT_PERIOD, TIMEOUT_MINUTES, dimensions=("medium",))
     rows = s.select("view_id", "user_id", day_bucket(F.col("session_date")).alias("day"), "medium")
     return user_sketches(rows, ["view_id", "day", "medium"])
 

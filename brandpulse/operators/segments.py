@@ -47,6 +47,18 @@ def brand_hits(hits: DataFrame, brands: DataFrame) -> DataFrame:
     return hits.join(brands.select("view_id", "exclude_path", "kpi_goal"), "view_id")
 
 
+def hits_for_period(hits: DataFrame, period: Period, timeout_minutes: int = DEFAULT_TIMEOUT_MINUTES) -> DataFrame:
+    """The hits that decide which sessions start in ``period`` and what they hold.
+
+    One timeout before the period is enough: a user with a hit in it is still in
+    a session that began earlier, any other starts a new one. The filter reaches
+    the scan, so a report does not read the history before its period. Session
+    numbers then count from there, so callers that need a user's first session
+    ever take all hits.
+    """
+    return hits.where(F.col("ts") >= period.starts_at() - F.make_dt_interval(mins=F.lit(timeout_minutes)))
+
+
 def brand_chunks(
     hits: DataFrame,
     brands: DataFrame,

@@ -145,8 +145,8 @@ def test_pages_report_counts_only_filtered_sessions(spark, small_dir):
     traffic = _traffic(spark, small_dir)
     spec = dataclasses.replace(REPORTS["pages"], session_filter=paid_media_filter, min_depth=3)
     got = run_report(traffic, spec).agg(F.sum("Pageviews")).first()[0]
-    kept = traffic.sessions.where(paid_media_filter() & (F.col("pageviews") >= 3))
-    assert got == kept.agg(F.sum("pageviews")).first()[0]
+    kept = traffic.sessions.where(paid_media_filter() & (F.col("page_depth") >= 3))
+    assert got == kept.agg(F.sum("page_depth")).first()[0]
     assert 0 < got < run_report(traffic, REPORTS["pages"]).agg(F.sum("Pageviews")).first()[0]
 
 
@@ -177,3 +177,31 @@ def test_results_do_not_depend_on_the_session_zone(spark, small_dir, zone):
 def test_ad_scan_is_cut_to_the_period(spark, small_dir):
     plan = jobs.metric_ad_delivery(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert "GreaterThanOrEqual(ts" in plan
+
+
+def test_period_reports_do_not_scan_earlier_hits(spark, small_dir):
+    for job in (jobs.metric_sessions, jobs.report_pages, jobs.report_medium, jobs.pageviews_by_clean_url):
+        plan = job(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+        assert "GreaterThanOrEqual(ts,2026-08-31T23:30)" in plan, job.__name__
+
+
+def test_sessions_across_the_period_start_belong_to_the_day_before(spark, small_dir):
+    from brandpulse.functions.timefmt import Period
+    from brandpulse.operators.segments import hits_for_period, report_sessions
+
+    t = Tables(spark, small_dir)
+    period = Period.of("2026-10-07", "2026-10-20")
+    columns = ["view_id", "user_id", "session_start", "hit_count", "page_depth", "duration_s", "landing_page"]
+    whole, cut = (
+        sorted(map(str, report_sessions(hits, t.brands(), period).select(*columns).collect()))
+        for hits in (t.hits(), hits_for_period(t.hits(), period))
+    )
+    assert whole == cut and whole
+
+
+def test_feed_by_label_gathers_linked_brands(spark, small_dir):
+    feed = jobs.website_feed(spark, small_dir)
+    got = jobs.feed_by_label(spark, small_dir)
+    assert got.columns == feed.columns and got.count() == feed.count()
+    labels = {r.label for r in jobs.link_brands(spark, small_dir).collect()}
+    assert {r.Brand for r in got.select("Brand").distinct().collect()} <= labels
