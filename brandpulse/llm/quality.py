@@ -33,7 +33,8 @@ def text_measures(docs: DataFrame) -> DataFrame:
     different = F.greatest(F.size(F.array_distinct("_words")), F.lit(1))
 
     def per_word(pattern: str) -> Column:
-        return F.least(F.floor(4 * F.sqrt(F.regexp_count("_text", F.lit(pattern)) / n)), F.lit(12))
+        # As if ten plain words followed, so that a capital in a short text says little.
+        return F.least(F.floor(4 * F.sqrt(F.regexp_count("_text", F.lit(pattern)) / (n + 10))), F.lit(12))
 
     bins = {
         "length": F.floor(F.log2(F.size("_words") + F.lit(1))),
