@@ -9,6 +9,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from brandpulse.sources.storage import materialize
+
 # White space that separates words: blank, tab, line feed, vertical tab, form feed, return.
 WORD = r"[^\x20\x09-\x0D]+"
 SPACE = r"[\x20\x09-\x0D]+"
@@ -89,9 +91,19 @@ def grouped(rows: DataFrame, keys: list[str]) -> DataFrame:
     return rows.join(groups.withColumn("bucket", F.explode("buckets")), [*keys, "bucket"])
 
 
-def without(docs: DataFrame, dropped: DataFrame, key: str) -> DataFrame:
-    """``docs`` less the rows whose ``key`` is in ``dropped``, and less that column."""
-    return docs.join(dropped.select(key), key, "left_anti").drop(key)
+def numbered(docs: DataFrame) -> DataFrame:
+    """(row, doc): every row of ``docs`` as a struct, with a number of its own.
+
+    Written once, because numbers given while reading depend on how the files are
+    split, and that can change when an executor is lost. Inside the struct, columns
+    of ``docs`` can't clash with those that an operator adds.
+    """
+    return materialize(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")))
+
+
+def without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The documents of ``rows`` (see :func:`numbered`) whose ``row`` is not in ``dropped``."""
+    return rows.join(dropped.select("row"), "row", "left_anti").select("doc.*")
 
 
 def held_out(id_column: str = "doc_id") -> Column:

@@ -17,7 +17,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from brandpulse.llm.common import bucket_of, grouped, read, without
+from brandpulse.llm.common import bucket_of, grouped, numbered, read, without
 from brandpulse.sources.storage import materialize
 
 
@@ -67,8 +67,8 @@ def exact_copies(
 
 def one_of_each(docs: DataFrame) -> DataFrame:
     """``docs`` with one row for each different text."""
-    numbered = docs.withColumn("_row", F.monotonically_increasing_id())
-    return without(numbered, exact_copies(numbered, "_row").where("not kept"), "_row")
+    rows = numbered(docs)
+    return without(rows, exact_copies(rows.select("row", "doc.text"), "row").where("not kept"))
 
 
 def documents_by_copy(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from brandpulse.llm.common import WORD, read, spread_join
+from brandpulse.llm.common import WORD, numbered, read, spread_join
 from brandpulse.sources.storage import materialize
 
 BUDGET = 1.5
@@ -92,11 +92,11 @@ def taken_words(docs: DataFrame) -> DataFrame:
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
     """The rows of ``docs``, each as often as the mix takes it."""
-    numbered = docs.withColumn("_row", F.monotonically_increasing_id())
-    _, plan = mix(numbered, "_row")
-    rows = spread_join(numbered, plan.select("source", "rate", "seed"), ["source"], F.col("_row"))
-    rows = rows.withColumn("_times", copies(F.col("rate"), F.col("_row"), F.col("seed")).cast("int")).where("_times > 0")
-    return rows.withColumn("_time", F.explode(F.sequence(F.lit(1), "_times"))).select(*docs.columns)
+    rows = numbered(docs)
+    _, plan = mix(rows.select("row", "doc.source", "doc.text"), "row")
+    rows = spread_join(rows.withColumn("source", F.col("doc.source")), plan.select("source", "rate", "seed"), ["source"], F.col("row"))
+    rows = rows.withColumn("times", copies(F.col("rate"), F.col("row"), F.col("seed")).cast("int")).where("times > 0")
+    return rows.select("doc", F.explode(F.sequence(F.lit(1), "times"))).select("doc.*")
 
 
 def documents_mixed(spark: SparkSession, folder: str) -> DataFrame:

@@ -28,7 +28,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brandpulse.llm.common import bucket_of, grouped, ragged, read, slices, spread_join, without
+from brandpulse.llm.common import bucket_of, grouped, numbered, ragged, read, slices, spread_join, without
 from brandpulse.llm.components import components
 from brandpulse.sources.storage import materialize
 
@@ -246,8 +246,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     doc_id, and one of its documents is kept. A row with a null or repeated doc_id
     is a document like any other.
     """
-    numbered = docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row"))
-    groups = near_groups(numbered).join(numbered.select("row", "doc_id"), "row")
+    texts = numbered(docs.select("doc_id", "text")).select("row", "doc.*")
+    groups = near_groups(texts).join(texts.select("row", "doc_id"), "row")
     rows = groups.select(F.col("doc_id").alias("id"), "group", "links", "row", bucket_of(F.col("row")).alias("bucket"))
     return grouped(rows, ["group"]).select(
         F.col("id").alias("doc_id"), F.col("keep_id").alias("class_id"), F.col("group_size").alias("class_size"),
@@ -257,8 +257,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 def one_of_each_group(docs: DataFrame) -> DataFrame:
     """``docs`` with one row of each group of near-duplicates."""
-    numbered = docs.withColumn("row", F.monotonically_increasing_id())
-    return without(numbered, near_groups(numbered.select("row", "text")).where("row <> group"), "row")
+    rows = numbered(docs)
+    return without(rows, near_groups(rows.select("row", "doc.text")).where("row <> group"))
 
 
 def documents_by_class(spark: SparkSession, folder: str) -> DataFrame:

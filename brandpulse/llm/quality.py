@@ -18,7 +18,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brandpulse.llm.common import held_out, labelled_sample, read, spread_join, without, words_of
+from brandpulse.llm.common import held_out, labelled_sample, numbered, read, spread_join, without, words_of
 from brandpulse.sources.storage import materialize
 
 # Labelled texts to learn from, at most.
@@ -113,9 +113,10 @@ def score_quality(docs: DataFrame, labels: DataFrame, site: str, section: str, i
 
 def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` without those the quality score rejects."""
-    numbered = docs.withColumn("_row", F.monotonically_increasing_id())
-    scored = score_quality(numbered, labels, "source", "lang", "_row", training=docs)
-    return without(numbered, scored.where("not kept"), "_row")
+    rows = numbered(docs)
+    texts = rows.select("row", "doc.text", "doc.source", "doc.lang")
+    scored = score_quality(texts, labels, "source", "lang", "row", training=docs)
+    return without(rows, scored.where("not kept"))
 
 
 def documents_by_quality(spark: SparkSession, folder: str) -> DataFrame:
