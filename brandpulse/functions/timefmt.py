@@ -52,10 +52,22 @@ class Period:
         """Midnight at the start of the first day."""
         return local_time(dt.datetime.combine(self.start, dt.time()))
 
+    def ends_at(self) -> Column:
+        """Midnight after the last day."""
+        return local_time(dt.datetime.combine(self.end + dt.timedelta(days=1), dt.time()))
+
+    def months(self) -> list["Period"]:
+        """The period cut at the ends of months."""
+        parts, start = [], self.start
+        while start <= self.end:
+            following = (start.replace(day=1) + dt.timedelta(days=32)).replace(day=1)
+            parts.append(Period(start, min(self.end, following - dt.timedelta(days=1))))
+            start = following
+        return parts
+
     def contains_ts(self, ts: Column) -> Column:
         """True for timestamps from the first day's midnight up to the last day's end."""
-        hi = dt.datetime.combine(self.end + dt.timedelta(days=1), dt.time())
-        return (ts >= self.starts_at()) & (ts < local_time(hi))
+        return (ts >= self.starts_at()) & (ts < self.ends_at())
 
     def compact(self) -> tuple[str, str]:
         """Start and end as ``yyyyMMdd`` strings, as used in report file names."""

@@ -32,6 +32,7 @@ from brandpulse.operators.segments import (
     keep_depth,
     report_sessions,
 )
+from brandpulse.plans import audits
 from brandpulse.plans.metrics import monthly_overview
 from brandpulse.plans.reports import REPORTS, Traffic, ad_rows, report_rows, run_report
 from brandpulse.sources.sinks import read_csv
@@ -446,6 +447,43 @@ def feed_by_label(spark: SparkSession, root: str) -> DataFrame:
     return whole.join(labels, "view_id").withColumn("Brand", F.col("label")).drop("view_id", "label")
 
 
+# Judging the numbers --------------------------------------------------------
+
+
+def report_social_ads(spark: SparkSession, root: str) -> DataFrame:
+    """The ad placement report for social media only."""
+    return _named_report(spark, root, "social_ads")
+
+
+def placement_performance(spark: SparkSession, root: str) -> DataFrame:
+    """What was delivered for each placement beside the visits and completions it brought."""
+    t = Tables(spark, root)
+    s = report_sessions(_period_hits(t), t.brands(), REPORT_PERIOD, TIMEOUT_MINUTES, dimensions=("ad_content",))
+    ads = ad_rows(t.ad_events(), t.brands(), REPORT_PERIOD)
+    return audits.placement_performance(ads, s, exports.read_placements(t.placement_exports()))
+
+
+def kpi_attribution(spark: SparkSession, root: str) -> DataFrame:
+    """Goal completions credited to the medium that last brought the user."""
+    t = Tables(spark, root)
+    return audits.credit_completions(t.hits(), t.brands(), REPORT_PERIOD, TIMEOUT_MINUTES)
+
+
+def lookup_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Traffic that the campaign, placement and channel lookups miss."""
+    t = Tables(spark, root)
+    names = ("campaign", "medium", "source", "ad_content")
+    s = report_sessions(_period_hits(t), t.brands(), REPORT_PERIOD, TIMEOUT_MINUTES, dimensions=names)
+    placements = exports.read_placements(t.placement_exports())
+    return audits.lookup_gaps(s, t.campaigns(), placements, t.channel_rules(), t.placement_rules())
+
+
+def report_restatement(spark: SparkSession, root: str) -> DataFrame:
+    """How far each month has moved through hits that arrived after it closed."""
+    t = Tables(spark, root)
+    return audits.restated_months(t.hits(), t.brands(), REPORT_PERIOD, TIMEOUT_MINUTES)
+
+
 # Approximate users ----------------------------------------------------------
 
 

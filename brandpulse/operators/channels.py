@@ -5,7 +5,7 @@ source, campaign and ad content, with ``sessions`` and ``uvs``). The steps:
 
 1. ``attach_placement``: the ad content is a placement id; add its name.
 2. ``normalize_medium``: lower-case medium and source; ``medium_map`` rules
-   rename mediums.
+   rename mediums (the last rule for a medium counts).
 3. ``override_by_source``: ``source_exact`` / ``source_contains`` rules set
    the medium from the source; when several match, the last rule wins.
 4. ``classify_placement``: per-brand keywords found in the placement name
@@ -56,7 +56,7 @@ def normalize_medium(rows: DataFrame, rules: DataFrame) -> DataFrame:
     mapping = (
         rules.where(F.col("rule_kind") == "medium_map")
         .groupBy(F.col("match_value").alias("medium_key"))
-        .agg(F.min_by("target", "rule_id").alias("medium_target"))
+        .agg(F.max_by("target", "rule_id").alias("medium_target"))
     )
     lowered = rows.withColumns(
         {"medium_lower": F.lower("medium"), "source_clean": F.lower("source")}

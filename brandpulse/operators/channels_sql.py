@@ -43,7 +43,7 @@ med as (
 placements as ({READ_PLACEMENTS_SQL}),
 p1 as (select m.*, pl.placement from med m left join placements pl on pl.placement_id = m.ad_content),
 mm as (
-  select match_value, arg_min(target, rule_id) as target from channel_rules
+  select match_value, arg_max(target, rule_id) as target from channel_rules
   where rule_kind = 'medium_map' group by match_value
 ),
 p2 as (
@@ -155,3 +155,16 @@ ROUND_SHARE_SQL = _branded(
     " donor_medium, medium as recipient_medium, session_share::bigint as session_share,"
     " uv_share::bigint as uv_share from sh"
 )
+LOOKUP_GAPS_SQL = f"""{_CHANNEL_CTES},
+g as (
+  select view_id, 'campaign' as kind, lower(campaign) as value, sessions from c join brands b using (view_id)
+  where b.use_indication and lower(campaign) <> '(not set)'
+    and lower(campaign) not in (select lower(campaign_name) from campaigns)
+  union all
+  select view_id, 'placement', ad_content, sessions from c
+  where ad_content <> '(not set)' and ad_content not in (select placement_id from placements)
+  union all
+  select view_id, 'medium', medium_final, sessions from c where not allowed
+)
+select view_id, kind, value, sum(sessions)::bigint as sessions from g group by all
+"""

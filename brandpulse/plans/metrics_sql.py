@@ -9,18 +9,26 @@ from brandpulse.operators.sessions import session_attributes_sql
 
 # Session rows of the reporting set: registered views, period
 # 2026-09-01..2026-11-30 by session start, excluded paths dropped.
-_BRAND_HITS = "(select h.*, b.exclude_path from hits h join brands b using (view_id))"
-_EXCLUDED = (
-    ", bool_or(coalesce(contains(lower(page_path), lower(exclude_path)), false)) as excluded"
-)
-REPORT_SESSIONS_SQL = f"""
-with s as ({session_attributes_sql(_BRAND_HITS, _EXCLUDED)})
+def brand_sessions_sql(hits: str = "hits") -> str:
+    """All sessions of registered views, with the flag ``excluded``."""
+    return session_attributes_sql(
+        f"(select h.*, b.exclude_path from {hits} h join brands b using (view_id))",
+        ", bool_or(coalesce(contains(lower(page_path), lower(exclude_path)), false)) as excluded",
+    )
+
+
+def report_sessions_sql(hits: str = "hits") -> str:
+    return f"""
+with s as ({brand_sessions_sql(hits)})
 select s.*, b.brand, b.display_name, b.kpi_goal, b.use_indication
 from s join brands b using (view_id)
 where s.session_date between date '2026-09-01' and date '2026-11-30' and not s.excluded
 """
 
 
+REPORT_SESSIONS_SQL = report_sessions_sql()
+
+
 def _monthly(select: str) -> str:
     return (
         f"with r as ({REPORT_SESSIONS_SQL}) "

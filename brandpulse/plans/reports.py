@@ -14,7 +14,7 @@ to their hits would multiply session metrics.
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -119,6 +119,11 @@ def referral_landing_filter() -> Column:
     )
 
 
+def social_filter() -> Column:
+    """Medium contains ``social``, ignoring case."""
+    return contains_text(F.col("medium"), "social")
+
+
 CORE = ("sessions", "users", "bounces", "pageviews")
 PARTNER_COLUMNS = (
     "brand", "day", "start_date", "end_date", "campaign", "ad_content", "device", "keyword",
@@ -211,6 +216,7 @@ REPORTS: dict[str, ReportSpec] = {
         columns=("brand", "site_placement", "clicks", "impressions"),
     ),
 }
+REPORTS["social_ads"] = replace(REPORTS["ad_placements"], name="social_ads", session_filter=social_filter)
 
 
 class Traffic:
