@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from brandpulse.llm.common import WORD, numbered, read, spread_join
+from brandpulse.llm.common import WORD, read, spread_join
 from brandpulse.sources.storage import materialize
 
 BUDGET = 1.5
@@ -91,8 +91,11 @@ def taken_words(docs: DataFrame) -> DataFrame:
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs``, each as often as the mix takes it."""
-    rows = numbered(docs)
+    """The rows of ``docs``, each as often as the mix takes it.
+
+    Draws go by id and text, so that they don't depend on where a row is stored.
+    """
+    rows = docs.select(F.xxhash64("doc_id", "text").alias("row"), F.struct("*").alias("doc"))
     _, plan = mix(rows.select("row", "doc.source", "doc.text"), "row")
     rows = spread_join(rows.withColumn("source", F.col("doc.source")), plan.select("source", "rate", "seed"), ["source"], F.col("row"))
     rows = rows.withColumn("times", copies(F.col("rate"), F.col("row"), F.col("seed")).cast("int")).where("times > 0")

@@ -106,3 +106,9 @@ def test_ablation_by_masks(spark):
     assert masks.where(rules.passes("base")).count() == 2
     got = {r.rule: (r.failed, r.failed_alone) for r in rules.ablation(masks, "prose-1").collect()}
     assert got["too_few_words"] == (4, 1) and got["repeated_passages"] == (1, 0) and got["symbols"] == (3, 1)
+
+
+def test_mixed_documents_do_not_depend_on_row_order(spark):
+    docs = spark.range(300).selectExpr("id doc_id", "concat_ws(' ', 'text', id, repeat('word ', int(id % 7))) text", "concat('s', id % 4) source")
+    got = [sorted(map(tuple, mixing.mixed_documents(d).collect())) for d in (docs, docs.orderBy(F.desc("doc_id")).repartition(5))]
+    assert got[0] == got[1]
