@@ -31,6 +31,7 @@ SAMPLE = 2_000
 PASSES = 3
 SMOOTHING = 0.1
 REMEMBERED = 300_000
+STRIDE = 8  # characters after which running products are rescaled
 BLANK = "▁"
 
 
@@ -75,29 +76,42 @@ class PieceTrie:
         """Log probability of every word under every column of ``chances``."""
         out = np.zeros((len(words), chances.shape[1]))
         for at, codes in _by_length(words):
-            out[at] = np.log(self._forward(codes, chances)[:, -1])
+            total, shift = self._forward(codes, chances)
+            out[at] = np.log(total[:, -1]) + shift[:, -1]
         return out
 
-    def _forward(self, codes: np.ndarray, chances: np.ndarray) -> np.ndarray:
+    def _forward(self, codes: np.ndarray, chances: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Probability of every beginning of the words, as ``total`` and the log of its scale.
+
+        The scale changes every ``STRIDE`` characters, because the probability of a
+        long word is too small for a float. ``shift`` has one entry per stride.
+        """
         total = np.zeros((len(codes), codes.shape[1] + 1, chances.shape[1]))
         total[:, 0] = 1
+        shift = np.zeros((len(codes), codes.shape[1] // STRIDE + 1, chances.shape[1]))
         for start in range(codes.shape[1]):
+            if start and start % STRIDE == 0:
+                reached = total[:, start : start + self.longest + 1]
+                most = reached.max(axis=1, keepdims=True)
+                reached /= most
+                shift[:, start // STRIDE :] += np.log(most)
             for rows, end, piece in self.edges(codes, start):
                 total[rows, end] += total[rows, start] * chances[piece]
-        return total
+        return total, shift
 
     def expected_counts(self, words: list[str], weights: np.ndarray, chances: np.ndarray) -> np.ndarray:
         """How often each piece is used, over all cuts of all words, under one model."""
         counts = np.zeros(self.size)
         for at, codes in _by_length(words):
-            forward = self._forward(codes, chances[:, None])[:, :, 0]
-            after = np.zeros_like(forward)
-            after[:, -1] = weights[at] / forward[:, -1]
+            total, shift = (x[:, :, 0] for x in self._forward(codes, chances[:, None]))
+            visits = np.zeros_like(total)  # how often a cut is at each place
+            visits[:, -1] = weights[at]
             for start in range(codes.shape[1] - 1, -1, -1):
                 for rows, end, piece in self.edges(codes, start):
-                    use = chances[piece] * after[rows, end]
-                    after[rows, start] += use
-                    counts += np.bincount(piece, forward[rows, start] * use, self.size)
+                    scale = np.exp(shift[rows, start // STRIDE] - shift[rows, end // STRIDE])
+                    use = visits[rows, end] * (total[rows, start] * chances[piece] / total[rows, end] * scale)
+                    visits[rows, start] += use
+                    counts += np.bincount(piece, use, self.size)
         return counts
 
 
@@ -187,12 +201,13 @@ def identify(docs: DataFrame, model: tuple[list[str], PieceTrie, np.ndarray], id
                 places.update(zip(new, range(len(places), len(places) + len(new))))
                 likelihood = np.r_[likelihood, trie.log_likelihood(new, chances)]
                 at = np.fromiter(map(places.__getitem__, words), np.int64, len(words))
-                total = np.r_[np.zeros((1, len(languages))), np.cumsum(likelihood[at], axis=0)]
-                ends = np.cumsum([len(ws) for ws in found])
-                sums = total[ends] - total[np.r_[0, ends[:-1]]]
+                lengths = np.array([len(ws) for ws in found])
+                some = lengths > 0
+                sums = np.zeros((len(found), len(languages)))
+                if some.any():
+                    sums[some] = np.add.reduceat(likelihood[at], (np.cumsum(lengths) - lengths)[some], axis=0)
                 best = sums.argmax(axis=1)
                 score = 1 / np.exp(sums - sums.max(axis=1, keepdims=True)).sum(axis=1)
-                some = np.array([len(ws) > 0 for ws in found])
                 yield pd.DataFrame({
                     id_column: frame[id_column].iloc[start:end],
                     "lang_pred": np.where(some, np.array(languages, object)[best], "und"),
