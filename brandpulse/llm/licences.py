@@ -1,19 +1,19 @@
 """Which licence every file is under.
 
-A file states its licence in a header line, or is a licence text itself. Lines and
-whole texts are compared with notices of common licences by the cosine of their
-TF-IDF vectors. Only words of the notices need weights, which come from how many
-files have them; all other words weigh the same. A file without a licence of its
-own takes that of the nearest directory above it that holds a licence file.
-
-Only lines with a word heavy enough to reach the threshold are compared. Null
-texts count as empty; a file with a null path inherits nothing. Of equally near
-notices, the first by licence name counts.
+A file states its licence in a notice, found by the cosine of TF-IDF vectors. A
+notice is compared with as many words of the file as it has itself, so line breaks
+and words beside it don't matter. Word weights come from the notices, not from the
+table, so a file's licence doesn't depend on the other files.
+
+A file without a licence of its own takes that of the nearest directory above it
+that holds a licence file: a file that is little more than a notice. Null texts count as empty; a file with a null path inherits nothing. Of
+equally near notices, the first in the list counts.
 """
 
 from __future__ import annotations
 
 import math
+import re
 from collections import Counter
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,91 +22,122 @@ from pyspark.sql import functions as F
 from brandpulse.llm.common import once, read, spread_join
 from brandpulse.sources.storage import materialize
 
-# Public short notices by SPDX identifier.
+# Public notices by SPDX identifier.
 NOTICES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
     ("BSD-3-Clause", "Use of this source code is governed by a BSD-style license"),
+    ("BSD-3-Clause", "nor the names of its contributors may be used to endorse or promote products derived from this software"),
+    ("BSD-2-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
     ("CC-BY-4.0", "Licensed under CC BY 4.0"),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
     ("CC0-1.0", "To the extent possible under law, the author has waived all copyright under CC0 1.0 Universal"),
     ("GPL-2.0", "This program is licensed under the GNU General Public License, version 2"),
+    ("GPL-2.0", "under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License"),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3"),
+    ("GPL-3.0", "under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License"),
+    ("LGPL-2.1", "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License"),
     ("LGPL-3.0", "This library is licensed under the GNU Lesser General Public License, version 3"),
+    ("LGPL-3.0", "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License"),
     ("MIT", "Released under the MIT License"),
+    ("MIT", "Licensed under the MIT License"),
+    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
 ]
+NOTICES += [(licence, f"SPDX-License-Identifier: {licence}") for licence in dict(NOTICES)]
 LEAST_COSINE = 0.8
+# Words common in any prose hardly count in notices.
+COMMON = set("a all and any are as be by code for form free from has in is may names nor of or possible products person program public source terms the this to under use used v version with without work".split())
+TERM = r"[a-z]+|[0-9]+(?:\.[0-9]+)*"
 
 
 def terms(text: Column) -> Column:
     """Lower-case runs of letters and digits; dots inside numbers stay."""
-    return F.regexp_extract_all(F.lower(text), F.lit(r"[a-z]+|[0-9]+(?:\.[0-9]+)*"), F.lit(0))
+    return F.regexp_extract_all(F.lower(text), F.lit(TERM), F.lit(0))
 
 
-def notice_weights(files: DataFrame) -> tuple[dict[str, float], float]:
-    """Inverse document frequencies of the notices' words over all files, and the weight of other words."""
-    spark = files.sparkSession
-    notices = spark.createDataFrame(NOTICES, "licence string, notice string").select(terms(F.col("notice")).alias("terms"))
-    known = sorted({t for row in notices.collect() for t in row.terms})
-    has = F.array_intersect(F.split(F.lower("text"), r"[^a-z0-9.]+|\.(?![0-9])"), F.array(*map(F.lit, known)))
-    counts = files.select(F.explode(F.array_append(has, F.lit(""))).alias("term")).groupBy("term").count()
-    found = {r["term"]: r["count"] for r in counts.collect()}  # at most one row per known word
-    total = found.get("", 0) + 1
-    return {t: math.log(1 + total / (found.get(t, 0) + 1)) for t in known}, math.log(1 + total) / 2
+def _weights(texts: list[list[str]]) -> tuple[dict[str, float], float]:
+    """Inverse document frequencies of all words of ``texts``, and the weight of other words."""
+    counts = Counter(t for words in texts for t in set(words))
+    return {t: math.log(1 + len(texts) / n) for t, n in counts.items()}, math.log(1 + len(texts))
 
 
-def _score(found: Column, weights: dict[str, float], other: float, notices: list[tuple[str, Counter]]) -> Column:
-    """The best (cosine, -place, licence) of an array of terms."""
+def _telling(words: list[str], weights: dict[str, float], least: float) -> list[str]:
+    """Words of which any text near a notice has at least one.
 
-    def total(values: dict[str, float], default: float) -> Column:
-        table = F.create_map(*[F.lit(x) for item in values.items() for x in item])
-        return F.aggregate(found, F.lit(0.0), lambda a, t: a + F.coalesce(F.try_element_at(table, t), F.lit(default)))
+    Taken by falling weight until the rest is too light to reach the cosine
+    ``least`` alone.
+    """
+    square = {t: (n * weights[t]) ** 2 for t, n in Counter(words).items()}
+    rest = total = sum(square.values())
+    chosen = []
+    for t in sorted(square, key=lambda t: (-square[t], t)):
+        if rest < least**2 * total:
+            break
+        chosen.append(t)
+        rest -= square[t]
+    return chosen
 
-    norm = F.sqrt(total({t: w**2 for t, w in weights.items()}, other**2))
-    options = []
-    for place, (licence, counts) in enumerate(notices):
-        length = math.sqrt(sum((n * weights[t]) ** 2 for t, n in counts.items()))
-        dot = total({t: n * weights[t] ** 2 / length for t, n in counts.items()}, 0.0)
-        options.append(F.struct(F.coalesce(F.try_divide(dot, norm), F.lit(0.0)).alias("cosine"), F.lit(-place).alias("order"), F.lit(licence).alias("licence")))
-    return F.array_max(F.array(*options))
 
+def _parts(found: Column, places: Column, words: list[str], tells: list[str]) -> Column:
+    """Parts of a file where a notice may stand, as long as the notice, and the whole file last (empty if far longer)."""
 
-def _telling(weights: dict[str, float], notices: list[tuple[str, Counter]], least: float) -> list[str]:
-    """Words of which any text near a notice has at least one.
+    def laid(t: str) -> Column:  # the notice over the text so that the word t matches
+        at = F.filter(places, lambda i: F.get(found, i) == t)
+        return F.transform(at, lambda i: F.slice(found, F.greatest(i - words.index(t), F.lit(0)) + 1, F.lit(len(words))))
 
-    Taken from each notice by falling weight until the rest is too light to
-    reach the cosine ``least`` alone.
-    """
-    chosen = set()
-    for _, counts in notices:
-        square = {t: (n * weights[t]) ** 2 for t, n in counts.items()}
-        rest = total = sum(square.values())
-        for t in sorted(square, key=lambda t: (-square[t], t)):
-            if rest < least**2 * total:
-                break
-            chosen.add(t)
-            rest -= square[t]
-    return sorted(chosen)
+    whole = F.slice(found, F.lit(1), F.when(F.size(found) <= 3 * len(words), F.size(found)).otherwise(0))
+    return F.array_append(F.flatten(F.array(*map(laid, tells))), whole)
+
+
+def _cosine(part: Column, words: list[str], weights: dict[str, float], squares: Column, other: float) -> Column:
+    """Cosine of a notice and an array of terms; ``squares`` maps words to squared weights."""
+    counts = Counter(words)
+    length = math.sqrt(sum((n * weights[t]) ** 2 for t, n in counts.items()))
+    values = F.create_map(*[F.lit(x) for t, n in counts.items() for x in (t, n * weights[t] ** 2 / length)])
+    dot = F.aggregate(part, F.lit(0.0), lambda a, t: a + F.coalesce(F.try_element_at(values, t), F.lit(0.0)))
+
+    def square(t: Column) -> Column:
+        return F.coalesce(F.try_element_at(squares, t), F.lit(other**2)) * F.pow(F.size(F.filter(part, lambda u: u == t)), F.lit(2))
+
+    norm = F.sqrt(F.aggregate(F.array_distinct(part), F.lit(0.0), lambda a, t: a + square(t)))
+    return F.round(F.coalesce(F.try_divide(dot, norm), F.lit(0.0)), 9)
+
+
+def _noticed(text: Column, least: float) -> Column:
+    """The best (cosine, order, licence) of a part of ``text``, ``own``, and of all of it, ``whole``."""
+    notices = [(licence, re.findall(TERM, notice.lower())) for licence, notice in NOTICES]
+    weights, other = _weights([words for _, words in notices])
+    weights |= dict.fromkeys(COMMON, 0.1)
+    telling = [_telling(words, weights, least) for _, words in notices]
+    every = sorted({t for tells in telling for t in tells})
+
+    def scored(found: Column, places: Column, squares: Column) -> Column:
+        def one(order: int, licence: str, words: list[str]) -> Column:
+            return F.transform(
+                _parts(found, places, words, telling[order]),
+                lambda part: F.struct(_cosine(part, words, weights, squares, other).alias("cosine"), F.lit(-order).alias("order"), F.lit(licence).alias("licence")),
+            )
+
+        return F.array(*[one(order, *notice) for order, notice in enumerate(notices)])
+
+    def best(found: Column) -> Column:
+        places = F.filter(F.sequence(F.lit(0), F.size(found) - 1), lambda i: F.get(found, i).isin(every))
+        squares = F.create_map(*[F.lit(x) for t, w in weights.items() for x in (t, w**2)])
+        scores = once(places, lambda places: once(squares, lambda squares: scored(found, places, squares)))
+        return once(scores, lambda s: F.struct(F.array_max(F.flatten(s)).alias("own"), F.array_max(F.transform(s, lambda x: F.element_at(x, -1))).alias("whole")))
+
+    pattern = r"(?i)(?<![a-z])(?:" + "|".join(map(re.escape, every)) + ")(?![a-z])"
+    return F.when(text.rlike(pattern), once(terms(text), best))
 
 
 def scan_licences(files: DataFrame, least: float = LEAST_COSINE) -> DataFrame:
     """Per row of ``files`` (id, path, text): id, path, licence, cosine and inherited_from."""
     files = files.withColumn("text", F.coalesce("text", F.lit("")))
-    weights, other = notice_weights(files)
-    rows = files.sparkSession.createDataFrame(NOTICES, "licence string, notice string").select("licence", terms(F.col("notice"))).collect()
-    notices = [(licence, Counter(words)) for licence, words in rows]
-    telling = r"(?i)(?<![a-z])(?:" + "|".join(t.replace(".", r"\.") for t in _telling(weights, notices, least)) + ")(?![a-z])"
-
-    lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(telling))
-    # The whole text is one more candidate: where it fits, the file is a licence text.
-    best = F.transform(F.array_append(lines, F.col("text")), lambda part: once(terms(part), lambda found: _score(found, weights, other, notices)))
-    stated = F.when(F.col("text").rlike(telling), best)
     scanned = materialize(
-        files.withColumn("best", stated).select(
-            "id", "path", F.regexp_extract("path", r"^(.*)/[^/]*$", 1).alias("directory"),
-            F.array_max("best").alias("own"), F.element_at("best", -1).alias("whole"),
+        files.withColumn("best", _noticed(F.col("text"), least)).select(
+            "id", "path", F.regexp_extract("path", r"^(.*)/[^/]*$", 1).alias("directory"), "best.own", "best.whole"
         )
     )
     above = _inherited(scanned, least)
