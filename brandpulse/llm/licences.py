@@ -1,12 +1,15 @@
 """Which licence every file is under.
 
-A file states its licence in a notice, found by the cosine of TF-IDF vectors. A
-notice is compared with as many words of the file as it has itself, so line breaks
-and words beside it don't matter. Word weights come from the notices, not from the
+A file states its licence in a notice, or is a licence text itself. Both are found
+by the cosine of TF-IDF vectors. A notice is compared with as many words of the
+file as it has itself, so line breaks and words beside it don't matter. Texts that
+disclaim a warranty, as licence texts do, are compared as a whole with the texts
+in ``licence_texts``. Word weights come from those notices and texts, not from the
 table, so a file's licence doesn't depend on the other files.
 
 A file without a licence of its own takes that of the nearest directory above it
-that holds a licence file: a file that is little more than a notice. Null texts count as empty; a file with a null path inherits nothing. Of
+that holds a licence file: a licence text, or a file that is little more than a
+notice. Null texts count as empty; a file with a null path inherits nothing. Of
 equally near notices, the first in the list counts.
 """
 
@@ -15,6 +18,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,6 +50,8 @@ NOTICES = [
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
 ]
 NOTICES += [(licence, f"SPDX-License-Identifier: {licence}") for licence in dict(NOTICES)]
+TEXTS = Path(__file__).parent / "licence_texts"
+DISCLAIMS = r"(?i)warrant"
 LEAST_COSINE = 0.8
 # Words common in any prose hardly count in notices.
 COMMON = set("a all and any are as be by code for form free from has in is may names nor of or possible products person program public source terms the this to under use used v version with without work".split())
@@ -132,13 +138,38 @@ def _noticed(text: Column, least: float) -> Column:
     return F.when(text.rlike(pattern), once(terms(text), best))
 
 
+def licence_texts(files: DataFrame) -> DataFrame:
+    """(key, text_cosine, text_licence) of the texts of ``files`` (key, text) nearest to a licence text.
+
+    Words count by one plus the logarithm of their number, so that the many small
+    words of a long text don't decide.
+    """
+    texts = {p.stem: Counter(re.findall(TERM, p.read_text().lower())) for p in sorted(TEXTS.glob("*.txt"))}
+    weights, other = _weights([list(c) for c in texts.values()])
+    vectors = [{t: (1 + math.log(n)) * weights[t] for t, n in c.items()} for c in texts.values()]
+    lengths = [math.sqrt(sum(x**2 for x in v.values())) for v in vectors]
+    table = [(t, w, [v.get(t, 0.0) / n for v, n in zip(vectors, lengths)]) for t, w in weights.items()]
+    known = files.sparkSession.createDataFrame(table, "term string, weight double, shares array<double>")
+    words = files.distinct().select("key", F.explode(terms(F.col("text"))).alias("term")).groupBy("key", "term").count()
+    value = (1 + F.log("count")) * F.coalesce("weight", F.lit(other))
+    dots = [F.sum(value * F.coalesce(F.get("shares", F.lit(i)), F.lit(0.0))).alias(f"dot_{i}") for i in range(len(texts))]
+    sums = words.join(known, "term", "left").groupBy("key").agg(F.sqrt(F.sum(value**2)).alias("norm"), *dots)
+    best = F.array_max(F.array(*[F.struct(F.round(F.col(f"dot_{i}") / F.col("norm"), 9).alias("cosine"), F.lit(name).alias("licence")) for i, name in enumerate(texts)]))
+    return sums.select("key", best.alias("best")).select("key", F.col("best.cosine").alias("text_cosine"), F.col("best.licence").alias("text_licence"))
+
+
 def scan_licences(files: DataFrame, least: float = LEAST_COSINE) -> DataFrame:
     """Per row of ``files`` (id, path, text): id, path, licence, cosine and inherited_from."""
     files = files.withColumn("text", F.coalesce("text", F.lit("")))
+    key = F.when(F.col("text").rlike(DISCLAIMS), F.sha2("text", 256))
+    read_once = files.withColumn("best", _noticed(F.col("text"), least)).select(
+        "id", "path", F.regexp_extract("path", r"^(.*)/[^/]*$", 1).alias("directory"), "best.own", "best.whole", key.alias("key"),
+    )
+    texts = licence_texts(files.select(key.alias("key"), "text").where("key is not null")).where(F.col("text_cosine") >= least)
+    # A licence text may name other licences, so it counts before any notice in it.
+    text = F.when(F.col("text_cosine").isNotNull(), F.struct(F.col("text_cosine").alias("cosine"), F.lit(1).alias("order"), F.col("text_licence").alias("licence")))
     scanned = materialize(
-        files.withColumn("best", _noticed(F.col("text"), least)).select(
-            "id", "path", F.regexp_extract("path", r"^(.*)/[^/]*$", 1).alias("directory"), "best.own", "best.whole"
-        )
+        spread_join(read_once, texts, ["key"], F.col("id")).select("id", "path", "directory", F.coalesce(text, "own").alias("own"), F.coalesce(text, "whole").alias("whole"))
     )
     above = _inherited(scanned, least)
     own = F.col("own.cosine") >= least
