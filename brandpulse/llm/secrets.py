@@ -1,6 +1,7 @@
 """Secrets in texts, with a random forest that takes out false alarms.
 
-Every word of 12 or more characters with a digit is a candidate. A forest
+Every word of 12 or more characters with a digit is a candidate, and so is any word
+that starts like a known key or is assigned to a password, token, key or secret. A forest
 trained on labelled findings judges it by its length, how its characters
 follow each other, how much of it is made of dictionary words, the path of
 its document and the words beside it. The dictionary is all words that the
@@ -27,6 +28,9 @@ SAMPLE = 20_000  # labelled findings to learn from, at most
 TREES, DEPTH = 30, 6
 SEED = 7
 TELLING = r"(?i)pass|pwd|token|secret|key|auth|credential"
+# The last word is the value of a telling name.
+ASSIGNED = r"(?i)(?:pass|pwd|token|secret|key|credential)[^\s=:]* ?[=:]+ ?[^\s=:]\S*$"
+KEY_START = r"^\W*(?:A[KS]IA[0-9A-Z]{16}|gh[oprsu]_|github_pat_|glpat-|xox[abprs]-|sk[-_]|AIza)"
 TESTING = r"(?i)test|example|sample|mock|fixture"
 
 
@@ -36,9 +40,14 @@ def candidates(docs: DataFrame) -> DataFrame:
     ``place`` counts words from 0; ``before`` holds up to two words.
     """
     rows = docs.select("id", F.coalesce("path", F.lit("")).alias("path"), words_of(F.col("text")).alias("words"))
-    places = F.filter(
-        F.transform("words", lambda w, i: F.when((F.length(w) >= LEAST_LENGTH) & w.rlike("[0-9]"), i)), lambda i: i.isNotNull()
-    )
+
+    def possible(w: Column, i: Column) -> Column:
+        last = F.coalesce(F.get("words", i - 1), F.lit(""))
+        near = F.concat_ws(" ", F.get("words", i - 2), last, w)
+        assigned = (w.rlike("[=:]") | last.rlike("[=:]$")) & near.rlike(ASSIGNED)
+        return ((F.length(w) >= LEAST_LENGTH) & w.rlike("[0-9]")) | w.rlike(KEY_START) | assigned
+
+    places = F.filter(F.transform("words", lambda w, i: F.when(possible(w, i), i)), lambda i: i.isNotNull())
     beside = F.transform(
         places,
         lambda i: F.struct(
