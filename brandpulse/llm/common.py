@@ -102,8 +102,11 @@ def numbered(docs: DataFrame) -> DataFrame:
 
 
 def without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The documents of ``rows`` (see :func:`numbered`) whose ``row`` is not in ``dropped``."""
-    return rows.join(dropped.select("row"), "row", "left_anti").select("doc.*")
+    """The documents of ``rows`` (see :func:`numbered`) whose ``row`` is not in ``dropped``.
+
+    ``dropped`` is written first: Spark then knows its size and broadcasts a small one.
+    """
+    return rows.join(materialize(dropped.select("row")), "row", "left_anti").select("doc.*")
 
 
 def held_out(id_column: str = "doc_id") -> Column:

@@ -2,8 +2,10 @@
 
 Texts are grouped by a 128-bit content hash. Every row of a group of two or
 more is then compared with the text of the row that stays, so that texts
-that only share a hash are set apart. Only rows of such groups keep their text
-past the first join.
+that only share a hash are set apart. The groups are written first, so that Spark
+knows their size when it joins them to the texts: few groups are broadcast and no
+other text moves. Texts of groups are written once and compared from there.
+Texts of any length are compared whole.
 
 A group may hold a large share of all rows, so each group is dealt over
 buckets by row id: counts are added up per bucket first, and joins go by hash
@@ -17,7 +19,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from brandpulse.llm.common import bucket_of, grouped, numbered, read, without
+from brandpulse.llm.common import bucket_of, grouped, read
 from brandpulse.sources.storage import materialize
 
 
@@ -45,8 +47,8 @@ def exact_copies(
     placed = grouped(materialize(texts.drop("text")), ["hash"])
     alone = placed.where("group_size = 1")
 
-    groups = placed.where("group_size > 1").select("hash", "bucket", "buckets", "keep_id").distinct()
-    members = texts.join(groups, ["hash", "bucket"])
+    groups = materialize(placed.where("group_size > 1").select("hash", "bucket", "buckets", "keep_id").distinct())
+    members = materialize(texts.join(groups, ["hash", "bucket"]))
     stays = members.where(F.col("id").eqNullSafe(F.col("keep_id"))).select(
         "hash", F.col("text").alias("kept_text"), F.explode("buckets").alias("bucket")
     )
@@ -66,9 +68,25 @@ def exact_copies(
 
 
 def one_of_each(docs: DataFrame) -> DataFrame:
-    """``docs`` with one row for each different text."""
-    rows = numbered(docs)
-    return without(rows, exact_copies(rows.select("row", "doc.text"), "row").where("not kept"))
+    """``docs`` with one row for each different text: the one with the largest doc_id.
+
+    Rows are told apart by text and id, so the documents aren't written again. Only
+    where the id that stays repeats with the same text is one of its rows picked.
+    """
+    copied = exact_copies(docs).where("group_size > 1")
+    groups = copied.groupBy("text_sha256", bucket_of(F.col("doc_id")).alias("bucket")).agg(
+        F.max("keep_id").alias("keep_id"), F.count_if(F.col("doc_id").eqNullSafe(F.col("keep_id"))).alias("n_stay")
+    )
+    groups = materialize(groups)
+    rows = docs.select(
+        F.struct("*").alias("doc"), F.sha2(F.coalesce("text", F.lit("")), 256).alias("text_sha256"), bucket_of(F.col("doc_id")).alias("bucket")
+    )
+    placed = rows.join(groups, ["text_sha256", "bucket"], "left")
+    stays = F.col("doc.doc_id").eqNullSafe(F.col("keep_id"))
+    single = placed.where(F.col("n_stay").isNull() | (stays & (F.col("n_stay") == 1))).select("doc")
+    if not groups.where("n_stay > 1").isEmpty():
+        single = single.union(placed.where(stays & (F.col("n_stay") > 1)).groupBy("text_sha256").agg(F.any_value("doc").alias("doc")).select("doc"))
+    return single.select("doc.*")
 
 
 def documents_by_copy(spark: SparkSession, folder: str) -> DataFrame:

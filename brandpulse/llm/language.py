@@ -7,7 +7,10 @@ likeliest. The piece probabilities are learned by expectation maximisation
 over the words of labelled texts.
 
 Words are runs of letters in lower case. Runs over 64 letters are scored in
-parts of 64. A text that is null or has no letter gets ``und`` and score 0.
+parts of 64. A text that is null or has no letter gets ``und`` and score 0; numerals
+such as ½ or ② are no letters. So does every text if there is none to learn from.
+Of equally likely languages the first in code point order counts. Repeated rows get
+equal results.
 """
 
 from __future__ import annotations
@@ -126,6 +129,8 @@ def _by_length(words: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 def words_in(text: str | None) -> list[str]:
     words = LETTERS.findall(text.lower()) if text else []
+    if not all(map(str.isalpha, words)):  # numerals that are not decimal digits
+        words = "".join(c if c.isalpha() else " " for c in " ".join(words)).split()
     if any(len(w) > PART for w in words):
         words = [w[i : i + PART] for w in words for i in range(0, len(w), PART)]
     return words
@@ -149,7 +154,7 @@ def learn(docs: DataFrame, pieces: list[str], sample: int = SAMPLE) -> tuple[lis
     known = docs.where("lang is not null and text is not null")
     sizes = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
     if not sizes:
-        raise ValueError("no text has a language to learn from")
+        return [], PieceTrie(pieces), np.zeros((len(pieces) + 1, 0))
     share = F.element_at(F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, min(1.0, sample / n))]), F.col("lang"))
     drawn = known.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < share * (1 << 30))
 
@@ -193,7 +198,7 @@ def identify(docs: DataFrame, model: tuple[list[str], PieceTrie, np.ndarray], id
         for frame in frames:
             texts = frame["text"].tolist()
             for start, end in slices(texts):
-                found = [words_in(t) for t in texts[start:end]]
+                found = [words_in(t) if languages else [] for t in texts[start:end]]
                 words = [w for ws in found for w in ws]
                 if len(places) > REMEMBERED:
                     places, likelihood = {}, likelihood[:0]
@@ -206,6 +211,9 @@ def identify(docs: DataFrame, model: tuple[list[str], PieceTrie, np.ndarray], id
                 sums = np.zeros((len(found), len(languages)))
                 if some.any():
                     sums[some] = np.add.reduceat(likelihood[at], (np.cumsum(lengths) - lengths)[some], axis=0)
+                if not some.any():
+                    yield pd.DataFrame({id_column: frame[id_column].iloc[start:end], "lang_pred": "und", "score": 0.0})
+                    continue
                 best = sums.argmax(axis=1)
                 score = 1 / np.exp(sums - sums.max(axis=1, keepdims=True)).sum(axis=1)
                 yield pd.DataFrame({

@@ -10,7 +10,8 @@ table, so a file's licence doesn't depend on the other files.
 A file without a licence of its own takes that of the nearest directory above it
 that holds a licence file: a licence text, or a file that is little more than a
 notice. Null texts count as empty; a file with a null path inherits nothing. Of
-equally near notices, the first in the list counts.
+equally near notices, the first in the list counts. Equal files in several rows are
+judged each. Files of any length are read whole. An empty table has no rows.
 """
 
 from __future__ import annotations
@@ -108,7 +109,10 @@ def _cosine(part: Column, words: list[str], weights: dict[str, float], squares:
         return F.coalesce(F.try_element_at(squares, t), F.lit(other**2)) * F.pow(F.size(F.filter(part, lambda u: u == t)), F.lit(2))
 
     norm = F.sqrt(F.aggregate(F.array_distinct(part), F.lit(0.0), lambda a, t: a + square(t)))
-    return F.round(F.coalesce(F.try_divide(dot, norm), F.lit(0.0)), 9)
+    # One word is no notice, however telling: "mit" is also German.
+    telling = F.array(*[F.lit(t) for t in sorted(set(words) - COMMON)])
+    several = F.size(F.array_intersect(part, telling)) > 1
+    return F.when(several, F.round(F.coalesce(F.try_divide(dot, norm), F.lit(0.0)), 9)).otherwise(0.0)
 
 
 def _noticed(text: Column, least: float) -> Column:
@@ -182,11 +186,14 @@ def scan_licences(files: DataFrame, least: float = LEAST_COSINE) -> DataFrame:
 
 
 def _inherited(scanned: DataFrame, least: float) -> DataFrame:
-    """Per directory, ``from``: the nearest directory at or above it with a licence file."""
+    """Per directory, ``from``: the nearest directory at or above it with a licence file.
+
+    The root is above all, whether paths begin with a slash or not.
+    """
     holders = scanned.where(F.col("whole.cosine") >= least).groupBy(F.col("directory").alias("holder")).agg(F.max("whole")["licence"].alias("licence"))
     parts = F.split("directory", "/")
     above = scanned.where("directory is not null").select("directory").distinct().select(
-        "directory", F.explode(F.transform(F.sequence(F.lit(1), F.size(parts)), lambda n: F.array_join(F.slice(parts, F.lit(1), n), "/"))).alias("holder")
+        "directory", F.explode(F.array_distinct(F.transform(F.sequence(F.lit(0), F.size(parts)), lambda n: F.array_join(F.slice(parts, F.lit(1), n), "/")))).alias("holder")
     )
     nearest = F.max(F.struct(F.length("holder").alias("depth"), "holder", "licence")).alias("from")
     return above.join(holders, "holder").groupBy("directory").agg(nearest)

@@ -1,13 +1,16 @@
 """Near-duplicate texts: a Jaccard join of word five-grams.
 
 1. Every text gets MinHash values of its five-word shingles. Texts that agree in
-   all values of a band are candidates; a pair at the threshold is missed about
-   once in 14,000. Texts with the same words in the same order count as one.
+   all values of a band are candidates. Texts with the same words in the same order
+   count as one.
 2. Candidates that hang together form a block. In a block, pairs are compared a
    few MinHash values at a time. A pair is dropped once the posterior probability
    that its similarity reaches the threshold is below a tolerance.
 3. The similarity of the pairs that remain is computed exactly.
 
+A pair right at the threshold is missed about once in 12,000: the bands miss one in
+14,000 and the pruning one in 120,000. More similar pairs are missed less often.
+
 Only link counts and a tree of links leave a block, never all its pairs. Blocks
 that are too large for one task are cut into tiles, and every two tiles meet
 once, so no link is lost.
@@ -35,7 +38,7 @@ from brandpulse.sources.storage import materialize
 THRESHOLD = 0.8
 SHINGLE = 5
 BANDS, ROWS = 24, 5
-TOLERANCE = 1e-4
+TOLERANCE = 1e-6
 STEP = 12  # MinHash values compared at a time
 # A tile's texts weigh at most about this much: characters, and 4,000 more each.
 TILE_WEIGHT = 12_000_000

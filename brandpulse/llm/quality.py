@@ -8,7 +8,8 @@ near the overall rate. A document's score joins the text's evidence with its
 section's rate.
 
 Null texts count as empty; null sites and sections are a site and section of
-their own.
+their own. Repeated rows count as often as they occur. Texts of any length are
+measured whole.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brandpulse.llm.common import held_out, labelled_sample, numbered, read, spread_join, without, words_of
+from brandpulse.llm.common import held_out, labelled_sample, read, spread_join, words_of
 from brandpulse.sources.storage import materialize
 
 # Labelled texts to learn from, at most.
@@ -28,7 +29,8 @@ LEAST_SCORE = 0.5
 
 def text_measures(docs: DataFrame) -> DataFrame:
     """``docs`` without text, with the binned measures that the classifier reads."""
-    rows = docs.withColumn("_text", F.coalesce("text", F.lit(""))).withColumn("_words", words_of(F.col("_text")))
+    kept = [c for c in docs.columns if c != "text"]
+    rows = docs.select(F.struct("*").alias("row"), F.coalesce("text", F.lit("")).alias("_text")).withColumn("_words", words_of(F.col("_text")))
     n = F.greatest(F.size("_words"), F.lit(1))
     different = F.greatest(F.size(F.array_distinct("_words")), F.lit(1))
 
@@ -43,14 +45,15 @@ def text_measures(docs: DataFrame) -> DataFrame:
         "variety": F.floor(20 * F.log(different + 1) / F.log(n + 1)),
         "word_length": F.least(F.floor(F.length("_text") / n), F.lit(30)),
     }
-    kept = [c for c in docs.columns if c != "text"]
-    return rows.select(*kept, F.array(*[F.struct(F.lit(k).alias("measure"), v.cast("int").alias("bin")) for k, v in bins.items()]).alias("bins"))
+    measured = rows.select("row", F.array(*[F.struct(F.lit(k).alias("measure"), v.cast("int").alias("bin")) for k, v in bins.items()]).alias("bins"))
+    return measured.select(*[F.col("row")[c].alias(c) for c in kept], "bins")
 
 
 def learn_evidence(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> tuple[Column, float]:
     """The text's log-odds of good quality as a column of ``bins``, and the overall rate."""
     drawn = F.broadcast(labelled_sample(labels, "quality", sample))  # bounded by ``sample``
-    measured = text_measures(docs.select("doc_id", "text").join(drawn, "doc_id").select("text", "label"))
+    # Written first, so that only these texts are measured.
+    measured = text_measures(materialize(docs.select("doc_id", "text").join(drawn, "doc_id").select("text", "label")))
     counts = measured.select("label", F.inline("bins")).groupBy("measure", "bin").agg(
         F.sum("label").alias("good"), F.sum(1 - F.col("label")).alias("bad")
     )
@@ -89,15 +92,8 @@ def _strength(groups: DataFrame, rate: str) -> float:
     return max(1.0, row.variance / max(row.spread - row.by_chance, 1e-6 * row.variance) - 1)
 
 
-def score_quality(docs: DataFrame, labels: DataFrame, site: str, section: str, id_column: str = "doc_id", training: DataFrame | None = None) -> DataFrame:
-    """Per row of ``docs``: id, evidence, site_rate, section_rate, score and kept.
-
-    ``training`` holds the labelled texts; ``docs`` if not given. Without any
-    labelled text, all scores are one half and every document is kept.
-    """
-    evidence, overall = learn_evidence(docs if training is None else training, labels)
-    parts = docs.select(F.col(id_column).alias("id"), F.col(site).alias("site"), F.col(section).alias("section"), "text")
-    texts = materialize(text_measures(parts).select("id", "site", "section", evidence.alias("evidence")))
+def group_rates(texts: DataFrame, overall: float) -> DataFrame:
+    """(site, section, site_rate, section_rate) from rows of (site, section, evidence)."""
     chance = _chance(F.col("evidence") + math.log(overall / (1 - overall)))
     sections = materialize(texts.groupBy("site", "section").agg(F.count("*").alias("n"), F.sum(chance).alias("good")))
     sites = sections.groupBy("site").agg(F.sum("n").alias("n"), F.sum("good").alias("good")).withColumn("overall", F.lit(overall))
@@ -105,18 +101,29 @@ def score_quality(docs: DataFrame, labels: DataFrame, site: str, section: str, i
     sites = sites.select(F.col("site").alias("of"), ((F.col("good") + k * F.col("overall")) / (F.col("n") + k)).alias("site_rate"))
     below = materialize(sections.join(sites, F.col("site").eqNullSafe(F.col("of"))).drop("of"))
     k = _strength(below, "site_rate")
-    rates = materialize(below.select("site", "section", "site_rate", ((F.col("good") + k * F.col("site_rate")) / (F.col("n") + k)).alias("section_rate")))
-    scored = spread_join(texts, rates, ["site", "section"], F.col("id"))
+    return materialize(below.select("site", "section", "site_rate", ((F.col("good") + k * F.col("site_rate")) / (F.col("n") + k)).alias("section_rate")))
+
+
+def score_quality(docs: DataFrame, labels: DataFrame, site: str, section: str, carry: str = "doc_id") -> DataFrame:
+    """Per row of ``docs``: the column ``carry``, evidence, site_rate, section_rate, score and kept.
+
+    Learns from the texts of ``docs`` that have labels. Without any, all scores are
+    one half and every document is kept. Texts are measured once for the rates and
+    again for the scores, which costs less than writing and joining all rows.
+    """
+    evidence, overall = learn_evidence(docs, labels)
+    parts = docs.select(F.col(carry).alias("carried"), F.col(site).alias("site"), F.col(section).alias("section"), "text")
+    texts = text_measures(parts).select("carried", "site", "section", evidence.alias("evidence"))
+    rates = group_rates(texts.drop("carried"), overall)
     score = _chance(F.col("evidence") + _logit(F.col("section_rate")))
-    return scored.select(F.col("id").alias(id_column), "evidence", "site_rate", "section_rate", score.alias("score"), (F.round(score, 9) >= LEAST_SCORE).alias("kept"))
+    scored = spread_join(texts, rates, ["site", "section"], F.col("carried"))
+    return scored.select(F.col("carried").alias(carry), "evidence", "site_rate", "section_rate", score.alias("score"), (F.round(score, 9) >= LEAST_SCORE).alias("kept"))
 
 
 def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` without those the quality score rejects."""
-    rows = numbered(docs)
-    texts = rows.select("row", "doc.text", "doc.source", "doc.lang")
-    scored = score_quality(texts, labels, "source", "lang", "row", training=docs)
-    return without(rows, scored.where("not kept"))
+    rows = docs.select(F.struct("*").alias("doc"), "doc_id", "source", "lang", "text")
+    return score_quality(rows, labels, "source", "lang", "doc").where("kept").select("doc.*")
 
 
 def documents_by_quality(spark: SparkSession, folder: str) -> DataFrame:

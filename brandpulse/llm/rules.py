@@ -5,7 +5,8 @@ the mask is stored with the measurements. A policy is a set of rules under a
 version name: applying another policy, or asking what each rule does, needs
 only the masks, not the texts.
 
-All words of whole texts are counted. A null or empty text has no words.
+All words of whole texts are counted. A null or empty text has no words. Repeated
+rows are measured each. Further columns stay, but for those named like a result.
 """
 
 from __future__ import annotations
@@ -63,8 +64,7 @@ def repeated_words(words: Column) -> Column:
 
 def measure(docs: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` without its text, with the counts that the rules read."""
-    whole = F.coalesce(F.col(text), F.lit(""))
-    rows = docs.withColumn("_text", whole).withColumn("_words", words_of(F.col("_text")))
+    rows = docs.select(F.struct("*").alias("row"), F.coalesce(F.col(text), F.lit("")).alias("_text")).withColumn("_words", words_of(F.col("_text")))
     lines = F.filter(F.split("_text", "\n"), lambda line: F.length(F.regexp_replace(line, SPACE, "")) > 0)
     rows = rows.withColumn("_lines", lines)
     counts = {
@@ -76,8 +76,8 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
         "n_lines": F.size("_lines"),
         "n_capitals": F.regexp_count("_text", F.lit(r"\p{Lu}")),
     }
-    kept = [c for c in docs.columns if c != text and c not in counts]
-    return rows.select(*kept, *[c.cast("long").alias(name) for name, c in counts.items()])
+    kept = [F.col("row")[c].alias(c) for c in docs.columns if c != text and c not in counts]
+    return rows.select("row", *[c.cast("long").alias(name) for name, c in counts.items()]).select(*kept, *counts)
 
 
 def ledger(docs: DataFrame, text: str = "text") -> DataFrame:

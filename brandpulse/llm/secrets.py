@@ -7,8 +7,9 @@ follow each other, how much of it is made of dictionary words, the path of
 its document and the words beside it. The dictionary is all words that the
 documents use often.
 
-Null texts have no candidate; a null path counts as empty. A text repeated in
-several rows has its findings in each.
+Null and empty texts have no candidate, and an empty table has no row; a null path
+counts as empty. A text repeated in several rows has its findings in each. A score of
+exactly one half counts as a secret. Texts of any length are scanned whole.
 """
 
 from __future__ import annotations
@@ -23,7 +24,8 @@ from brandpulse.llm.common import words_of
 from brandpulse.sources.storage import materialize
 
 LEAST_LENGTH = 12
-DICTIONARY_USES = 20  # a word used this often is in the dictionary
+DICTIONARY_SHARE = 1 / 2_000  # a word that this share of texts uses is in the dictionary
+DICTIONARY_TEXTS = 5  # and at least so many
 SAMPLE = 20_000  # labelled findings to learn from, at most
 TREES, DEPTH = 30, 6
 SEED = 7
@@ -61,9 +63,10 @@ def candidates(docs: DataFrame) -> DataFrame:
 
 
 def dictionary(docs: DataFrame) -> DataFrame:
-    """Lower-case words of three or more letters that all texts together use often."""
-    words = docs.select(F.explode(words_of(F.lower("text"))).alias("word")).where(F.col("word").rlike(r"^\p{L}{3,}$"))
-    return words.groupBy("word").count().where(F.col("count") >= DICTIONARY_USES).select("word")
+    """Lower-case words of three or more letters that a fair share of texts use."""
+    least = max(DICTIONARY_TEXTS, DICTIONARY_SHARE * docs.count())
+    words = docs.select(F.explode(F.array_distinct(words_of(F.lower("text")))).alias("word")).where(F.col("word").rlike(r"^\p{L}{3,}$"))
+    return words.groupBy("word").count().where(F.col("count") >= least).select("word")
 
 
 def _share(pattern: str) -> Column:
@@ -104,17 +107,16 @@ def scan_secrets(docs: DataFrame, labelled: DataFrame) -> DataFrame:
 
     ``labelled`` has id, place and label (1: a secret) of known findings in
     ``docs``. At most ``SAMPLE`` of them, drawn by hash, train the forest. If all
-    have one label, that label is everyone's score.
+    have one label, that label is everyone's score. Without any there is no forest to
+    take out false alarms, and every candidate counts as a secret.
     """
     found = materialize(with_features(materialize(candidates(docs)), dictionary(docs)))
     known = labelled.where("label is not null").select("id", "place", F.col("label").cast("double").alias("label"))
     training = found.join(known, ["id", "place"]).select("label", "features", "finding", "id", "place")
     training = materialize(training.orderBy(F.xxhash64("id", "place"), "id", "place").limit(SAMPLE))
     labels = [r.label for r in training.select("label").distinct().collect()]
-    if not labels:
-        raise ValueError("no labelled finding to learn from")
-    if len(labels) == 1:
-        scored = found.withColumn("score", F.lit(labels[0]))
+    if len(labels) < 2:
+        scored = found.withColumn("score", F.lit(labels[0] if labels else 1.0))
     else:
         forest = RandomForestClassifier(numTrees=TREES, maxDepth=DEPTH, seed=SEED).fit(training)
         scored = forest.transform(found).withColumn("score", F.get(vector_to_array("probability"), F.lit(1)))

@@ -8,7 +8,8 @@ of the same length would hold such a segment by chance follows from
 extreme-value statistics, and gives the text's score.
 
 Words are runs of letters and digits in lower case. A text without any
-toxic word gets the share of toxic texts as its score.
+toxic word, such as a null or empty one, gets the share of toxic texts as its
+score. Repeated rows get equal scores. Texts of any length are scanned whole.
 """
 
 from __future__ import annotations
@@ -27,8 +28,6 @@ from brandpulse.llm.common import held_out, labelled_sample, read
 TOKEN = re.compile(r"\w+")
 # Labelled texts to learn from, at most.
 SAMPLE = 20_000
-# Words in the lexicon, at most; the most telling ones.
-LEXICON = 10_000
 PRIOR_WORDS = 1_000.0  # weight of the prior that follows the overall counts, in words
 PRIOR_EACH = 0.5  # and of the even prior, for each word
 TELLING = 3.0  # least log-odds in standard errors
@@ -70,7 +69,8 @@ def learn(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> ToxicityM
     )
     telling = scored.where(F.col("score") > TELLING * F.col("error")).orderBy((F.col("error") / F.col("score")), "word")
     # A word scores what its log-odds are at least likely to be.
-    rows = [(r.word, r.chance, r.score - r.error) for r in telling.limit(LEXICON).collect()]
+    # The sample bounds how many there are.
+    rows = [(r.word, r.chance, r.score - r.error) for r in telling.collect()]
     return ToxicityModel({word: score for word, _, score in rows}, _decay([(chance, score) for _, chance, score in rows]), share)
 
 
@@ -135,7 +135,7 @@ def score_documents(docs: DataFrame, model: ToxicityModel, id_column: str = "doc
     Passages are the significant segments as first word, last word (counted from
     0) and sum of log-odds.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)  # at most LEXICON words
+    shared = docs.sparkSession.sparkContext.broadcast(model)  # words of the labelled sample
 
     def score(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:

@@ -35,6 +35,13 @@ def test_copies_of_odd_rows_and_hash_collisions(spark, hashed):
     }
 
 
+def test_rules_leave_other_columns_alone(spark):
+    docs = spark.createDataFrame([("one two\none two\n", "a", "b", "c", "d"), (None, "a", "b", "c", "d")], "text string, _text string, _words string, _lines string, row string")
+    got = rules.ledger(docs).select("_text", "_words", "_lines", "row", "n_words", "n_dup_lines").collect()
+    assert sorted(map(tuple, got)) == [("a", "b", "c", "d", 0, 0), ("a", "b", "c", "d", 4, 1)]
+    assert rules.ledger(docs.limit(0)).count() == 0
+
+
 def test_one_of_each_keeps_columns(spark):
     docs = spark.createDataFrame(ROWS, SCHEMA)
     left = copies.one_of_each(docs)
