@@ -13,8 +13,11 @@ import os
 import re
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -43,7 +46,36 @@ def run_dir(spark: SparkSession, *parts: str) -> str:
     return os.path.join(shared_root(spark), "brandpulse", "runs", uuid.uuid4().hex, *parts)
 
 
-def materialize(df):
+_job_folder: ContextVar[str | None] = ContextVar("job_folder", default=None)
+
+
+@contextmanager
+def job_tables(spark: SparkSession) -> Iterator[None]:
+    """Tables that :func:`materialize` writes inside the block are removed at its end.
+
+    So nothing that still reads them may leave the block. Other jobs' tables, running
+    or finished, are never touched.
+    """
+    folder = run_dir(spark)
+    outer = _job_folder.set(folder)
+    try:
+        yield
+    finally:
+        _job_folder.reset(outer)
+        path, files = _file_system(spark, folder)
+        files.delete(path, True)
+
+
+def finished(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """The rows of ``build()`` as a table; what it materialized on the way is removed."""
+    target = run_dir(spark, "result")
+    with job_tables(spark):
+        df = build()
+        df.write.parquet(target)
+    return spark.read.schema(df.schema).parquet(target)
+
+
+def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
 
     Used for small intermediate results that several branches of a plan
@@ -54,7 +86,7 @@ def materialize(df):
     columnar storage with statistics, and it survives executor loss.
     """
     spark = df.sparkSession
-    folder = run_dir(spark, "materialized")
+    folder = os.path.join(_job_folder.get() or run_dir(spark), uuid.uuid4().hex)
     df.write.parquet(folder)
     return spark.read.schema(df.schema).parquet(folder)
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from brandpulse.llm import copies, mixing, near, pieces, quality
 from brandpulse.llm.common import read
-from brandpulse.sources.storage import materialize
+from brandpulse.sources.storage import finished
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -47,8 +47,8 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """All stages over the folder's documents."""
+    """All stages over the folder's documents; each writes its output and removes its other tables."""
     docs = read(spark, folder, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, folder))
+        docs = finished(spark, lambda: stage(spark, docs, folder))
     return docs
