@@ -2,9 +2,9 @@
 
 Texts are grouped by a 128-bit content hash. Every row of a group of two or
 more is then compared with the text of the row that stays, so that texts
-that only share a hash are set apart. The groups are written first, so that Spark
-knows their size when it joins them to the texts: few groups are broadcast and no
-other text moves. Texts of groups are written once and compared from there.
+that only share a hash are set apart. Texts of groups are written once and
+compared from there. How many groups there are depends on the data, so they are
+hashed within their partition and never broadcast.
 Texts of any length are compared whole.
 
 A group may hold a large share of all rows, so each group is dealt over
@@ -47,8 +47,8 @@ def exact_copies(
     placed = grouped(materialize(texts.drop("text")), ["hash"])
     alone = placed.where("group_size = 1")
 
-    groups = materialize(placed.where("group_size > 1").select("hash", "bucket", "buckets", "keep_id").distinct())
-    members = materialize(texts.join(groups, ["hash", "bucket"]))
+    groups = placed.where("group_size > 1").select("hash", "bucket", "buckets", "keep_id").distinct()
+    members = materialize(texts.join(groups.hint("shuffle_hash"), ["hash", "bucket"]))
     stays = members.where(F.col("id").eqNullSafe(F.col("keep_id"))).select(
         "hash", F.col("text").alias("kept_text"), F.explode("buckets").alias("bucket")
     )
@@ -81,7 +81,7 @@ def one_of_each(docs: DataFrame) -> DataFrame:
     rows = docs.select(
         F.struct("*").alias("doc"), F.sha2(F.coalesce("text", F.lit("")), 256).alias("text_sha256"), bucket_of(F.col("doc_id")).alias("bucket")
     )
-    placed = rows.join(groups, ["text_sha256", "bucket"], "left")
+    placed = rows.join(groups.hint("shuffle_hash"), ["text_sha256", "bucket"], "left")
     stays = F.col("doc.doc_id").eqNullSafe(F.col("keep_id"))
     single = placed.where(F.col("n_stay").isNull() | (stays & (F.col("n_stay") == 1))).select("doc")
     if not groups.where("n_stay > 1").isEmpty():
