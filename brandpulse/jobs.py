@@ -21,8 +21,10 @@ from brandpulse.functions.text import all_of, any_of, clean_url as clean_url_exp
 from brandpulse.functions.timefmt import Period, month_bucket
 from brandpulse.operators import brands as brand_ops
 from brandpulse.operators import channels
+from brandpulse.operators import crawlers
 from brandpulse.operators import pages
 from brandpulse.operators import sessions as sess
+from brandpulse.operators import spelling
 from brandpulse.operators.segments import (
     EXCLUDED,
     all_brand_sessions,
@@ -32,7 +34,7 @@ from brandpulse.operators.segments import (
     keep_depth,
     report_sessions,
 )
-from brandpulse.plans import audits
+from brandpulse.plans import audience, audits, journeys, trends
 from brandpulse.plans.metrics import monthly_overview
 from brandpulse.plans.reports import REPORTS, Traffic, ad_rows, report_rows, run_report
 from brandpulse.sources.sinks import read_csv
@@ -484,6 +486,75 @@ def report_restatement(spark: SparkSession, root: str) -> DataFrame:
     return audits.restated_months(t.hits(), t.brands(), REPORT_PERIOD, TIMEOUT_MINUTES)
 
 
+# Users, journeys and trends --------------------------------------------------
+
+FUNNEL_PAGES = ("/", "/dosing", "/savings")
+
+
+def _sessions(t: Tables, dimensions: tuple[str, ...] = (), history: bool = False) -> DataFrame:
+    """Reporting sessions of the standing period; with ``history``, numbered from users' first session ever."""
+    hits = t.hits() if history else _period_hits(t)
+    return report_sessions(hits, t.brands(), REPORT_PERIOD, TIMEOUT_MINUTES, dimensions=dimensions)
+
+
+def crawler_users(spark: SparkSession, root: str) -> DataFrame:
+    """Every cookie with the probability that no person is behind it."""
+    return crawlers.score_cookies(Tables(spark, root).hits())
+
+
+def repair_mediums(spark: SparkSession, root: str) -> DataFrame:
+    """Sessions by medium as sent and by the medium that was meant."""
+    t = Tables(spark, root)
+    rows = _sessions(t, ("medium",)).groupBy("view_id", F.lower("medium").alias("medium_sent")).agg(F.count("*").alias("sessions"))
+    rows = materialize_rows(rows)
+    meant = spelling.repaired_mediums(rows.select("medium_sent"), spelling.known_labels(t.channel_rules()))
+    return rows.join(meant, "medium_sent").select("view_id", "medium_sent", "medium", "sessions")
+
+
+def audience_overlap(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated users shared by every two mediums of a view."""
+    return audience.audience_overlap(_sessions(Tables(spark, root), ("medium",)))
+
+
+def page_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """How many users get from the home page over dosing and savings to the goal."""
+    t = Tables(spark, root)
+    return journeys.page_funnel(t.hits(), t.brands(), REPORT_PERIOD, FUNNEL_PAGES, TIMEOUT_MINUTES)
+
+
+def delivery_before_visit(spark: SparkSession, root: str) -> DataFrame:
+    """The last delivery of an ad before each visit that it brought."""
+    t = Tables(spark, root)
+    return journeys.delivery_before_visit(_sessions(t, ("ad_content",), history=True), t.ad_events())
+
+
+def channel_removal_effect(spark: SparkSession, root: str) -> DataFrame:
+    """Goal completions that each view would lose without each of its mediums."""
+    return journeys.channel_removal_effect(_sessions(Tables(spark, root), ("medium",)))
+
+
+def retention_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each week's new users that returns in later weeks."""
+    return audience.retention_cohorts(_sessions(Tables(spark, root), history=True), REPORT_PERIOD)
+
+
+def group_overview(spark: SparkSession, root: str) -> DataFrame:
+    """Figures of linked brands and of the whole portfolio, each user counted once."""
+    t = Tables(spark, root)
+    return audience.group_overview(_sessions(t), brand_ops.link_brands(t.brands(), t.brand_links()))
+
+
+def traffic_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    """Days on which a view's traffic breaks its weekly pattern."""
+    t = Tables(spark, root)
+    return trends.traffic_anomalies(_sessions(t), t.brands(), REPORT_PERIOD)
+
+
+def duration_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """The typical and the long visit per view, by day and by month."""
+    return trends.duration_quantiles(_sessions(Tables(spark, root)))
+
+
 # Approximate users ----------------------------------------------------------
 
 
