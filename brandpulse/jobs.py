@@ -32,6 +32,7 @@ from brandpulse.operators.segments import (
     drop_excluded,
     hits_for_period,
     keep_depth,
+    mark_known_users,
     report_sessions,
 )
 from brandpulse.plans import audience, audits, journeys, trends
@@ -49,14 +50,22 @@ MEDIUM_PATTERN = "display"
 SOURCE_TEXT = "search_partner1"
 
 
-def _period_hits(t: Tables, metrics: Sequence[str] = ()) -> DataFrame:
-    """Hits for reports over the standing period: all only where users' first sessions count."""
-    return t.hits() if "new_users" in metrics else hits_for_period(t.hits(), REPORT_PERIOD, TIMEOUT_MINUTES)
+def _period_hits(t: Tables) -> DataFrame:
+    """Hits for reports over the standing period."""
+    return hits_for_period(t.hits(), REPORT_PERIOD, TIMEOUT_MINUTES)
+
+
+def _traffic(t: Tables, metrics: Sequence[str] = (), **options) -> Traffic:
+    """Traffic of the standing period. Only where users' first sessions count is anything before it read."""
+    history = t.hits() if "new_users" in metrics else None
+    return Traffic(_period_hits(t), t.brands(), REPORT_PERIOD, timeout_minutes=TIMEOUT_MINUTES, history=history, **options)
 
 
 def _overview(spark: SparkSession, root: str, metrics: list[str]) -> DataFrame:
     t = Tables(spark, root)
-    s = report_sessions(_period_hits(t, metrics), t.brands(), REPORT_PERIOD, TIMEOUT_MINUTES, dimensions=())
+    s = report_sessions(_period_hits(t), t.brands(), REPORT_PERIOD, TIMEOUT_MINUTES, dimensions=())
+    if "new_users" in metrics:
+        s = mark_known_users(s, t.hits(), REPORT_PERIOD, TIMEOUT_MINUTES)
     return monthly_overview(s, metrics)
 
 
@@ -267,7 +276,7 @@ def match_page_catalog(spark: SparkSession, root: str) -> DataFrame:
 
 def medium_rows(t: Tables, traffic: Traffic | None = None) -> DataFrame:
     """Medium report rows (engine names) with ``uvs``: input of the channel steps."""
-    traffic = traffic or Traffic(_period_hits(t), t.brands(), REPORT_PERIOD, timeout_minutes=TIMEOUT_MINUTES)
+    traffic = traffic or _traffic(t)
     rows = report_rows(traffic, REPORTS["medium"], t.campaigns())
     return rows.withColumnRenamed("users", "uvs")
 
@@ -352,13 +361,13 @@ def redistribution_loss(spark: SparkSession, root: str) -> DataFrame:
 def report_ad_placements(spark: SparkSession, root: str) -> DataFrame:
     """Ad clicks and impressions by site placement per brand over the period."""
     t = Tables(spark, root)
-    traffic = Traffic(_period_hits(t), t.brands(), REPORT_PERIOD, ad_events=t.ad_events())
+    traffic = _traffic(t, ad_events=t.ad_events())
     return run_report(traffic, REPORTS["ad_placements"])
 
 
 def _named_report(spark: SparkSession, root: str, name: str) -> DataFrame:
     t = Tables(spark, root)
-    traffic = Traffic(_period_hits(t, REPORTS[name].metrics), t.brands(), REPORT_PERIOD, ad_events=t.ad_events())
+    traffic = _traffic(t, REPORTS[name].metrics, ad_events=t.ad_events())
     return run_report(traffic, REPORTS[name], t.campaigns())
 
 
@@ -382,7 +391,7 @@ def run_report_job(spark: SparkSession, root: str) -> DataFrame:
         min_depth=2,
     )
     t = Tables(spark, root)
-    traffic = Traffic(t.hits(), t.brands(), REPORT_PERIOD)
+    traffic = _traffic(t, OVERVIEW_METRICS)
     return run_report(traffic, spec, display=False)
 
 
@@ -402,7 +411,7 @@ def report_partner_one(spark: SparkSession, root: str) -> DataFrame:
 
     t = Tables(spark, root)
     metrics = (*REPORTS["partner_one"].metrics, *REPORTS["referral_landing"].metrics)
-    traffic = Traffic(_period_hits(t, metrics), t.brands(), REPORT_PERIOD)
+    traffic = _traffic(t, metrics)
     return append_supplement(run_report(traffic, REPORTS["partner_one"], t.campaigns()), traffic)
 
 
@@ -431,7 +440,7 @@ def website_feed(spark: SparkSession, root: str) -> DataFrame:
     from brandpulse.plans import feed
 
     t = Tables(spark, root)
-    traffic = Traffic(t.hits(), t.brands(), REPORT_PERIOD, materialize=True)
+    traffic = _traffic(t, REPORTS["overview"].metrics, materialize=True)
     return feed.website_feed(
         traffic, t.campaigns(), t.placement_exports(), t.channel_rules(), t.placement_rules(), t.page_catalog()
     ).drop("view_id")
@@ -441,7 +450,7 @@ def feed_by_label(spark: SparkSession, root: str) -> DataFrame:
     """The website feed with linked brands gathered under their group's label; rows are not summed."""
     from brandpulse.plans import feed
 
-    t, traffic = _feed_parts(spark, root)
+    t, traffic = _feed_parts(spark, root, REPORTS["overview"].metrics)
     whole = feed.website_feed(
         traffic, t.campaigns(), t.placement_exports(), t.channel_rules(), t.placement_rules(), t.page_catalog()
     )
@@ -660,7 +669,7 @@ def monthly_export(spark: SparkSession, root: str) -> DataFrame:
     from brandpulse.sources import storage
 
     t = Tables(spark, root)
-    traffic = Traffic(t.hits(), t.brands(), REPORT_PERIOD, materialize=True)
+    traffic = _traffic(t, REPORTS["overview"].metrics, materialize=True)
     return export_reports(spark, traffic, t.campaigns(), storage.dataset_dir(spark, root, "exports"))
 
 
@@ -743,17 +752,16 @@ def report_referral_landing(spark: SparkSession, root: str) -> DataFrame:
     return _named_report(spark, root, "referral_landing")
 
 
-def _feed_parts(spark: SparkSession, root: str):
+def _feed_parts(spark: SparkSession, root: str, metrics: Sequence[str] = ()) -> tuple[Tables, Traffic]:
     t = Tables(spark, root)
-    traffic = Traffic(t.hits(), t.brands(), REPORT_PERIOD, materialize=True)
-    return t, traffic
+    return t, _traffic(t, metrics, materialize=True)
 
 
 def feed_overview(spark: SparkSession, root: str) -> DataFrame:
     """Overview rows of the website feed."""
     from brandpulse.plans import feed
 
-    t, traffic = _feed_parts(spark, root)
+    t, traffic = _feed_parts(spark, root, REPORTS["overview"].metrics)
     return feed.feed_overview(traffic).drop("view_id")
 
 
@@ -779,7 +787,7 @@ def write_feed(spark: SparkSession, root: str) -> DataFrame:
     from brandpulse.plans import feed
     from brandpulse.sources import storage
 
-    t, traffic = _feed_parts(spark, root)
+    t, traffic = _feed_parts(spark, root, REPORTS["overview"].metrics)
     target = storage.dataset_dir(spark, root, "feed")
     whole = feed.website_feed(
         traffic, t.campaigns(), t.placement_exports(), t.channel_rules(), t.placement_rules(), t.page_catalog()

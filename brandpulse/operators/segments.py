@@ -25,6 +25,7 @@ from brandpulse.operators.sessions import (
 
 EXCLUDED = "excluded_path_hit"
 KPI_HIT = "kpi_goal_hit"
+SEEN_BEFORE = "seen_before"
 
 # Brand columns that reports need next to each session.
 BRAND_COLUMNS = ["view_id", "brand", "display_name", "kpi_goal", "exclude_path", "use_indication"]
@@ -53,10 +54,25 @@ def hits_for_period(hits: DataFrame, period: Period, timeout_minutes: int = DEFA
     One timeout before the period is enough: a user with a hit in it is still in
     a session that began earlier, any other starts a new one. The filter reaches
     the scan, so a report does not read the history before its period. Session
-    numbers then count from there, so callers that need a user's first session
-    ever take all hits.
+    numbers then count from there; :func:`mark_known_users` tells whose first session
+    it isn't.
     """
-    return hits.where(F.col("ts") >= period.starts_at() - F.make_dt_interval(mins=F.lit(timeout_minutes)))
+    return hits.where(F.col("ts") >= _reaches_back_to(period, timeout_minutes))
+
+
+def _reaches_back_to(period: Period, timeout_minutes: int) -> Column:
+    return period.starts_at() - F.make_dt_interval(mins=F.lit(timeout_minutes))
+
+
+def mark_known_users(sessions: DataFrame, history: DataFrame, period: Period, timeout_minutes: int = DEFAULT_TIMEOUT_MINUTES) -> DataFrame:
+    """``sessions`` from :func:`hits_for_period` with ``seen_before``: the user had a hit before those.
+
+    So new users are told from the distinct users of the ``history``; its hits are not
+    sessionized, and only three of their columns are read.
+    """
+    earlier = history.where(F.col("ts") < _reaches_back_to(period, timeout_minutes)).select("view_id", "user_id").distinct()
+    marked = sessions.join(earlier.withColumn(SEEN_BEFORE, F.lit(True)), ["view_id", "user_id"], "left")
+    return marked.na.fill(False, [SEEN_BEFORE])
 
 
 def brand_chunks(

@@ -64,16 +64,20 @@ METRIC_TYPES = {
 # Sessions of registered brands carry this flag: some hit completed the
 # brand's KPI goal.
 KPI_FLAG = "kpi_goal_hit"
+SEEN_FLAG = "seen_before"
 
 
 def metric(name: str, columns: list[str] | None = None) -> Column:
     """The aggregate expression of metric ``name``, aliased and typed.
 
     With session rows that carry the per-session KPI flag, ``kpi`` counts
-    the flag instead of searching each session's goal list.
+    the flag instead of searching each session's goal list. Where sessions are
+    numbered from a period's start on, ``seen_before`` marks users who aren't new.
     """
     if name == "kpi" and columns is not None and KPI_FLAG in columns:
         expr = F.count_if(F.col(KPI_FLAG))
+    elif name == "new_users" and columns is not None and SEEN_FLAG in columns:
+        expr = F.count_if((F.col("session_seq") == 1) & ~F.col(SEEN_FLAG))
     else:
         expr = METRICS[name]()
     return expr.cast(METRIC_TYPES.get(name, "long")).alias(name)

@@ -23,7 +23,7 @@ from brandpulse.functions.text import all_of, any_of, contains_text, regex_searc
 from brandpulse.functions.timefmt import Period, month_bucket
 from brandpulse.operators.brands import NO_LOOKUP, attach_indication
 from brandpulse.operators.pages import session_pageviews
-from brandpulse.operators.segments import brand_chunks, drop_excluded, keep_depth, member_chunks
+from brandpulse.operators.segments import brand_chunks, drop_excluded, keep_depth, mark_known_users, member_chunks
 from brandpulse.operators.sessions import DEFAULT_TIMEOUT_MINUTES, NOT_SET, Chunked, _sessions_from_chunks
 from brandpulse.plans.metrics import aggregate
 from brandpulse.sources.storage import materialize as write_back
@@ -225,7 +225,8 @@ class Traffic:
     Holds the chunk summaries, the chunks of reporting sessions (for page
     reports) and the reporting session set of ``period``. Pass
     ``materialize=True`` to cut the lineage with a written table when
-    several reports read the same sessions.
+    several reports read the same sessions. ``hits`` may begin one timeout before
+    the period; reports that count new users then need ``history``, all hits.
     """
 
     def __init__(
@@ -236,7 +237,7 @@ class Traffic:
         ad_events: DataFrame | None = None,
         timeout_minutes: int = DEFAULT_TIMEOUT_MINUTES,
         materialize: bool = False,
-        pages: bool = False,
+        history: DataFrame | None = None,
     ):
         self.hits = hits
         self.brands = brands
@@ -251,6 +252,8 @@ class Traffic:
         labelled = in_period.join(
             brands.select("view_id", "brand", "display_name", "kpi_goal", "use_indication"), "view_id"
         )
+        if history is not None:
+            labelled = mark_known_users(labelled, history, period, timeout_minutes)
         self.sessions = write_back(labelled) if materialize else labelled
         self.members = member_chunks(chunked, period)
 

@@ -44,3 +44,20 @@ def test_overview_invariants(spark, mid_dir):
     )
     assert bad.count() == 0
     assert ov.count() > 0
+
+
+def test_new_users_are_told_from_history(spark):
+    """Hits before the period only say who was there; made-up users on both sides of its start."""
+    import datetime as dt
+
+    from brandpulse.operators.segments import mark_known_users, report_sessions, hits_for_period
+    from brandpulse.plans.metrics import monthly_overview
+    from tests.test_audits import _tables
+
+    start = dt.datetime(2026, 9, 1)
+    minutes = {1: [-9000, 60], 2: [-10, 10, 100], 3: [-10, 500], 4: [5, 900], 5: [-40, -20, 5], 6: [-31, 3], 7: [0]}
+    hits, brands = _tables(spark, [(u, start + dt.timedelta(minutes=m), start, "x", None) for u, ms in minutes.items() for m in ms])
+    part = hits_for_period(hits, jobs.REPORT_PERIOD)
+    got = monthly_overview(mark_known_users(report_sessions(part, brands, jobs.REPORT_PERIOD), hits, jobs.REPORT_PERIOD), ["new_users", "sessions"]).collect()
+    want = monthly_overview(report_sessions(hits, brands, jobs.REPORT_PERIOD), ["new_users", "sessions"]).collect()
+    assert got == want and want[0].new_users == 2
