@@ -35,7 +35,7 @@ from brandpulse.operators.segments import (
     mark_known_users,
     report_sessions,
 )
-from brandpulse.plans import audience, audits, journeys, trends
+from brandpulse.plans import audience, audits, journeys, paths, trends
 from brandpulse.plans.metrics import monthly_overview
 from brandpulse.plans.reports import REPORTS, Traffic, ad_rows, report_rows, run_report
 from brandpulse.sources.sinks import read_csv
@@ -537,6 +537,12 @@ def delivery_before_visit(spark: SparkSession, root: str) -> DataFrame:
     return journeys.delivery_before_visit(_sessions(t, ("ad_content",), history=True), t.ad_events())
 
 
+def common_page_paths(spark: SparkSession, root: str) -> DataFrame:
+    """Page sequences that many of a view's sessions share."""
+    t = Tables(spark, root)
+    return paths.common_page_paths(t.hits(), t.brands(), REPORT_PERIOD, TIMEOUT_MINUTES)
+
+
 def channel_removal_effect(spark: SparkSession, root: str) -> DataFrame:
     """Goal completions that each view would lose without each of its mediums."""
     return journeys.channel_removal_effect(_sessions(Tables(spark, root), ("medium",)))
@@ -673,6 +679,17 @@ def monthly_export(spark: SparkSession, root: str) -> DataFrame:
     return export_reports(spark, traffic, t.campaigns(), storage.dataset_dir(spark, root, "exports"))
 
 
+def publish_month(spark: SparkSession, root: str) -> DataFrame:
+    """Publish October's reports and feed from raw hits if they agree; one row per view with what was compared."""
+    from brandpulse.plans.publication import publish_period
+    from brandpulse.sources import storage
+
+    t = Tables(spark, root)
+    lookups = (t.campaigns(), t.placement_exports(), t.channel_rules(), t.placement_rules(), t.page_catalog())
+    target = storage.dataset_dir(spark, root, "published", "-".join(SCAN_PERIOD.compact()))
+    return publish_period(t.hits(), t.brands(), *lookups, SCAN_PERIOD, target, TIMEOUT_MINUTES)
+
+
 # Channel steps, one query each -----------------------------------------------
 
 _REPORT_KEY = ["view_id", "month", "device", "medium", "source", "campaign", "ad_content"]

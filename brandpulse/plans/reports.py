@@ -324,10 +324,10 @@ def report_rows(traffic: Traffic, spec: ReportSpec, campaigns: DataFrame | None
     return rows.withColumns({"start_date": F.lit(start), "end_date": F.lit(end)})
 
 
-def layout(rows: DataFrame, spec: ReportSpec, display: bool = True) -> DataFrame:
-    """Order (and, with ``display``, rename) a report's columns."""
+def layout(rows: DataFrame, spec: ReportSpec, display: bool = True, keys: Sequence[str] = ()) -> DataFrame:
+    """Order (and, with ``display``, rename) a report's columns, after the ``keys``, which stay as they are."""
     constants = dict(spec.constant_columns)
-    out = []
+    out = [F.col(k) for k in keys]
     for c in spec.columns:
         if c in spec.null_columns:
             expr = F.lit(None).cast(NULL_TYPES[c])

@@ -105,3 +105,23 @@ from v left join a on a.view_id = v.view_id and a.placement_id = v.placement_id
   and ts <= session_start and ts >= session_start - interval 168 hours
 group by all
 """
+
+# Paths of two pages only, each with the sessions that show its second page after its first.
+COMMON_PAGE_PAIRS_SQL = f"""
+with r as ({REPORT_SESSIONS_SQL}),
+n as (select view_id, count(*) as total from r group by all),
+p as (
+  select z.view_id, z.user_id, z.session_seq, h.ts, h.hit_id, {clean_url_sql("h.page_path")} as page
+  from ({SESSIONIZE_SQL}) z join (select distinct on (hit_id) * from hits) h using (hit_id)
+  join r on r.view_id = z.view_id and r.user_id = z.user_id and r.session_seq = z.session_seq
+  where h.hit_type = 'pageview' and h.page_path is not null
+),
+c as (
+  select a.view_id, [a.page, b.page] as path, count(distinct (a.user_id, a.session_seq))::bigint as sessions
+  from p a join p b on a.view_id = b.view_id and a.user_id = b.user_id and a.session_seq = b.session_seq
+                   and (a.ts, a.hit_id) < (b.ts, b.hit_id)
+  group by all
+)
+select view_id, path, sessions, sessions / total as share from c join n using (view_id)
+where sessions >= 10 and sessions / total >= 0.02
+"""
