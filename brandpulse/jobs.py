@@ -600,6 +600,8 @@ def approx_users_by_month(spark: SparkSession, root: str) -> DataFrame:
 # Stored tables --------------------------------------------------------------
 
 LATE_CUTOFF = "2026-11-15 00:00:00"
+VERSION_CUTOFFS = ("2026-10-01 00:00:00", "2026-11-01 00:00:00", None)
+KEPT_VERSIONS = 2
 
 
 def ingest_hits(spark: SparkSession, root: str) -> DataFrame:
@@ -648,27 +650,50 @@ def refresh_sessions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_sessions(spark: SparkSession, root: str) -> DataFrame:
-    """Sessionize the hits table as a stream and return the current session table."""
+    """Sessionize hits as they arrive and return the current session table.
+
+    Hits land month by month, in order of receipt. After each delivery the stream takes
+    up from its checkpoint, and late hits change the sessions stored before.
+    """
     from brandpulse.sources import storage
-    from brandpulse.sources.tables import table_path
     from brandpulse.streaming import sessions as streaming
 
     t = Tables(spark, root)
     base = storage.run_dir(spark, "stream")  # fresh, as the input may have changed since the last run
-    source = streaming.hits_file_stream(spark, streaming.file_glob(table_path(root, "hits")))
-    query = streaming.start_session_stream(
-        spark,
-        source,
-        t.brands(),
-        hit_store=f"{base}/hits",
-        session_table=f"{base}/sessions",
-        checkpoint=f"{base}/checkpoint",
-        timeout_minutes=TIMEOUT_MINUTES,
-    )
-    query.awaitTermination()
+    month = F.trunc("received_at", "month").alias("month")
+    months = sorted(r.month for r in t.hits().select(month).distinct().collect())  # bounded by the calendar
+    for first in months:
+        start, end = (F.add_months(F.lit(first), n).cast("timestamp_ntz") for n in (0, 1))
+        arrived = t.hits().where((F.col("received_at") >= start) & (F.col("received_at") < end))
+        arrived.write.mode("append").parquet(f"{base}/landing")
+        query = streaming.start_session_stream(
+            spark,
+            streaming.hits_file_stream(spark, f"{base}/landing"),
+            t.brands(),
+            hit_store=f"{base}/hits",
+            session_table=f"{base}/sessions",
+            checkpoint=f"{base}/checkpoint",
+            timeout_minutes=TIMEOUT_MINUTES,
+        )
+        query.awaitTermination()
     return streaming.current_sessions(spark, f"{base}/sessions")
 
 
+def remove_old_versions(spark: SparkSession, root: str) -> DataFrame:
+    """Store the session table as of two month ends and now, then keep the newest two; one row per version."""
+    from brandpulse.plans import store
+    from brandpulse.sources import storage
+
+    hits, target = Tables(spark, root).hits(), storage.run_dir(spark, "versions")
+    for until in VERSION_CUTOFFS:
+        known = hits.where(F.col("received_at") < F.lit(until).cast("timestamp_ntz")) if until else hits
+        store.build_sessions(known, target, TIMEOUT_MINUTES)
+    sessions = {n: store.read_sessions(spark, target, n).count() for n in store.list_numbers(spark, target)}
+    store.remove_old_versions(spark, target, KEPT_VERSIONS)
+    kept = store.list_numbers(spark, target)
+    return spark.createDataFrame([(n, count, n in kept) for n, count in sessions.items()], "version int, sessions long, kept boolean")
+
+
 def monthly_export(spark: SparkSession, root: str) -> DataFrame:
     """Write the overview, medium and pages reports as dated CSV; one row per file."""
     from brandpulse.plans.export import export_reports

@@ -280,3 +280,10 @@ select hit_id, view_id, user_id, ts, session_seq::bigint as session_seq,
        min(ts) over (partition by view_id, user_id, session_seq) as session_start
 from n
 """
+
+# Sessions in the stored table at two month ends and at last; the newest two tables stay.
+SESSION_VERSIONS_SQL = " union all ".join(
+    f"select {number} as version, count(*)::bigint as sessions, {number > 1} as kept"
+    f" from ({session_attributes_sql(f'(select * from hits where {known})')})"
+    for number, known in enumerate(["received_at < '2026-10-01'", "received_at < '2026-11-01'", "true"], 1)
+)

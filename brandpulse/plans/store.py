@@ -7,8 +7,9 @@ The table holds one row per session (the columns of
 Each write puts the dates it changes into a new version folder. A small
 numbered list then names the live version of every date, and readers follow
 the newest list. A list appears in one atomic rename, so a write that stops
-anywhere leaves the table as it was, and can simply be run again. Versions
-that no list names may be removed by whoever keeps the storage.
+anywhere leaves the table as it was, and can simply be run again. A long-running
+job removes its own outdated lists and versions (:func:`remove_old_versions`);
+what earlier runs left may be removed by whoever keeps the storage.
 
 Late hits can extend, join or split a user's sessions and renumber the
 user's later sessions, but they never touch other users, nor a user's
@@ -29,42 +30,73 @@ from pyspark.sql import functions as F
 from brandpulse.functions.timefmt import local_time
 from brandpulse.operators.sessions import DEFAULT_TIMEOUT_MINUTES, session_attributes
 from brandpulse.sources.schemas import SESSION_COLUMNS, SESSIONS
-from brandpulse.sources.storage import list_names, materialize, write_once
+from brandpulse.sources.storage import list_names, made_here, materialize, remove_made, write_once
 
 USER = ["view_id", "user_id"]
 
 
-def _live_versions(spark: SparkSession, target: str) -> dict[str, str]:
-    """The live version of every date that has sessions."""
-    lists = list_names(spark, f"{target}/_live")
-    if not lists:
+def list_numbers(spark: SparkSession, target: str) -> list[int]:
+    """The table states that can be read, by number, oldest first."""
+    return sorted(int(name) for name in list_names(spark, f"{target}/_live"))
+
+
+def _list_path(target: str, number: int) -> str:
+    return f"{target}/_live/{number:012d}"
+
+
+def _live_versions(spark: SparkSession, target: str, number: int | None = None) -> dict[str, str]:
+    """The version of every date that has sessions, in the newest list or in list ``number``."""
+    numbers = list_numbers(spark, target)
+    if not numbers:
         return {}
-    rows = spark.read.text(f"{target}/_live/{max(lists)}").collect()  # a line for each date
+    rows = spark.read.text(_list_path(target, number or numbers[-1])).collect()  # a line for each date
     return dict(r.value.split(" ") for r in rows if r.value)
 
 
 def table_exists(spark: SparkSession, target: str) -> bool:
-    return bool(list_names(spark, f"{target}/_live"))
+    return bool(list_numbers(spark, target))
 
 
 def _write_version(spark: SparkSession, sessions: DataFrame, target: str) -> dict[str, str]:
     """Write ``sessions`` as a new version; return it for each of their dates."""
     version = f"v{uuid.uuid4().hex}"
     rows = sessions.select(*SESSION_COLUMNS).repartitionByRange("session_date", *USER)
-    rows.write.partitionBy("session_date").parquet(f"{target}/version={version}")
+    rows.write.partitionBy("session_date").parquet(made_here(f"{target}/version={version}"))
     names = list_names(spark, f"{target}/version={version}")
     return {n.removeprefix("session_date="): version for n in names if n.startswith("session_date=")}
 
 
 def _publish(spark: SparkSession, target: str, versions: dict[str, str]) -> None:
     """Switch readers over to ``versions``."""
-    number = int(max(list_names(spark, f"{target}/_live"), default="0")) + 1
+    number = max(list_numbers(spark, target), default=0) + 1
     lines = "\n".join(f"{date} {version}" for date, version in sorted(versions.items()))
-    write_once(spark, f"{target}/_live/{number:012d}", lines)
+    write_once(spark, _list_path(target, number), lines)
+    made_here(_list_path(target, number))
+
 
+def remove_old_versions(spark: SparkSession, target: str, keep: int) -> None:
+    """Remove all but the newest ``keep`` states of the table, with the files that only they need.
 
-def read_sessions(spark: SparkSession, target: str) -> DataFrame:
-    paths = [f"{target}/version={v}/session_date={d}" for d, v in _live_versions(spark, target).items()]
+    Only what this process wrote is removed. A state's list goes first, so a stop midway
+    leaves no list that names missing files.
+    """
+    if keep < 1:
+        raise ValueError("the newest state must stay")
+    numbers = list_numbers(spark, target)
+    old = {n: _live_versions(spark, target, n) for n in numbers[:-keep]}
+    removed = {pair for n, dates in old.items() if remove_made(spark, _list_path(target, n)) for pair in dates.items()}
+    needed = {pair for n in list_numbers(spark, target) for pair in _live_versions(spark, target, n).items()}
+    in_use = {version for _, version in needed}
+    for version in {v for _, v in removed} - in_use:
+        remove_made(spark, f"{target}/version={version}")
+    for date, version in removed - needed:
+        if version in in_use:
+            remove_made(spark, f"{target}/version={version}", f"session_date={date}")
+
+
+def read_sessions(spark: SparkSession, target: str, number: int | None = None) -> DataFrame:
+    """The sessions as they are now, or as they were in state ``number``."""
+    paths = [f"{target}/version={v}/session_date={d}" for d, v in _live_versions(spark, target, number).items()]
     if not paths:
         return spark.createDataFrame([], SESSIONS).select(*SESSION_COLUMNS)
     return spark.read.schema(SESSIONS).option("basePath", target).parquet(*paths).select(*SESSION_COLUMNS)

@@ -75,6 +75,23 @@ def finished(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
     return spark.read.schema(df.schema).parquet(target)
 
 
+_made: set[str] = set()
+
+
+def made_here(path: str) -> str:
+    """Note that this process makes ``path``, so that :func:`remove_made` may remove it."""
+    _made.add(path)
+    return path
+
+
+def remove_made(spark: SparkSession, path: str, inside: str = "") -> bool:
+    """Remove what this process made at ``path``, or only the folder ``inside`` it; leave what others made."""
+    if path not in _made:
+        return False
+    found, files = _file_system(spark, os.path.join(path, inside) if inside else path)
+    return files.delete(found, True)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
 

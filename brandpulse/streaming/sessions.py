@@ -16,7 +16,8 @@ The query's checkpoint records which files each batch read; after a stop it
 restarts with the first unfinished batch, and because every step of a batch
 is idempotent, a batch that was half done is simply done again. Repeated
 deliveries across batches collapse because sessions are built from distinct
-hits.
+hits. Each batch removes its intermediate tables, and table states that are
+``KEPT_STATES`` batches old, so a job that runs for months does not fill the storage.
 """
 
 from __future__ import annotations
@@ -26,9 +27,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from brandpulse.operators.sessions import DEFAULT_TIMEOUT_MINUTES
-from brandpulse.plans.store import build_sessions, merge_late_hits, read_sessions, table_exists
+from brandpulse.plans.store import build_sessions, merge_late_hits, read_sessions, remove_old_versions, table_exists
 from brandpulse.sources.ingest import valid_hits
 from brandpulse.sources.schemas import HITS
+from brandpulse.sources.storage import job_tables
+
+KEPT_STATES = 10  # a reader has this many batches' time to finish
 
 
 def session_upsert(
@@ -47,7 +51,9 @@ def session_upsert(
         if not table_exists(spark, session_table):
             build_sessions(stored, session_table, timeout_minutes)
             return
-        merge_late_hits(spark, session_table, stored, fresh, timeout_minutes)
+        with job_tables(spark):
+            merge_late_hits(spark, session_table, stored, fresh, timeout_minutes)
+        remove_old_versions(spark, session_table, KEPT_STATES)
 
     return upsert
 
@@ -89,8 +95,3 @@ def hits_file_stream(spark: SparkSession, folder: str, files_per_batch: int | No
 
 def current_sessions(spark: SparkSession, session_table: str) -> DataFrame:
     return read_sessions(spark, session_table)
-
-
-def file_glob(path: str) -> str:
-    """A glob matching exactly one file: file stream sources take folders or globs."""
-    return f"{path[:-1]}[{path[-1]}]"

@@ -8,9 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from brandpulse import jobs
-from brandpulse.operators.sessions import SESSION_ATTRIBUTES_SQL
+from brandpulse.operators.sessions import SESSION_ATTRIBUTES_SQL, SESSION_VERSIONS_SQL
 from brandpulse.plans import store
-from brandpulse.sources import ingest
+from brandpulse.sources import ingest, storage
 from brandpulse.sources.schemas import HITS
 from brandpulse.sources.tables import Tables
 from brandpulse.streaming import sessions as streaming
@@ -179,3 +179,64 @@ def test_each_date_is_written_to_few_files(spark, small_dir):
     folders = [fs for _, _, fs in os.walk(target) if any(f.startswith("part-") for f in fs)]
     files = sum(f.endswith(".parquet") for fs in folders for f in fs)
     assert files < len(folders) + 8  # a date is split only where a range ends
+
+
+def test_old_versions_equal_sql(spark, small_dir, duck_small):
+    assert_same(jobs.remove_old_versions(spark, small_dir), duck_small, SESSION_VERSIONS_SQL)
+
+
+def _states(spark):
+    """A table built once and then merged into twice: the late hits change another date each time."""
+    target = os.path.join(tempfile.mkdtemp(prefix="states-"), "sessions")
+    hits = _session(spark, [(d, f"2026-10-0{d} 08:00:00", f"2026-10-0{d} 08:00:01") for d in (1, 2, 3)])
+    store.build_sessions(hits, target)
+    for hit_id, day in ((4, 2), (5, 3)):
+        late = _session(spark, [(hit_id, f"2026-10-0{day} 08:10:00", "2026-10-09 00:00:00")])
+        hits = hits.unionByName(late)
+        store.merge_late_hits(spark, target, hits, late)
+    return target
+
+
+def _files(target):
+    return {os.path.join(d, f) for d, _, fs in os.walk(target) for f in fs if f.endswith(".parquet")}
+
+
+def test_removal_keeps_files_that_newer_states_share(spark):
+    target = _states(spark)
+    now, before = (sorted(store.read_sessions(spark, target, n).collect()) for n in (3, 2))
+    files = _files(target)
+    store.remove_old_versions(spark, target, 2)
+    assert store.list_numbers(spark, target) == [2, 3]
+    assert sorted(store.read_sessions(spark, target, 2).collect()) == before
+    left = _files(target)
+    assert left < files
+    store.remove_old_versions(spark, target, 2)
+    assert _files(target) == left
+    store.remove_old_versions(spark, target, 1)
+    assert sorted(store.read_sessions(spark, target).collect()) == now and _files(target) < left
+
+
+def test_stopped_removal_leaves_every_listed_state_readable(spark, monkeypatch):
+    target = _states(spark)
+    real, calls = store.remove_made, []
+
+    def stop_second(*args):
+        calls.append(args)
+        if len(calls) == 2:
+            raise KeyboardInterrupt
+        return real(*args)
+
+    with monkeypatch.context() as patched:
+        patched.setattr(store, "remove_made", stop_second)
+        with pytest.raises(KeyboardInterrupt):
+            store.remove_old_versions(spark, target, 1)
+    assert store.list_numbers(spark, target) == [2, 3]
+    assert all(store.read_sessions(spark, target, n).count() == 3 for n in (2, 3))
+
+
+def test_removal_leaves_what_other_processes_made(spark, monkeypatch):
+    target = _states(spark)
+    files = _files(target)
+    monkeypatch.setattr(storage, "_made", set())
+    store.remove_old_versions(spark, target, 1)
+    assert store.list_numbers(spark, target) == [1, 2, 3] and _files(target) == files
