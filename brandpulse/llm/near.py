@@ -3,16 +3,21 @@
 1. Every text gets MinHash values of its five-word shingles. Texts that agree in
    all values of a band are candidates. Texts with the same words in the same order
    count as one.
-2. Candidates that hang together form a block. In a block, pairs are compared a
+2. Candidates that hang together meet in one place. In a place, pairs are compared a
    few MinHash values at a time. A pair is dropped once the posterior probability
    that its similarity reaches the threshold is below a tolerance.
 3. The similarity of the pairs that remain is computed exactly.
 
+Shared boilerplate can chain texts that have little else in common. Where that is
+cheaper, candidates of a large chain meet only with those they share a band with:
+the place is then the largest text of the band. A pair that could meet in several
+places is compared in the first.
+
 A pair right at the threshold is missed about once in 12,000: the bands miss one in
 14,000 and the pruning one in 120,000. More similar pairs are missed less often.
 
-Only link counts and a tree of links leave a block, never all its pairs. Blocks
-that are too large for one task are cut into tiles, and every two tiles meet
+Only link counts and a tree of links leave a place, never all its pairs. Places
+with too many texts for one task are cut into tiles, and every two tiles meet
 once, so no link is lost.
 
 Words are runs of characters other than white space and ASCII punctuation, in lower
@@ -41,7 +46,7 @@ BANDS, ROWS = 24, 5
 TOLERANCE = 1e-6
 STEP = 12  # MinHash values compared at a time
 # A tile's texts weigh at most about this much: characters, and 4,000 more each.
-TILE_WEIGHT = 12_000_000
+TILE_WEIGHT = 3_000_000
 
 _TO_SPACE = bytes(32 if chr(i) in string.punctuation + string.whitespace or i < 32 else i for i in range(256))
 _random = np.random.default_rng(20)
@@ -119,12 +124,25 @@ def least_matches(threshold: float = THRESHOLD, tolerance: float = TOLERANCE) ->
     return table
 
 
-def compare_block(texts: list[str], sizes: np.ndarray, side: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """Links within a block: the place of each text's group leader, and how many
+def _as_table(lists: list[np.ndarray]) -> np.ndarray:
+    """One row per list, with its values as numbers from 1 on, filled up with 0."""
+    lengths = np.array([len(x) for x in lists])
+    table = np.zeros((len(lists), lengths.max(initial=0)), np.int64)
+    table[np.arange(table.shape[1]) < lengths[:, None]] = np.unique(np.concatenate(lists), return_inverse=True)[1] + 1
+    return table
+
+
+def compare_texts(
+    texts: list[str], sizes: np.ndarray, side: np.ndarray | None = None, earlier: list[np.ndarray] | None = None
+) -> tuple[np.ndarray, np.ndarray]:
+    """Links between texts: the index of each text's group leader, and how many
     documents it is linked to, with ``sizes`` documents behind each text.
 
-    With ``side``, only texts of different sides are compared.
+    With ``side``, only texts of different sides are compared. Texts that have one of
+    their ``earlier`` places in common are not compared.
     """
+    met = _as_table(earlier or [np.empty(0, np.int64)] * len(texts))
+    there = np.zeros(met.max(initial=0) + 1, bool)
     parts = [shingles(texts[a:b])[:2] for a, b in slices(texts)]
     values = np.concatenate([min_hashes(h, c) for h, c in parts])
     owner = np.repeat(np.arange(len(texts)), np.concatenate([c for _, c in parts]))
@@ -138,6 +156,11 @@ def compare_block(texts: list[str], sizes: np.ndarray, side: np.ndarray | None =
     steps = least_matches()
     for i in range(len(texts) - 1):
         rest = np.arange(i + 1, len(texts)) if side is None else np.flatnonzero((side != side[i]) & (np.arange(len(texts)) > i))
+        if met[i].any():
+            there[met[i]] = True
+            there[0] = False
+            rest = rest[~there[met[rest]].any(axis=1)]
+            there[met[i]] = False
         matches = np.zeros(len(rest), np.int64)
         for n, least in steps:
             matches += (values[rest, n - STEP : n] == values[i, n - STEP : n]).sum(axis=1)
@@ -181,14 +204,38 @@ def _bands(docs: DataFrame) -> DataFrame:
     return docs.select("row", "text").mapInPandas(hashed, "id long, words_1 long, words_2 long, weight long, bands array<long>")
 
 
-def _compared(blocks: DataFrame) -> DataFrame:
-    """Leaders and links from rows (block, tile_a, tile_b, tile, id, size, text), a block at a time."""
+def meetings(near: DataFrame) -> DataFrame:
+    """Where candidates meet: (place, tile_a, tile_b, tile, id, size, earlier).
+
+    ``near`` has a row (id, size, weight, block, places) per candidate. ``block`` joins
+    all that hang together, ``places`` holds the largest candidate of each band. A
+    block meets as a whole, or by places if fewer characters have to be moved then.
+    ``earlier`` lists the smaller places of a text, where it has met others before.
+    """
+    moved = F.col("weight") * F.ceil(F.col("weight") / TILE_WEIGHT)
+    whole = near.groupBy("block").agg(F.sum("weight").alias("weight")).where(F.col("weight") > TILE_WEIGHT)
+    parts = near.select("block", "weight", F.explode("places").alias("place")).groupBy("block", "place").agg(F.sum("weight").alias("weight"))
+    chained = parts.groupBy("block").agg(F.sum(moved).alias("by_place")).join(whole, "block").where(F.col("by_place") < moved)
+
+    dealt = spread_join(near, chained.select("block", "by_place"), ["block"], F.col("id"))
+    places = F.when(F.col("by_place").isNull(), F.array("block")).otherwise(F.array_sort("places"))
+    dealt = dealt.select("id", "size", "weight", places.alias("places"))
+    dealt = dealt.select("*", F.posexplode("places").alias("before", "place")).withColumn("earlier", F.slice("places", F.lit(1), F.col("before")))
+
+    tiles = dealt.groupBy("place").agg(F.ceil(F.sum("weight") / TILE_WEIGHT).cast("int").alias("tiles")).where("tiles > 1")
+    dealt = spread_join(dealt, tiles, ["place"], F.col("id")).withColumn("tiles", F.coalesce("tiles", F.lit(1)))
+    dealt = dealt.withColumn("tile", F.pmod(F.hash("id"), F.col("tiles"))).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+    return dealt.select("place", F.least("tile", "other").alias("tile_a"), F.greatest("tile", "other").alias("tile_b"), "tile", "id", "size", "earlier")
+
+
+def _compared(met: DataFrame) -> DataFrame:
+    """Leaders and links from :func:`meetings` with texts, one meeting at a time."""
 
     def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         waiting: list[pd.DataFrame] = []
         key = None
         for frame in frames:
-            for at, part in frame.groupby(["block", "tile_a", "tile_b"], sort=False):
+            for at, part in frame.groupby(keys, sort=False):
                 if key is not None and at != key:
                     yield result(waiting)
                     waiting = []
@@ -200,11 +247,11 @@ def _compared(blocks: DataFrame) -> DataFrame:
     def result(parts: list[pd.DataFrame]) -> pd.DataFrame:
         rows = pd.concat(parts)
         tiles = rows["tile"].to_numpy() if rows["tile_a"].iloc[0] != rows["tile_b"].iloc[0] else None
-        leader, links = compare_block(rows["text"].tolist(), rows["size"].to_numpy(), tiles)
+        leader, links = compare_texts(rows["text"].tolist(), rows["size"].to_numpy(), tiles, rows["earlier"].tolist())
         return pd.DataFrame({"node": rows["id"].to_numpy(), "id": rows["id"].to_numpy()[leader], "links": links})
 
-    keys = ["block", "tile_a", "tile_b"]
-    return blocks.repartition(*keys).sortWithinPartitions(*keys).mapInPandas(compare, "node long, id long, links long")
+    keys = ["place", "tile_a", "tile_b"]
+    return met.repartition(*keys).sortWithinPartitions(*keys).mapInPandas(compare, "node long, id long, links long")
 
 
 def near_groups(docs: DataFrame) -> DataFrame:
@@ -216,19 +263,14 @@ def near_groups(docs: DataFrame) -> DataFrame:
     worded = hashed.where("bands is not null")
     order = ["words_1", "words_2"]
     members = materialize(grouped(worded.select("id", "bucket", *order), order).drop(*order))
-    texts = members.where("id = keep_id").select("id", "group_size")
+    texts = members.where("id = keep_id").select("id", F.col("group_size").alias("size"))
     bands = worded.join(texts, "id").select("id", "bucket", F.explode("bands").alias("band"))
-    near = grouped(bands, ["band"]).where("id <> keep_id").select(F.col("id").alias("node"), F.col("keep_id").alias("id"))
-    blocks = components(near)
-    blocks = blocks.union(blocks.select("root", "root").distinct()).toDF("id", "block")
-
-    weighed = materialize(hashed.select("id", "weight").join(blocks, "id").join(texts, "id"))
-    tiles = weighed.groupBy("block").agg(F.ceil(F.sum("weight") / TILE_WEIGHT).cast("int").alias("tiles"))
-    placed = spread_join(weighed, tiles.where("tiles > 1"), ["block"], F.col("id"))  # few blocks are that large
-    placed = placed.withColumn("tiles", F.coalesce("tiles", F.lit(1))).withColumn("tile", F.pmod(F.hash("id"), F.col("tiles")))
-    placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
-    placed = placed.select("id", "block", "tile", F.col("group_size").alias("size"), F.least("tile", "other").alias("tile_a"), F.greatest("tile", "other").alias("tile_b"))
-    compared = materialize(_compared(placed.join(docs.select(F.col("row").alias("id"), "text"), "id")))
+    shared = grouped(bands, ["band"]).where("group_size > 1")
+    near = materialize(shared.groupBy("id").agg(F.collect_set("keep_id").alias("places")))
+    blocks = components(near.select(F.col("id").alias("node"), F.explode("places").alias("id")))
+    near = near.join(blocks.withColumnRenamed("node", "id"), "id", "left").withColumn("block", F.coalesce("root", "id"))
+    near = materialize(near.join(hashed.select("id", "weight"), "id").join(texts, "id").select("id", "size", "weight", "block", "places"))
+    compared = materialize(_compared(meetings(near).join(docs.select(F.col("row").alias("id"), "text"), "id")))
 
     links = compared.groupBy("node").agg(F.sum("links").alias("links"))
     roots = components(compared.select("node", "id")).withColumnRenamed("node", "of")

@@ -59,6 +59,38 @@ def test_equals_brute_force(spark, monkeypatch, tile_weight):
     assert sum(r.kept for r in got.values()) == len(set(leader))
 
 
+def test_boilerplate_chains(spark, monkeypatch):
+    """Made-up pages: each site's pages are near copies, and neighbouring sites share half their words."""
+    monkeypatch.setattr(near, "TILE_WEIGHT", 30_000)
+    rng = random.Random(8)
+    parts = [[f"w{rng.randrange(10**6)}" for _ in range(60)] for _ in range(13)]
+    rows = []
+    for site in range(12):
+        for _ in range(5):
+            page = parts[site] + parts[site + 1]
+            page[rng.randrange(len(page))] = "other"
+            rows.append((len(rows), " ".join(page)))
+    links, leader = brute_force(rows)
+    got = {r.doc_id: r for r in near.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert len(set(leader)) == 12 and [got[i].n_links for i, _ in rows] == links
+    assert len({r.class_id for r in got.values()}) == 12
+
+
+def test_chained_candidates_meet_only_those_they_share_a_band_with(spark, monkeypatch):
+    monkeypatch.setattr(near, "TILE_WEIGHT", 40)
+    places = {i: sorted({i // 5 * 5 + 4, min(i // 5 * 5 + 9, 99)}) for i in range(100)}  # a chain of 20 groups
+    rows = [(i, 1, 10, 99, places[i]) for i in range(100)] + [(200, 1, 10, 201, [201]), (201, 1, 10, 201, [201])]
+    found = near.meetings(spark.createDataFrame(rows, "id long, size long, weight long, block long, places array<long>")).collect()
+    pairs = []
+    for a in found:
+        for b in found:
+            same = (a.place, a.tile_a, a.tile_b) == (b.place, b.tile_a, b.tile_b) and (a.tile_a == a.tile_b or a.tile != b.tile)
+            if same and a.id < b.id and not set(a.earlier) & set(b.earlier):
+                pairs.append((a.id, b.id))
+    expected = {(a, b) for a in places for b in places if a < b and set(places[a]) & set(places[b])} | {(200, 201)}
+    assert len(pairs) == len(set(pairs)) and set(pairs) == expected
+
+
 def test_null_and_repeated_ids(spark):
     text = "a b c d e f g h"
     rows = [(None, text, "x"), (1, text, None), (1, text, "x"), (2, "other words", "y"), (None, None, None)]
