@@ -1,7 +1,7 @@
 """Page-level traffic: pageviews per page, dated by their session's start.
 
-Pageview hits are first summed per ``(view, user, chunk, page)`` on the
-map side, then matched to the chunk's session and to the reporting session
+Pageview hits are brought together by ``(view, user, chunk)`` once, summed per
+page there, then matched to the chunk's session and to the reporting session
 set, so joins carry page totals rather than raw hits.
 """
 
@@ -33,7 +33,7 @@ def pageview_hits(
     if require_path:
         pv = pv.where(F.col("page_path").isNotNull())
     narrow = with_chunk(pv.select("hit_id", "view_id", "user_id", "ts", *columns), timeout_minutes)
-    return narrow.repartition(*_CHUNK, "hit_id").distinct()
+    return narrow.repartition(*_CHUNK).distinct()
 
 
 def session_pageviews(

@@ -19,7 +19,7 @@ from brandpulse.operators.sessions import (
     DIMENSIONS,
     SESSION_KEY,
     Chunked,
-    _sessions_from_chunks,
+    sessions_from_chunks,
     chunk_sessions,
 )
 
@@ -127,7 +127,7 @@ def report_sessions(
     ``session_seq = 1`` still means the user's first session on the view.
     """
     chunked = chunked or brand_chunks(hits, brands, timeout_minutes, dimensions)
-    sessions = _sessions_from_chunks(chunked)
+    sessions = sessions_from_chunks(chunked)
     kept = drop_excluded(sessions.where(period.contains_date(F.col("session_date"))))
     return kept.join(brands.select(*BRAND_COLUMNS), "view_id")
 
@@ -139,7 +139,7 @@ def all_brand_sessions(
     dimensions: tuple[str, ...] = tuple(DIMENSIONS),
 ) -> DataFrame:
     """Sessions of registered views, any date, with the exclusion flag."""
-    return _sessions_from_chunks(brand_chunks(hits, brands, timeout_minutes, dimensions))
+    return sessions_from_chunks(brand_chunks(hits, brands, timeout_minutes, dimensions))
 
 
 def session_keys(sessions: DataFrame) -> DataFrame:

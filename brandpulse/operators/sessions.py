@@ -13,15 +13,16 @@ and chunk, go through the per-user window that numbers the sessions. A
 heavy user therefore costs one window row per active chunk instead of one
 per hit.
 
-Plan: one shuffle of the hits by ``(view, user, chunk, hit_id)`` drops
-repeated deliveries; a partial aggregate shrinks them to chunk rows; a
-small shuffle of chunk rows by ``(view, user)`` feeds the numbering window;
-the session aggregate then reuses that partitioning without a shuffle.
+Plan: one shuffle of the hits by ``(view, user, chunk)`` brings copies of a
+hit and all hits of a chunk together, so repeated deliveries are dropped and
+chunks summarised where the hits are; a small shuffle of chunk rows by
+``(view, user)`` feeds the numbering window; the session aggregate then
+reuses that partitioning without a shuffle.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -52,7 +53,9 @@ def with_chunk(hits: DataFrame, timeout_minutes: int = DEFAULT_TIMEOUT_MINUTES)
 
 # Hit columns every session needs; dimensions and page titles are added
 # only when a caller asks for them, so narrow reports read and shuffle less.
-BASE_COLUMNS = ["hit_id", "view_id", "user_id", "ts", "hit_type", "goal_id", "page_path"]
+BASE_COLUMNS = ["hit_type", "goal_id", "ts", "hit_id", "page_path"]
+
+SESSION_HIT_COLUMNS = [*_USER, *DIMENSIONS, *BASE_COLUMNS]
 
 
 def distinct_hits(
@@ -64,14 +67,17 @@ def distinct_hits(
 
     Repeated deliveries of a hit are identical rows, so a plain ``distinct``
     over the needed columns removes them: a hash aggregate without buffers,
-    no sort. The hits are first shuffled by ``(view, user, chunk, hit_id)``,
-    which keeps copies together, spreads a heavy user's hits over all tasks
-    by ``hit_id``, and already satisfies the ``distinct``, so it runs on the
-    reduce side without a second exchange. Copies are rare, so a map-side
-    pre-aggregation would hash every column for almost no reduction.
+    no sort. The hits are first shuffled by ``(view, user, chunk)``, which
+    keeps copies together and spreads a heavy user's hits over the tasks by
+    time. The ``distinct``, and whatever is then grouped or joined by chunk,
+    runs on the reduce side without moving the hits again. Copies are rare, so
+    a map-side pre-aggregation would hash every column for almost no reduction.
+
+    What a visit's hits have in common comes first and the path last, so that
+    neighbouring rows begin alike and compress well on their way.
     """
-    chunked = with_chunk(hits.select(*BASE_COLUMNS, *extra), timeout_minutes)
-    return chunked.repartition(*_CHUNK, "hit_id").distinct()
+    chunked = with_chunk(hits.select(*_USER, *extra, *BASE_COLUMNS), timeout_minutes)
+    return chunked.repartition(*_CHUNK).distinct()
 
 
 @dataclass(frozen=True)
@@ -90,14 +96,14 @@ class Chunked:
     dimensions: tuple[str, ...] = tuple(DIMENSIONS)
 
 
-def chunk_sessions(
+def summarised_chunks(
     hits: DataFrame,
     timeout_minutes: int = DEFAULT_TIMEOUT_MINUTES,
     flags: dict[str, Column] | None = None,
     dimensions: tuple[str, ...] = tuple(DIMENSIONS),
     hit_columns: tuple[str, ...] = (),
 ) -> Chunked:
-    """Number the sessions of every user from per-chunk hit summaries.
+    """The hit summary of every chunk, before sessions are numbered.
 
     ``flags`` maps a name to a per-hit boolean column; each becomes a
     per-chunk (and later per-session) "any hit matched" flag.
@@ -106,7 +112,6 @@ def chunk_sessions(
     """
     flags = flags or {}
     dimensions = tuple(dimensions)
-    timeout_us = timeout_minutes * 60 * 1_000_000
     pv = is_pageview(F.col("hit_type"))
     base = hits
     for name, expr in flags.items():
@@ -129,21 +134,44 @@ def chunk_sessions(
         F.collect_set("goal_id").alias("goal_set"),
         *[F.bool_or(name).alias(name) for name in flags],
     )
+    # Chunks of a user never overlap in time, so their times say which comes first.
+    summary = summary.withColumn("first_pv", F.col("first_pv.page_path"))
+    if dimensions:
+        summary = summary.withColumn("first_hit", F.struct(*[f"first_hit.{d}" for d in dimensions]))
+    return Chunked(distinct, summary, tuple(flags), dimensions)
+
 
+def numbered_chunks(
+    summary: DataFrame, timeout_minutes: int = DEFAULT_TIMEOUT_MINUTES, earlier: Column | None = None
+) -> DataFrame:
+    """Chunk summaries with ``session_seq`` and ``session_start``; a user's numbers follow those of ``earlier`` sessions."""
+    timeout_us = timeout_minutes * 60 * 1_000_000
     by_user = Window.partitionBy(*_USER).orderBy("chunk")
     running = by_user.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     gap = micros_between(F.lag("last_ts").over(by_user), F.col("first_ts"))
     starts = gap.isNull() | (gap > F.lit(timeout_us))
-    chunks = summary.withColumn("starts", starts).withColumns(
+    number = F.count_if("starts").over(running)
+    return summary.withColumn("starts", starts).withColumns(
         {
-            "session_seq": F.count_if("starts").over(running),
+            "session_seq": number if earlier is None else number + earlier,
             "session_start": F.max(F.when(F.col("starts"), F.col("first_ts"))).over(running),
         }
     )
-    return Chunked(distinct, chunks, tuple(flags), dimensions)
 
 
-def _sessions_from_chunks(chunked: Chunked) -> DataFrame:
+def chunk_sessions(
+    hits: DataFrame,
+    timeout_minutes: int = DEFAULT_TIMEOUT_MINUTES,
+    flags: dict[str, Column] | None = None,
+    dimensions: tuple[str, ...] = tuple(DIMENSIONS),
+    hit_columns: tuple[str, ...] = (),
+) -> Chunked:
+    """Number the sessions of every user from per-chunk hit summaries (see :func:`summarised_chunks`)."""
+    summary = summarised_chunks(hits, timeout_minutes, flags, dimensions, hit_columns)
+    return replace(summary, chunks=numbered_chunks(summary.chunks, timeout_minutes))
+
+
+def sessions_from_chunks(chunked: Chunked) -> DataFrame:
     dims = chunked.dimensions
     merged = chunked.chunks.groupBy(*SESSION_KEY).agg(
         F.min("first_ts").alias("first_ts"),
@@ -152,8 +180,8 @@ def _sessions_from_chunks(chunked: Chunked) -> DataFrame:
         F.sum("page_depth").alias("page_depth"),
         F.min("first_pv_ts").alias("first_pv_ts"),
         F.max("last_pv_ts").alias("last_pv_ts"),
-        *([F.min("first_hit").alias("first_hit")] if dims else []),
-        F.min("first_pv").alias("first_pv"),
+        *([F.min_by("first_hit", "first_ts").alias("first_hit")] if dims else []),
+        F.min_by("first_pv", "first_pv_ts").alias("landing_page"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("goal_set")))).alias("goal_ids"),
         *[F.bool_or(name).alias(name) for name in chunked.flags],
     )
@@ -165,7 +193,7 @@ def _sessions_from_chunks(chunked: Chunked) -> DataFrame:
         start.alias("session_start"),
         F.to_date(start).alias("session_date"),
         *[F.coalesce(F.col(f"first_hit.{d}"), F.lit(NOT_SET)).alias(d) for d in chunked.dimensions],
-        F.col("first_pv.page_path").alias("landing_page"),
+        "landing_page",
         F.col("hit_count").cast("long").alias("hit_count"),
         F.col("page_depth").cast("long").alias("page_depth"),
         F.floor(micros_between(start, F.col("last_ts")) / F.lit(1_000_000)).cast("long").alias("duration_s"),
@@ -192,15 +220,15 @@ def session_attributes(
     entry of ``flags``. Only the listed ``dimensions`` are kept, so callers
     that need none read and shuffle only the columns sessions need.
     """
-    return _sessions_from_chunks(chunk_sessions(hits, timeout_minutes, flags, dimensions))
+    return sessions_from_chunks(chunk_sessions(hits, timeout_minutes, flags, dimensions))
 
 
 def sessionize(hits: DataFrame, timeout_minutes: int = DEFAULT_TIMEOUT_MINUTES) -> DataFrame:
     """Every distinct hit with the ``session_seq`` and ``session_start`` of its session.
 
     The hits meet their chunk's session numbers in an equi-join on
-    ``(view_id, user_id, chunk)``; the chunk table has one row per key, and
-    AQE's skew-join handling splits the hit partitions of a heavy chunk.
+    ``(view_id, user_id, chunk)``, by which they are already distributed; the
+    chunk table has one row per key.
     """
     chunked = chunk_sessions(hits, timeout_minutes, dimensions=())
     numbers = chunked.chunks.select(*_CHUNK, "session_seq", "session_start")

@@ -24,7 +24,7 @@ from brandpulse.functions.timefmt import Period, month_bucket
 from brandpulse.operators.brands import NO_LOOKUP, attach_indication
 from brandpulse.operators.pages import session_pageviews
 from brandpulse.operators.segments import brand_chunks, drop_excluded, keep_depth, mark_known_users, member_chunks
-from brandpulse.operators.sessions import DEFAULT_TIMEOUT_MINUTES, NOT_SET, Chunked, _sessions_from_chunks
+from brandpulse.operators.sessions import DEFAULT_TIMEOUT_MINUTES, NOT_SET, Chunked, sessions_from_chunks
 from brandpulse.plans.metrics import aggregate
 from brandpulse.sources.storage import materialize as write_back
 
@@ -247,7 +247,7 @@ class Traffic:
         if materialize:
             chunked = Chunked(chunked.hits, write_back(chunked.chunks), chunked.flags, chunked.dimensions)
         self.chunked = chunked
-        sessions = _sessions_from_chunks(chunked)
+        sessions = sessions_from_chunks(chunked)
         in_period = drop_excluded(sessions.where(period.contains_date(F.col("session_date"))))
         labelled = in_period.join(
             brands.select("view_id", "brand", "display_name", "kpi_goal", "use_indication"), "view_id"

@@ -76,3 +76,9 @@ def test_long_session_spans_many_chunks(spark):
     out = sess.session_attributes(_hits(spark, rows)).orderBy("session_seq").collect()
     assert [(r.session_seq, r.hit_count) for r in out] == [(1, 31), (2, 1)]
     assert out[0].duration_s == 20 * 30 * 60
+
+
+def test_hits_are_moved_once(spark):
+    out = sess.session_attributes(_hits(spark, [(1, 1, "2024-02-01 10:00:00", "pageview", "/a", None)]))
+    # One shuffle of the hits by time slot, one of the slots by user.
+    assert out._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 2
