@@ -67,27 +67,20 @@ def normalize_medium(rows: DataFrame, rules: DataFrame) -> DataFrame:
     )
 
 
-def source_overrides(sources: DataFrame, rules: DataFrame) -> DataFrame:
-    """Per distinct ``source_clean``: the medium set by the last matching source rule.
+def override_by_source(rows: DataFrame, rules: DataFrame) -> DataFrame:
+    """Set ``medium_clean`` from the last source rule that matches, where one does.
 
     Exact rules join by equality. The few "contains" rules are one array that
-    each source is held against.
+    each row's source is held against. So ``rows`` are computed once.
     """
     rule = F.struct("rule_id", "match_value", "target")
     exact = rules.where(F.col("rule_kind") == "source_exact").groupBy(F.col("match_value").alias("source_clean"))
     exact = exact.agg(F.max(rule).alias("exact"))
     contained = rules.where(F.col("rule_kind") == "source_contains").agg(F.collect_list(rule)).scalar()
     held = F.array_max(F.filter("contained", lambda r: F.contains(F.col("source_clean"), r["match_value"])))
-    matches = sources.join(exact, "source_clean", "left").withColumn("contained", contained).withColumn("last", F.greatest("exact", held))
-    return matches.where(F.col("last").isNotNull()).select("source_clean", F.col("last.target").alias("source_medium"))
-
-
-def override_by_source(rows: DataFrame, rules: DataFrame) -> DataFrame:
-    """Set ``medium_clean`` from source rules where one matches."""
-    sources = rows.select("source_clean").distinct()
-    overrides = source_overrides(sources, rules)
-    joined = rows.join(overrides, "source_clean", "left")
-    return joined.withColumn("medium_clean", F.coalesce("source_medium", "medium_clean")).drop("source_medium")
+    matched = rows.join(exact, "source_clean", "left").withColumn("contained", contained)
+    last = F.greatest("exact", held)
+    return matched.withColumn("medium_clean", F.coalesce(last["target"], "medium_clean")).drop("exact", "contained")
 
 
 def classify_placement(rows: DataFrame, placement_rules: DataFrame) -> DataFrame:

@@ -121,3 +121,14 @@ def test_banner_wins_and_null_placement_unchanged(spark):
     kw = spark.createDataFrame([(1, ["Video"], ["Audio"])], "view_id long, video_keywords array<string>, banner_keywords array<string>")
     got = [r.medium_final for r in channels.classify_placement(rows, kw).orderBy(F.col("placement").asc_nulls_first()).collect()]
     assert got == ["display", "banner", "display", "display"]
+
+
+def test_source_rules_compute_the_rows_once(spark):
+    rows = spark.range(3).selectExpr("'partner' as source_clean", "concat('m', id) as medium_clean")
+    rules = spark.createDataFrame(
+        [(1, "source_exact", "partner", "first"), (2, "source_contains", "part", "last"), (3, "source_contains", "other", "no")],
+        "rule_id int, rule_kind string, match_value string, target string",
+    )
+    out = channels.override_by_source(rows, rules)
+    assert out._jdf.queryExecution().optimizedPlan().toString().count("Range (") == 1
+    assert [r.medium_clean for r in out.collect()] == ["last"] * 3
