@@ -23,16 +23,24 @@ now are. Merging the same late hits again gives the same table.
 from __future__ import annotations
 
 import uuid
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brandpulse.functions.timefmt import local_time
-from brandpulse.operators.sessions import DEFAULT_TIMEOUT_MINUTES, session_attributes
+from brandpulse.operators.sessions import (
+    DEFAULT_TIMEOUT_MINUTES,
+    numbered_chunks,
+    session_attributes,
+    sessions_from_chunks,
+    summarised_chunks,
+)
 from brandpulse.sources.schemas import SESSION_COLUMNS, SESSIONS
 from brandpulse.sources.storage import list_names, made_here, materialize, remove_made, write_once
 
 USER = ["view_id", "user_id"]
+FEW_USERS = 200_000  # up to so many, every task can hold the users that a merge changes
 
 
 def list_numbers(spark: SparkSession, target: str) -> list[int]:
@@ -147,42 +155,37 @@ def merge_late_hits(
     """Upsert into the table at ``target`` the sessions that ``late_hits`` change.
 
     ``all_hits`` must contain every hit of the table's users, the late ones
-    included (repeated deliveries are fine). Only hits from each affected
-    user's recompute point on are read and sessionized; earlier sessions and
-    their numbers stay as stored. Hits are accepted at most 30 days late, so
-    the work is bounded by the lateness window, not by the history.
+    included (repeated deliveries are fine). Only hits from the earliest
+    recompute point on are read; earlier sessions and their numbers stay as
+    stored. Hits are accepted at most 30 days late, so the work is bounded by
+    the lateness window, not by the history.
+
+    Hits are summarised by time slot before they meet their user's recompute
+    point, which never falls inside a slot with earlier hits. So hits are moved
+    once, and a heavy user's stay spread over the tasks.
     """
     current = read_sessions(spark, target)
     region = materialize(_affected_region(current, late_hits, timeout_minutes))
     # One scalar: the earliest point any user is recomputed from. The filter
     # reaches the scan, so older row groups of the hit store are skipped.
-    earliest = region.agg(F.min("recompute_from")).first()[0]
+    earliest, users = region.agg(F.min("recompute_from"), F.count("*")).first()
     if earliest is None:
         return
-    in_region = (
-        all_hits.where(F.col("ts") >= local_time(earliest))
-        .join(region.select(*USER, "recompute_from"), USER)
-        .where(F.col("ts") >= F.col("recompute_from"))
-    )
-    rebuilt = session_attributes(in_region.select(*all_hits.columns), timeout_minutes)
-    rebuilt = rebuilt.join(region.select(*USER, "seq_offset"), USER).withColumn(
-        "session_seq", F.col("session_seq") + F.col("seq_offset")
-    ).select(*SESSION_COLUMNS)
-    rebuilt = materialize(rebuilt)
-    replaced = (
-        current.join(region.select(*USER, "recompute_from"), USER)
-        .where(F.col("session_start") >= F.col("recompute_from"))
-        .select(*USER, "session_seq", "session_date")
-    )
-    touched = replaced.select("session_date").union(rebuilt.select("session_date")).distinct()
-    kept = (
-        current.join(replaced.select(*USER, "session_seq"), [*USER, "session_seq"], "left_anti")
-        .join(touched, "session_date", "left_semi")
-    )
-    replacement = kept.select(*SESSION_COLUMNS).unionByName(rebuilt)
-
-    versions = _write_version(spark, replacement, target)
+    reachable = all_hits.where(F.col("ts") >= local_time(earliest))
+    if users <= FEW_USERS:
+        reachable = reachable.join(F.broadcast(region.select(*USER)), USER, "left_semi")
+    summary = summarised_chunks(reachable, timeout_minutes)
+    changed = summary.chunks.join(region.select(*USER, "recompute_from", "seq_offset"), USER).where(F.col("first_ts") >= F.col("recompute_from"))
+    chunks = numbered_chunks(changed, timeout_minutes, F.col("seq_offset"))
+    rebuilt = materialize(sessions_from_chunks(replace(summary, chunks=chunks)).select(*SESSION_COLUMNS))
+
+    known = current.join(region.select(*USER, "recompute_from"), USER, "left")
+    outdated = F.coalesce(F.col("session_start") >= F.col("recompute_from"), F.lit(False))
     # Dates are bounded by the calendar. One that has no session left drops out.
-    changed = {str(r[0]) for r in touched.collect()}
-    live = {d: v for d, v in _live_versions(spark, target).items() if d not in changed}
+    touched = known.where(outdated).select("session_date").union(rebuilt.select("session_date")).distinct()
+    dates = [r.session_date for r in touched.collect()]
+    kept = known.where(F.col("session_date").isin(dates) & ~outdated).select(*SESSION_COLUMNS)
+
+    versions = _write_version(spark, kept.unionByName(rebuilt), target)
+    live = {d: v for d, v in _live_versions(spark, target).items() if d not in set(map(str, dates))}
     _publish(spark, target, live | versions)

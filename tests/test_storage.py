@@ -240,3 +240,8 @@ def test_removal_leaves_what_other_processes_made(spark, monkeypatch):
     monkeypatch.setattr(storage, "_made", set())
     store.remove_old_versions(spark, target, 1)
     assert store.list_numbers(spark, target) == [1, 2, 3] and _files(target) == files
+
+
+def test_merge_that_changes_many_users_equals_full_build(spark, small_dir, duck_small, monkeypatch):
+    monkeypatch.setattr(store, "FEW_USERS", 0)
+    assert_same(jobs.refresh_sessions(spark, small_dir), duck_small, SESSION_ATTRIBUTES_SQL)
