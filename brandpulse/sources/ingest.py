@@ -41,10 +41,13 @@ def hit_problem(brand_view: Column) -> Column:
 
 def classify_hits(hits: DataFrame, brands: DataFrame) -> DataFrame:
     """Distinct hits with ``status``, ``reason`` and ``hit_date`` (date of ts)."""
-    views = brands.select(F.col("view_id").alias("known_view"))
     dated = hits.select(*schemas.HITS.fieldNames()).withColumn("hit_date", F.to_date("ts"))
-    unique = dated.repartitionByRange("hit_date", "hit_id").distinct()
-    tagged = unique.join(views, unique["view_id"] == views["known_view"], "left")
+    return _judged(dated.repartitionByRange("hit_date", "hit_id").distinct(), brands)
+
+
+def _judged(hits: DataFrame, brands: DataFrame) -> DataFrame:
+    views = brands.select(F.col("view_id").alias("known_view"))
+    tagged = hits.join(views, hits["view_id"] == views["known_view"], "left")
     reason = hit_problem(F.col("known_view"))
     return tagged.select(
         *schemas.HITS.fieldNames(),
@@ -54,9 +57,10 @@ def classify_hits(hits: DataFrame, brands: DataFrame) -> DataFrame:
     )
 
 
-def valid_hits(hits: DataFrame, brands: DataFrame) -> DataFrame:
-    """Hits that pass validation, one per ``hit_id``, with the hits columns."""
-    return classify_hits(hits, brands).where(F.col("status") == VALID).select(*schemas.HITS.fieldNames())
+def valid_deliveries(hits: DataFrame, brands: DataFrame) -> DataFrame:
+    """Hits that pass validation, with the hits columns; repeated deliveries stay, so no hit is moved."""
+    judged = _judged(hits.withColumn("hit_date", F.to_date("ts")), brands)
+    return judged.where(F.col("status") == VALID).select(*schemas.HITS.fieldNames())
 
 
 def ingest_hits(hits: DataFrame, brands: DataFrame, target: str) -> None:

@@ -3,9 +3,9 @@
 Hits arrive as files (in the order they were received). Every micro-batch:
 
 1. keeps hits that pass ingestion validation (known view, known hit type,
-   ``ts`` at most 30 days before receipt), one per ``hit_id``;
-2. stores them in the hit store under a folder named by the batch id,
-   written with ``overwrite`` so a replayed batch replaces its own files;
+   ``ts`` at most 30 days before receipt);
+2. stores what sessions need of them in the hit store under a folder named by
+   the batch id, written with ``overwrite`` so a replayed batch replaces its own files;
 3. upserts the sessions of the users it names into the session table
    (see :func:`brandpulse.plans.store.merge_late_hits`), rebuilding each
    such user from its earliest session a new hit can reach, so a hit up to
@@ -15,8 +15,8 @@ Hits arrive as files (in the order they were received). Every micro-batch:
 The query's checkpoint records which files each batch read; after a stop it
 restarts with the first unfinished batch, and because every step of a batch
 is idempotent, a batch that was half done is simply done again. Repeated
-deliveries across batches collapse because sessions are built from distinct
-hits. Each batch removes its intermediate tables, and table states that are
+deliveries, within a batch or across batches, collapse because sessions are built
+from distinct hits. Each batch removes its intermediate tables, and table states that are
 ``KEPT_STATES`` batches old, so a job that runs for months does not fill the storage.
 """
 
@@ -26,9 +26,9 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from brandpulse.operators.sessions import DEFAULT_TIMEOUT_MINUTES
+from brandpulse.operators.sessions import DEFAULT_TIMEOUT_MINUTES, SESSION_HIT_COLUMNS
 from brandpulse.plans.store import build_sessions, merge_late_hits, read_sessions, remove_old_versions, table_exists
-from brandpulse.sources.ingest import valid_hits
+from brandpulse.sources.ingest import valid_deliveries
 from brandpulse.sources.schemas import HITS
 from brandpulse.sources.storage import job_tables
 
@@ -45,9 +45,9 @@ def session_upsert(
     """The ``foreachBatch`` function that folds one micro-batch into the tables."""
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        fresh = valid_hits(batch, brands)
-        fresh.write.mode("overwrite").parquet(os.path.join(hit_store, f"batch={batch_id}"))
-        stored = spark.read.schema(HITS).parquet(hit_store).select(*HITS.fieldNames())
+        folder = os.path.join(hit_store, f"batch={batch_id}")
+        valid_deliveries(batch, brands).select(*SESSION_HIT_COLUMNS).write.mode("overwrite").parquet(folder)
+        fresh, stored = (spark.read.schema(HITS).parquet(f).select(*SESSION_HIT_COLUMNS) for f in (folder, hit_store))
         if not table_exists(spark, session_table):
             build_sessions(stored, session_table, timeout_minutes)
             return

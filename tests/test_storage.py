@@ -245,3 +245,11 @@ def test_removal_leaves_what_other_processes_made(spark, monkeypatch):
 def test_merge_that_changes_many_users_equals_full_build(spark, small_dir, duck_small, monkeypatch):
     monkeypatch.setattr(store, "FEW_USERS", 0)
     assert_same(jobs.refresh_sessions(spark, small_dir), duck_small, SESSION_ATTRIBUTES_SQL)
+
+
+def test_stream_moves_no_hit_to_validate_it(spark, small_dir):
+    from brandpulse.sources.ingest import valid_deliveries
+
+    t = Tables(spark, small_dir)
+    plan = valid_deliveries(t.hits(), t.brands())._jdf.queryExecution().executedPlan().toString()
+    assert "partitioning(" not in plan
