@@ -81,6 +81,7 @@ def brand_chunks(
     timeout_minutes: int = DEFAULT_TIMEOUT_MINUTES,
     dimensions: tuple[str, ...] = tuple(DIMENSIONS),
     hit_columns: tuple[str, ...] = (),
+    landing: bool = True,
 ) -> Chunked:
     """Chunked sessions of registered views.
 
@@ -98,6 +99,7 @@ def brand_chunks(
         },
         dimensions=dimensions,
         hit_columns=hit_columns,
+        landing=landing,
     )
 
 

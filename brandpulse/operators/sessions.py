@@ -51,8 +51,9 @@ def with_chunk(hits: DataFrame, timeout_minutes: int = DEFAULT_TIMEOUT_MINUTES)
     return hits.withColumn("chunk", F.floor(epoch_micros(F.col("ts")) / F.lit(slot_us)).cast("long"))
 
 
-# Hit columns every session needs; dimensions and page titles are added
-# only when a caller asks for them, so narrow reports read and shuffle less.
+# Hit columns of a session; dimensions and page titles are added only when a
+# caller asks for them, and the path, which comes last, can be left out. So
+# narrow reports read and shuffle less.
 BASE_COLUMNS = ["hit_type", "goal_id", "ts", "hit_id", "page_path"]
 
 SESSION_HIT_COLUMNS = [*_USER, *DIMENSIONS, *BASE_COLUMNS]
@@ -62,8 +63,9 @@ def distinct_hits(
     hits: DataFrame,
     timeout_minutes: int = DEFAULT_TIMEOUT_MINUTES,
     extra: tuple[str, ...] = tuple(DIMENSIONS),
+    paths: bool = True,
 ) -> DataFrame:
-    """One row per ``hit_id``, with its ``chunk``.
+    """One row per ``hit_id``, with its ``chunk``; the page path is left out unless ``paths``.
 
     Repeated deliveries of a hit are identical rows, so a plain ``distinct``
     over the needed columns removes them: a hash aggregate without buffers,
@@ -76,7 +78,8 @@ def distinct_hits(
     What a visit's hits have in common comes first and the path last, so that
     neighbouring rows begin alike and compress well on their way.
     """
-    chunked = with_chunk(hits.select(*_USER, *extra, *BASE_COLUMNS), timeout_minutes)
+    base = BASE_COLUMNS if paths else [c for c in BASE_COLUMNS if c != "page_path"]
+    chunked = with_chunk(hits.select(*_USER, *extra, *base), timeout_minutes)
     return chunked.repartition(*_CHUNK).distinct()
 
 
@@ -87,13 +90,15 @@ class Chunked:
     ``hits``: distinct hits with ``chunk``. ``chunks``: one row per
     ``(view_id, user_id, chunk)`` with the hit summary of that chunk plus
     ``session_seq`` and ``session_start`` of the session it belongs to.
-    ``dimensions``: the first-hit dimensions the sessions carry.
+    ``dimensions``: the first-hit dimensions the sessions carry. ``landing``:
+    whether they carry their landing page.
     """
 
     hits: DataFrame
     chunks: DataFrame
     flags: tuple[str, ...]
     dimensions: tuple[str, ...] = tuple(DIMENSIONS)
+    landing: bool = True
 
 
 def summarised_chunks(
@@ -102,13 +107,15 @@ def summarised_chunks(
     flags: dict[str, Column] | None = None,
     dimensions: tuple[str, ...] = tuple(DIMENSIONS),
     hit_columns: tuple[str, ...] = (),
+    landing: bool = True,
 ) -> Chunked:
     """The hit summary of every chunk, before sessions are numbered.
 
     ``flags`` maps a name to a per-hit boolean column; each becomes a
     per-chunk (and later per-session) "any hit matched" flag.
     ``dimensions`` are the first-hit dimensions to keep and ``hit_columns``
-    further hit columns that later page-level steps read.
+    further hit columns that later page-level steps read. Without ``landing``
+    no page path is moved and sessions have no landing page.
     """
     flags = flags or {}
     dimensions = tuple(dimensions)
@@ -117,7 +124,7 @@ def summarised_chunks(
     for name, expr in flags.items():
         base = base.withColumn(name, F.coalesce(expr, F.lit(False)))
     extra = tuple(dict.fromkeys((*dimensions, *hit_columns, *flags)))
-    distinct = distinct_hits(base, timeout_minutes, extra)
+    distinct = distinct_hits(base, timeout_minutes, extra, landing)
 
     # Timestamps and counts use plain min/max/count, so a query that prunes
     # the struct-valued columns (first-hit dimensions, landing page, goals)
@@ -130,15 +137,16 @@ def summarised_chunks(
         F.min(F.when(pv, F.col("ts"))).alias("first_pv_ts"),
         F.max(F.when(pv, F.col("ts"))).alias("last_pv_ts"),
         *([F.min(F.struct("ts", "hit_id", *dimensions)).alias("first_hit")] if dimensions else []),
-        F.min(F.when(pv, F.struct("ts", "hit_id", "page_path"))).alias("first_pv"),
+        *([F.min(F.when(pv, F.struct("ts", "hit_id", "page_path"))).alias("first_pv")] if landing else []),
         F.collect_set("goal_id").alias("goal_set"),
         *[F.bool_or(name).alias(name) for name in flags],
     )
     # Chunks of a user never overlap in time, so their times say which comes first.
-    summary = summary.withColumn("first_pv", F.col("first_pv.page_path"))
+    if landing:
+        summary = summary.withColumn("first_pv", F.col("first_pv.page_path"))
     if dimensions:
         summary = summary.withColumn("first_hit", F.struct(*[f"first_hit.{d}" for d in dimensions]))
-    return Chunked(distinct, summary, tuple(flags), dimensions)
+    return Chunked(distinct, summary, tuple(flags), dimensions, landing)
 
 
 def numbered_chunks(
@@ -165,13 +173,15 @@ def chunk_sessions(
     flags: dict[str, Column] | None = None,
     dimensions: tuple[str, ...] = tuple(DIMENSIONS),
     hit_columns: tuple[str, ...] = (),
+    landing: bool = True,
 ) -> Chunked:
     """Number the sessions of every user from per-chunk hit summaries (see :func:`summarised_chunks`)."""
-    summary = summarised_chunks(hits, timeout_minutes, flags, dimensions, hit_columns)
+    summary = summarised_chunks(hits, timeout_minutes, flags, dimensions, hit_columns, landing)
     return replace(summary, chunks=numbered_chunks(summary.chunks, timeout_minutes))
 
 
-def sessions_from_chunks(chunked: Chunked) -> DataFrame:
+def sessions_from_chunks(chunked: Chunked, list_chunks: bool = False) -> DataFrame:
+    """One row per session; with ``list_chunks`` its ``chunks`` tell which time slots' hits it holds."""
     dims = chunked.dimensions
     merged = chunked.chunks.groupBy(*SESSION_KEY).agg(
         F.min("first_ts").alias("first_ts"),
@@ -181,9 +191,10 @@ def sessions_from_chunks(chunked: Chunked) -> DataFrame:
         F.min("first_pv_ts").alias("first_pv_ts"),
         F.max("last_pv_ts").alias("last_pv_ts"),
         *([F.min_by("first_hit", "first_ts").alias("first_hit")] if dims else []),
-        F.min_by("first_pv", "first_pv_ts").alias("landing_page"),
+        *([F.min_by("first_pv", "first_pv_ts").alias("landing_page")] if chunked.landing else []),
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("goal_set")))).alias("goal_ids"),
         *[F.bool_or(name).alias(name) for name in chunked.flags],
+        *([F.collect_list("chunk").alias("chunks")] if list_chunks else []),
     )
     start = F.col("first_ts")
     return merged.select(
@@ -193,13 +204,14 @@ def sessions_from_chunks(chunked: Chunked) -> DataFrame:
         start.alias("session_start"),
         F.to_date(start).alias("session_date"),
         *[F.coalesce(F.col(f"first_hit.{d}"), F.lit(NOT_SET)).alias(d) for d in chunked.dimensions],
-        "landing_page",
+        *(["landing_page"] if chunked.landing else []),
         F.col("hit_count").cast("long").alias("hit_count"),
         F.col("page_depth").cast("long").alias("page_depth"),
         F.floor(micros_between(start, F.col("last_ts")) / F.lit(1_000_000)).cast("long").alias("duration_s"),
         F.coalesce(micros_between(F.col("first_pv_ts"), F.col("last_pv_ts")), F.lit(0)).cast("long").alias("page_time_us"),
         F.col("goal_ids").cast("array<int>").alias("goal_ids"),
         *list(chunked.flags),
+        *(["chunks"] if list_chunks else []),
     )
 
 

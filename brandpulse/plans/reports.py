@@ -13,7 +13,7 @@ to their hits would multiply session metrics.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame
@@ -24,7 +24,7 @@ from brandpulse.functions.timefmt import Period, month_bucket
 from brandpulse.operators.brands import NO_LOOKUP, attach_indication
 from brandpulse.operators.pages import session_pageviews
 from brandpulse.operators.segments import brand_chunks, drop_excluded, keep_depth, mark_known_users, member_chunks
-from brandpulse.operators.sessions import DEFAULT_TIMEOUT_MINUTES, NOT_SET, Chunked, sessions_from_chunks
+from brandpulse.operators.sessions import DEFAULT_TIMEOUT_MINUTES, DIMENSIONS, NOT_SET, SESSION_KEY, sessions_from_chunks
 from brandpulse.plans.metrics import aggregate
 from brandpulse.sources.storage import materialize as write_back
 
@@ -216,6 +216,8 @@ REPORTS: dict[str, ReportSpec] = {
         columns=("brand", "site_placement", "clicks", "impressions"),
     ),
 }
+# First-hit dimensions that the overview, medium and pages reports and the website feed read.
+STANDING_DIMENSIONS = tuple(d for d in DIMENSIONS if d in REPORTS["medium"].dimensions)
 REPORTS["social_ads"] = replace(REPORTS["ad_placements"], name="social_ads", session_filter=social_filter)
 
 
@@ -225,8 +227,12 @@ class Traffic:
     Holds the chunk summaries, the chunks of reporting sessions (for page
     reports) and the reporting session set of ``period``. Pass
     ``materialize=True`` to cut the lineage with a written table when
-    several reports read the same sessions. ``hits`` may begin one timeout before
+    several reports read the same sessions; each session then lists its chunks,
+    so page reports read that table too. One report alone is better left lazy, as
+    Spark then moves only the columns it reads. ``hits`` may begin one timeout before
     the period; reports that count new users then need ``history``, all hits.
+    Sessions carry only the given first-hit ``dimensions``, and their landing page
+    if ``landing``.
     """
 
     def __init__(
@@ -238,24 +244,28 @@ class Traffic:
         timeout_minutes: int = DEFAULT_TIMEOUT_MINUTES,
         materialize: bool = False,
         history: DataFrame | None = None,
+        dimensions: tuple[str, ...] = tuple(DIMENSIONS),
+        landing: bool = True,
     ):
         self.hits = hits
         self.brands = brands
         self.period = period
         self.ad_events = ad_events
-        chunked = brand_chunks(hits, brands, timeout_minutes)
-        if materialize:
-            chunked = Chunked(chunked.hits, write_back(chunked.chunks), chunked.flags, chunked.dimensions)
-        self.chunked = chunked
-        sessions = sessions_from_chunks(chunked)
+        self.chunked = brand_chunks(hits, brands, timeout_minutes, dimensions, landing=landing)
+        sessions = sessions_from_chunks(self.chunked, list_chunks=materialize)
         in_period = drop_excluded(sessions.where(period.contains_date(F.col("session_date"))))
         labelled = in_period.join(
             brands.select("view_id", "brand", "display_name", "kpi_goal", "use_indication"), "view_id"
         )
         if history is not None:
             labelled = mark_known_users(labelled, history, period, timeout_minutes)
-        self.sessions = write_back(labelled) if materialize else labelled
-        self.members = member_chunks(chunked, period)
+        if materialize:
+            stored = write_back(labelled)
+            self.members = stored.select(*SESSION_KEY, "session_date", F.explode("chunks").alias("chunk"))
+            self.sessions = stored.drop("chunks")
+        else:
+            self.members = member_chunks(self.chunked, period)
+            self.sessions = labelled
 
 
 def _kept_sessions(traffic: Traffic, spec: ReportSpec) -> DataFrame:

@@ -57,10 +57,14 @@ def _judged(hits: DataFrame, brands: DataFrame) -> DataFrame:
     )
 
 
+def judged_deliveries(hits: DataFrame, brands: DataFrame) -> DataFrame:
+    """Hits as :func:`classify_hits` returns them, but repeated deliveries stay, so no hit is moved."""
+    return _judged(hits.withColumn("hit_date", F.to_date("ts")), brands)
+
+
 def valid_deliveries(hits: DataFrame, brands: DataFrame) -> DataFrame:
     """Hits that pass validation, with the hits columns; repeated deliveries stay, so no hit is moved."""
-    judged = _judged(hits.withColumn("hit_date", F.to_date("ts")), brands)
-    return judged.where(F.col("status") == VALID).select(*schemas.HITS.fieldNames())
+    return judged_deliveries(hits, brands).where(F.col("status") == VALID).select(*schemas.HITS.fieldNames())
 
 
 def ingest_hits(hits: DataFrame, brands: DataFrame, target: str) -> None:
