@@ -37,7 +37,7 @@ from brandpulse.operators.segments import (
 )
 from brandpulse.plans import audience, audits, journeys, paths, trends
 from brandpulse.plans.metrics import monthly_overview
-from brandpulse.plans.reports import REPORTS, Traffic, ad_rows, report_rows, run_report
+from brandpulse.plans.reports import REPORTS, STANDING_DIMENSIONS, Traffic, ad_rows, report_rows, run_report
 from brandpulse.sources.sinks import read_csv
 from brandpulse.sources import exports
 from brandpulse.sources.schemas import SESSION_COLUMNS
@@ -61,6 +61,11 @@ def _traffic(t: Tables, metrics: Sequence[str] = (), **options) -> Traffic:
     return Traffic(_period_hits(t), t.brands(), REPORT_PERIOD, timeout_minutes=TIMEOUT_MINUTES, history=history, **options)
 
 
+def _standing_traffic(t: Tables) -> Traffic:
+    """Traffic for the standing reports together: its sessions are written once, with only what these read."""
+    return _traffic(t, REPORTS["overview"].metrics, materialize=True, dimensions=STANDING_DIMENSIONS, landing=False)
+
+
 def _overview(spark: SparkSession, root: str, metrics: list[str]) -> DataFrame:
     t = Tables(spark, root)
     s = report_sessions(_period_hits(t), t.brands(), REPORT_PERIOD, TIMEOUT_MINUTES, dimensions=())
@@ -700,8 +705,7 @@ def monthly_export(spark: SparkSession, root: str) -> DataFrame:
     from brandpulse.sources import storage
 
     t = Tables(spark, root)
-    traffic = _traffic(t, REPORTS["overview"].metrics, materialize=True)
-    return export_reports(spark, traffic, t.campaigns(), storage.dataset_dir(spark, root, "exports"))
+    return export_reports(spark, _standing_traffic(t), t.campaigns(), storage.dataset_dir(spark, root, "exports"))
 
 
 def publish_month(spark: SparkSession, root: str) -> DataFrame:

@@ -33,3 +33,15 @@ def test_stored_sessions_also_tell_which_hits_are_theirs(spark, small_dir, monke
     columns = ["view_id", "user_id", "session_seq", "session_date", "chunk"]
     assert sorted(stored.members.select(columns).collect()) == sorted(lazy.members.select(columns).collect())
     assert stored.sessions.columns == lazy.sessions.columns
+
+
+@pytest.mark.parametrize("job", [jobs.monthly_export])
+def test_standing_reports_store_only_what_they_read(spark, small_dir, monkeypatch, job):
+    def stop(sessions):
+        assert {"medium", "device"} < set(sessions.columns)
+        assert not {"keyword", "landing_page"} & set(sessions.columns)
+        raise Stopped
+
+    monkeypatch.setattr(reports, "write_back", stop)
+    with pytest.raises(Stopped):
+        job(spark, small_dir)
