@@ -455,9 +455,9 @@ def feed_by_label(spark: SparkSession, root: str) -> DataFrame:
     """The website feed with linked brands gathered under their group's label; rows are not summed."""
     from brandpulse.plans import feed
 
-    t, traffic = _feed_parts(spark, root, REPORTS["overview"].metrics)
+    t = Tables(spark, root)
     whole = feed.website_feed(
-        traffic, t.campaigns(), t.placement_exports(), t.channel_rules(), t.placement_rules(), t.page_catalog()
+        _standing_traffic(t), t.campaigns(), t.placement_exports(), t.channel_rules(), t.placement_rules(), t.page_catalog()
     )
     labels = brand_ops.link_brands(t.brands(), t.brand_links()).select("view_id", "label")
     return whole.join(labels, "view_id").withColumn("Brand", F.col("label")).drop("view_id", "label")

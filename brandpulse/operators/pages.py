@@ -18,21 +18,22 @@ _CHUNK = ["view_id", "user_id", "chunk"]
 
 def pageview_hits(
     hits: DataFrame,
-    columns: tuple[str, ...] = (),
+    values: dict[str, Column],
     timeout_minutes: int = DEFAULT_TIMEOUT_MINUTES,
     require_path: bool = False,
 ) -> DataFrame:
-    """Distinct pageview hits with their chunk, carrying only ``columns``.
+    """Distinct pageview hits with their chunk, carrying only the named ``values``.
 
-    The pageview filter and the narrow projection reach the scan, so page
-    reports shuffle only pageviews and the columns they group by. The chunk
-    is the same pure function of ``ts`` as in sessionizing, so these hits
-    meet their session's chunk rows by equality.
+    The pageview filter and the columns that ``values`` read reach the scan, and
+    the values are worked out before hits move, so page reports shuffle only
+    pageviews and what they group by. The chunk is the same pure function of
+    ``ts`` as in sessionizing, so these hits meet their session's chunk rows by
+    equality.
     """
     pv = hits.where(is_pageview(F.col("hit_type")))
     if require_path:
         pv = pv.where(F.col("page_path").isNotNull())
-    narrow = with_chunk(pv.select("hit_id", "view_id", "user_id", "ts", *columns), timeout_minutes)
+    narrow = with_chunk(pv, timeout_minutes).select(*_CHUNK, *[e.alias(k) for k, e in values.items()], "hit_id")
     return narrow.repartition(*_CHUNK).distinct()
 
 
@@ -52,10 +53,8 @@ def session_pageviews(
     ``view_id``, ``session_columns``, the ``keys`` and ``pageviews``, still at
     chunk grain; callers group it to their report grain.
     """
-    pv = pageview_hits(hits, ("page_path", "page_title"), timeout_minutes, require_path)
-    per_chunk = pv.groupBy(*_CHUNK, *[e.alias(k) for k, e in keys.items()]).agg(
-        F.count(F.lit(1)).alias("pageviews")
-    )
+    pv = pageview_hits(hits, keys, timeout_minutes, require_path)
+    per_chunk = pv.groupBy(*_CHUNK, *keys).agg(F.count(F.lit(1)).alias("pageviews"))
     return per_chunk.join(members.select(*_CHUNK, *session_columns), _CHUNK)
 
 

@@ -25,9 +25,9 @@ MIN_SESSIONS = 10
 
 def session_pages(hits: DataFrame, members: DataFrame, timeout_minutes: int = DEFAULT_TIMEOUT_MINUTES) -> DataFrame:
     """The session key, ``at`` and cleaned ``page`` of each pageview with a path in the ``members`` chunks."""
-    views = pageview_hits(hits, ("page_path",), timeout_minutes, require_path=True)
+    views = pageview_hits(hits, {"ts": F.col("ts"), "page": clean_url(F.col("page_path"))}, timeout_minutes, require_path=True)
     found = views.join(members.select(*SESSION_KEY, "chunk"), ["view_id", "user_id", "chunk"])
-    return found.select(*SESSION_KEY, F.struct("ts", "hit_id").alias("at"), clean_url(F.col("page_path")).alias("page"))
+    return found.select(*SESSION_KEY, F.struct("ts", "hit_id").alias("at"), "page")
 
 
 def common_paths(pages: DataFrame, totals: DataFrame, min_share: float = MIN_SHARE, min_sessions: int = MIN_SESSIONS) -> DataFrame:

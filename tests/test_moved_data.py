@@ -3,6 +3,7 @@
 import pytest
 
 from brandpulse import jobs
+from brandpulse.operators.pages import pageviews_by_clean_url
 from brandpulse.plans import publication, reports
 from brandpulse.sources.tables import Tables
 
@@ -35,7 +36,7 @@ def test_stored_sessions_also_tell_which_hits_are_theirs(spark, small_dir, monke
     assert stored.sessions.columns == lazy.sessions.columns
 
 
-@pytest.mark.parametrize("job", [jobs.monthly_export])
+@pytest.mark.parametrize("job", [jobs.monthly_export, jobs.feed_by_label])
 def test_standing_reports_store_only_what_they_read(spark, small_dir, monkeypatch, job):
     def stop(sessions):
         assert {"medium", "device"} < set(sessions.columns)
@@ -45,3 +46,10 @@ def test_standing_reports_store_only_what_they_read(spark, small_dir, monkeypatc
     monkeypatch.setattr(reports, "write_back", stop)
     with pytest.raises(Stopped):
         job(spark, small_dir)
+
+
+def test_page_totals_move_only_what_they_group_by(spark, small_dir):
+    t = Tables(spark, small_dir)
+    members = spark.createDataFrame([], "view_id long, user_id long, chunk long")
+    plan = pageviews_by_clean_url(t.hits(), members)._jdf.queryExecution().executedPlan().toString()
+    assert "page_path" in plan and "page_title" not in plan
