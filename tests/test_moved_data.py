@@ -36,7 +36,7 @@ def test_stored_sessions_also_tell_which_hits_are_theirs(spark, small_dir, monke
     assert stored.sessions.columns == lazy.sessions.columns
 
 
-@pytest.mark.parametrize("job", [jobs.monthly_export, jobs.website_feed, jobs.feed_by_label])
+@pytest.mark.parametrize("job", [jobs.monthly_export, jobs.website_feed, jobs.feed_by_label, jobs.write_feed])
 def test_standing_reports_store_only_what_they_read(spark, small_dir, monkeypatch, job):
     def stop(sessions):
         assert {"medium", "device"} < set(sessions.columns)
