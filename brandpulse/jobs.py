@@ -823,7 +823,8 @@ def feed_top_pages(spark: SparkSession, root: str) -> DataFrame:
     """Top-pages rows of the website feed: catalog pages that had traffic."""
     from brandpulse.plans import feed
 
-    t, traffic = _feed_parts(spark, root)
+    t = Tables(spark, root)
+    traffic = _traffic(t, dimensions=(), landing=False)
     return feed.feed_top_pages(feed.top_pages(traffic, t.page_catalog()), traffic).drop("view_id")
 
 

@@ -53,3 +53,12 @@ def test_page_totals_move_only_what_they_group_by(spark, small_dir):
     members = spark.createDataFrame([], "view_id long, user_id long, chunk long")
     plan = pageviews_by_clean_url(t.hits(), members)._jdf.queryExecution().executedPlan().toString()
     assert "page_path" in plan and "page_title" not in plan
+
+
+@pytest.mark.parametrize("job", [jobs.feed_top_pages])
+def test_one_section_of_the_feed_stores_no_sessions(spark, small_dir, monkeypatch, job):
+    def refuse(sessions):
+        raise AssertionError("sessions were written")
+
+    monkeypatch.setattr(reports, "write_back", refuse)
+    assert not job(spark, small_dir).isEmpty()
