@@ -814,7 +814,8 @@ def feed_medium(spark: SparkSession, root: str) -> DataFrame:
     """Medium rows of the website feed: the redistributed, zero-filled grid."""
     from brandpulse.plans import feed
 
-    t, traffic = _feed_parts(spark, root)
+    t = Tables(spark, root)
+    traffic = _traffic(t, dimensions=STANDING_DIMENSIONS, landing=False)
     grid = feed.medium_grid(traffic, t.campaigns(), t.placement_exports(), t.channel_rules(), t.placement_rules())
     return feed.feed_medium(grid, traffic).drop("view_id")
 
