@@ -797,16 +797,11 @@ def report_referral_landing(spark: SparkSession, root: str) -> DataFrame:
     return _named_report(spark, root, "referral_landing")
 
 
-def _feed_parts(spark: SparkSession, root: str, metrics: Sequence[str] = ()) -> tuple[Tables, Traffic]:
-    t = Tables(spark, root)
-    return t, _traffic(t, metrics, materialize=True)
-
-
 def feed_overview(spark: SparkSession, root: str) -> DataFrame:
     """Overview rows of the website feed."""
     from brandpulse.plans import feed
 
-    t, traffic = _feed_parts(spark, root, REPORTS["overview"].metrics)
+    traffic = _traffic(Tables(spark, root), REPORTS["overview"].metrics, dimensions=(), landing=False)
     return feed.feed_overview(traffic).drop("view_id")
 
 

@@ -55,7 +55,7 @@ def test_page_totals_move_only_what_they_group_by(spark, small_dir):
     assert "page_path" in plan and "page_title" not in plan
 
 
-@pytest.mark.parametrize("job", [jobs.feed_top_pages, jobs.feed_medium])
+@pytest.mark.parametrize("job", [jobs.feed_top_pages, jobs.feed_medium, jobs.feed_overview])
 def test_one_section_of_the_feed_stores_no_sessions(spark, small_dir, monkeypatch, job):
     def refuse(sessions):
         raise AssertionError("sessions were written")
