@@ -41,8 +41,9 @@ def common_paths(pages: DataFrame, totals: DataFrame, min_share: float = MIN_SHA
         shares = counted.join(totals, "view_id").withColumn("share", F.col("sessions") / F.col("all_sessions"))
         return shares.where((F.col("share") >= min_share) & (F.col("sessions") >= min_sessions)).drop("all_sessions")
 
-    # Pages too rare to be on any path go before a session's pages are gathered.
-    common = enough(pages.select(*SESSION_KEY, "page").distinct().groupBy("view_id", "page").agg(F.count("*").alias("sessions")))
+    # Pages too rare to be on any path go before a session's pages are gathered. The others
+    # are few, and as a table their size is known, so pageviews need not be moved to meet them.
+    common = materialize(enough(pages.select(*SESSION_KEY, "page").distinct().groupBy("view_id", "page").agg(F.count("*").alias("sessions"))))
     ordered = F.transform(F.array_sort(F.collect_list(F.struct("at", "page"))), lambda p: p["page"])
     sessions = pages.join(common.select("view_id", "page"), ["view_id", "page"]).groupBy(*SESSION_KEY).agg(ordered.alias("rest"))
     state = sessions.groupBy("view_id", F.array().cast("array<string>").alias("path"), "rest").agg(F.count("*").alias("alike"))

@@ -4,7 +4,7 @@ import pytest
 
 from brandpulse import jobs
 from brandpulse.operators.pages import pageviews_by_clean_url
-from brandpulse.plans import publication, reports
+from brandpulse.plans import paths, publication, reports
 from brandpulse.sources.tables import Tables
 
 
@@ -62,3 +62,15 @@ def test_one_section_of_the_feed_stores_no_sessions(spark, small_dir, monkeypatc
 
     monkeypatch.setattr(reports, "write_back", refuse)
     assert not job(spark, small_dir).isEmpty()
+
+
+def test_common_pages_are_a_table_of_known_size(spark, monkeypatch):
+    written, materialize = [], paths.materialize
+    monkeypatch.setattr(paths, "materialize", lambda df: written.append(df.columns) or materialize(df))
+    pages = spark.createDataFrame(
+        [(1, user, 1, (n, n), page) for user in range(3) for n, page in enumerate("ab")],
+        "view_id long, user_id long, session_seq long, at struct<ts: long, hit_id: long>, page string",
+    )
+    found = paths.common_paths(pages, spark.createDataFrame([(1, 3)], "view_id long, all_sessions long"), 0.5, 2)
+    assert [(r.path, r.sessions) for r in found.collect()] == [(["a", "b"], 3)]
+    assert written[0] == ["view_id", "page", "sessions", "share"]
